@@ -340,3 +340,57 @@ def eoq_shortfall(eoq: DataFrame, by: Sequence[str] = BY) -> DataFrame:
     """How many EOQ-analysed items sit below their reorder point, out of how many."""
     return eoq.groupBy(*by).agg(F.count(F.lit(1)).alias("items"),
                                 F.count(F.when(F.col("below_reorder"), 1)).alias("items_below"))
+
+
+def chain_abc_classify(lines: DataFrame, catalogue: DataFrame, cutoffs: Sequence[float] = (80, 95)) -> DataFrame:
+    """A / B / C of every catalogue SKU by chain-wide revenue in one global order.
+
+    The running sum over all SKUs uses range parts and offsets (see
+    :mod:`hallmark.operators.ranking`) rather than a single-task window.
+    """
+    from hallmark.operators.ranking import global_positions
+    rev = lines.groupBy("item_id").agg(F.sum("final_price").alias("_rev"))
+    items = catalogue.select("item_id").join(rev, "item_id", "left") \
+        .select("item_id", F.coalesce("_rev", F.lit(0)).cast(REV).alias("revenue"))
+    total = items.select(F.sum("revenue")).scalar()
+    ranked = global_positions(items, [F.col("revenue").desc(), F.col("item_id").asc()], value="revenue",
+                              running_col="cumulative_revenue")
+    a, b = (_dec(c) for c in cutoffs)
+    cum100 = F.col("cumulative_revenue") * F.lit(100)
+    return ranked.select(
+        "item_id", "revenue", "position", F.col("cumulative_revenue").cast("decimal(38,2)").alias("cumulative_revenue"),
+        pct(F.col("cumulative_revenue"), total).alias("cumulative_pct"),
+        F.when(cum100 <= a * total, "A").when(cum100 <= b * total, "B").otherwise("C").alias("abc_category"))
+
+
+def inventory_report(lines: DataFrame, position: DataFrame, by: Sequence[str] = BY) -> DataFrame:
+    """The inventory KPI report per group: summary, ABC, status and action metrics (23 rows)."""
+    from hallmark.operators.reports import long_report, pivot_metrics
+    keys = list(by)
+    blocked = blocked_capital(position, by).select(*keys, F.col("total_value").alias("total_stock_value"),
+                                                   "blocked_value", "blocked_pct")
+    turn = turnover_overall(lines, position, by).select(*keys, "turnover", "days_in_inventory")
+    abc = abc_classify(position, by=by).groupBy(*keys, "abc_category").agg(
+        F.count(F.lit(1)).alias("items"), F.sum("revenue_contribution").alias("revenue_pct"))
+    abc_wide = pivot_metrics(abc, keys, "abc_category", {"items": "items", "revenue_pct": "revenue_pct"},
+                             ["A", "B", "C"], labels={"A": "A", "B": "B", "C": "C"})
+    status = stock_status_distribution(position, by)
+    labels = {"Critical": "critical", "Low": "low", "Normal": "normal", "Excess": "excess", "Dead Stock": "dead_stock"}
+    status = status.withColumn("stock_status", F.create_map(
+        *[x for k, v in labels.items() for x in (F.lit(k), F.lit(v))])[F.col("stock_status")])
+    status_wide = pivot_metrics(status, keys, "stock_status", {"items": "item_count", "value": "stock_value"},
+                                list(labels.values()))
+    wide = blocked.join(turn, keys, "left").join(abc_wide, keys, "left").join(status_wide, keys, "left")
+    abc_metrics = [f"{p}_{c}" for c in ("A", "B", "C") for p in ("items", "revenue_pct")]
+    wide = wide.select(*keys, "total_stock_value", "blocked_value", "blocked_pct", "turnover", "days_in_inventory",
+                       *[F.coalesce(F.col(m).cast("double"), F.lit(0.0)).alias(m) for m in abc_metrics],
+                       *[F.col(f"{p}_{s}") for s in labels.values() for p in ("items", "value")],
+                       F.col("items_critical").alias("critical_to_reorder"),
+                       F.col("value_dead_stock").alias("dead_stock_recoverable"))
+    sections = {
+        "summary": ["total_stock_value", "blocked_value", "blocked_pct", "turnover", "days_in_inventory"],
+        "abc": abc_metrics,
+        "status": [f"{p}_{s}" for s in labels.values() for p in ("items", "value")],
+        "actions": ["critical_to_reorder", "dead_stock_recoverable"],
+    }
+    return long_report(wide, sections, by)

@@ -24,7 +24,7 @@ def long_report(wide: DataFrame, sections: Mapping[str, Sequence[str]], by: Sequ
 
 
 def pivot_metrics(df: DataFrame, by: Sequence[str], key: str, values: Mapping[str, str],
-                  keys: Sequence[str]) -> DataFrame:
+                  keys: Sequence[str], labels: Mapping[str, str] | None = None) -> DataFrame:
     """One row per ``by`` group with a column ``<value>_<k>`` for each ``k`` in ``keys``.
 
     ``values`` maps the output prefix to the source column. Missing keys
@@ -32,7 +32,7 @@ def pivot_metrics(df: DataFrame, by: Sequence[str], key: str, values: Mapping[st
     """
     aggs = []
     for k in keys:
-        label = k.lower().replace(" ", "_").replace("-", "_")
+        label = labels[k] if labels else k.lower().replace(" ", "_").replace("-", "_")
         for prefix, col in values.items():
             aggs.append(F.max(F.when(F.col(key) == k, F.col(col))).alias(f"{prefix}_{label}"))
     if by:

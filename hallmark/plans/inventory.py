@@ -302,3 +302,61 @@ def eoq_shortfall(spark: SparkSession, root: str) -> DataFrame:
 
 EOQ_SHORTFALL_SQL = f"""WITH {_EOQ_SQL}
 SELECT store_id, count(*) AS items, count(*) FILTER (WHERE below_reorder) AS items_below FROM eoq GROUP BY ALL"""
+
+
+def chain_abc_classify(spark: SparkSession, root: str) -> DataFrame:
+    """A / B / C classes of every catalogue SKU by chain-wide revenue, in one global order."""
+    lines = common.sales(spark, root, ["item_id", "final_price"])
+    return inv.chain_abc_classify(lines, common.catalogue(spark, root))
+
+
+CHAIN_ABC_CLASSIFY_SQL = f"""WITH {CLEAN_LINES_SQL},
+r AS (SELECT k.item_id, CAST(coalesce(sum(L.final_price), 0) AS DECIMAL(28,2)) AS revenue
+      FROM catalogue k LEFT JOIN L USING (item_id) GROUP BY ALL),
+c AS (SELECT item_id, revenue, CAST(row_number() OVER w AS BIGINT) AS position,
+             CAST(sum(revenue) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS DECIMAL(38,2)) AS cumulative_revenue,
+             sum(revenue) OVER () AS total
+      FROM r WINDOW w AS (ORDER BY revenue DESC, item_id))
+SELECT item_id, revenue, position, cumulative_revenue,
+       CASE WHEN total = 0 THEN NULL ELSE 100.0 * CAST(cumulative_revenue AS DOUBLE) / CAST(total AS DOUBLE) END AS cumulative_pct,
+       CASE WHEN cumulative_revenue * 100 <= 80 * total THEN 'A' WHEN cumulative_revenue * 100 <= 95 * total THEN 'B'
+            ELSE 'C' END AS abc_category
+FROM c"""
+
+
+def inventory_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per store, the inventory KPI report as one long table of 23 named metrics."""
+    lines = common.sales(spark, root, ["store_id", "sale_date", "base_metal_value"])
+    return inv.inventory_report(lines, common.position(spark, root))
+
+
+INVENTORY_REPORT_SQL = f"""WITH {POSITION_SQL},
+y AS (SELECT store_id, year(sale_date) AS yr, sum(base_metal_value) AS c FROM L GROUP BY ALL),
+cg AS (SELECT store_id, CAST(sum(c) AS DOUBLE) / CAST(count(*) AS DOUBLE) AS cogs FROM y GROUP BY ALL),
+g AS (SELECT store_id, sum(stock_value) AS tv,
+             sum(CASE WHEN stock_status IN ('Excess', 'Dead Stock') THEN stock_value ELSE 0 END) AS bv FROM pos GROUP BY ALL),
+t AS (SELECT g.*, CASE WHEN CAST(tv AS DOUBLE) = 0 THEN NULL ELSE coalesce(cg.cogs, 0.0) / CAST(tv AS DOUBLE) END AS turnover
+      FROM g LEFT JOIN cg USING (store_id)),
+cls AS (SELECT * FROM (VALUES ('A'), ('B'), ('C')) v(c)),
+st AS (SELECT * FROM (VALUES ('Critical', 'critical'), ('Low', 'low'), ('Normal', 'normal'), ('Excess', 'excess'),
+                             ('Dead Stock', 'dead_stock')) v(s, label)),
+ab AS (SELECT store_id, abc_category, count(*) AS n, sum(revenue_contribution) AS rp FROM abc2 GROUP BY ALL),
+sv AS (SELECT store_id, stock_status, count(*) AS n, sum(stock_value) AS v FROM pos GROUP BY ALL)
+SELECT store_id, 'summary' AS section, 'total_stock_value' AS metric, CAST(tv AS DOUBLE) AS value FROM t
+UNION ALL SELECT store_id, 'summary', 'blocked_value', CAST(bv AS DOUBLE) FROM t
+UNION ALL SELECT store_id, 'summary', 'blocked_pct',
+       CASE WHEN CAST(tv AS DOUBLE) = 0 THEN NULL ELSE 100.0 * CAST(bv AS DOUBLE) / CAST(tv AS DOUBLE) END FROM t
+UNION ALL SELECT store_id, 'summary', 'turnover', turnover FROM t
+UNION ALL SELECT store_id, 'summary', 'days_in_inventory', CASE WHEN turnover = 0 THEN NULL ELSE 365.0 / turnover END FROM t
+UNION ALL SELECT t.store_id, 'abc', 'items_' || cls.c, CAST(coalesce(ab.n, 0) AS DOUBLE)
+       FROM t CROSS JOIN cls LEFT JOIN ab ON ab.store_id = t.store_id AND ab.abc_category = cls.c
+UNION ALL SELECT t.store_id, 'abc', 'revenue_pct_' || cls.c, coalesce(ab.rp, 0.0)
+       FROM t CROSS JOIN cls LEFT JOIN ab ON ab.store_id = t.store_id AND ab.abc_category = cls.c
+UNION ALL SELECT t.store_id, 'status', 'items_' || st.label, CAST(coalesce(sv.n, 0) AS DOUBLE)
+       FROM t CROSS JOIN st LEFT JOIN sv ON sv.store_id = t.store_id AND sv.stock_status = st.s
+UNION ALL SELECT t.store_id, 'status', 'value_' || st.label, CAST(coalesce(sv.v, 0) AS DOUBLE)
+       FROM t CROSS JOIN st LEFT JOIN sv ON sv.store_id = t.store_id AND sv.stock_status = st.s
+UNION ALL SELECT t.store_id, 'actions', 'critical_to_reorder', CAST(coalesce(sv.n, 0) AS DOUBLE)
+       FROM t LEFT JOIN sv ON sv.store_id = t.store_id AND sv.stock_status = 'Critical'
+UNION ALL SELECT t.store_id, 'actions', 'dead_stock_recoverable', CAST(coalesce(sv.v, 0) AS DOUBLE)
+       FROM t LEFT JOIN sv ON sv.store_id = t.store_id AND sv.stock_status = 'Dead Stock'"""

@@ -1,0 +1,125 @@
+"""Keyed Parquet tables that later batches merge into.
+
+A merge takes a batch of versions, finds the stored rows of the same keys
+(a semi join that reads only the key and partition columns of the stored
+table), keeps the greatest version per key and rewrites only the
+partitions those keys touch. The rewrite goes through a staging folder
+first, because Spark cannot overwrite the files it is reading. Merging is
+idempotent: applying a batch twice, or again after a crash, converges to
+the same table, so a stopped job can simply be run again.
+
+One logical table may be routed into several physical ones (clean sales
+and quarantine): the latest version of a key decides which one holds it.
+"""
+
+from __future__ import annotations
+
+import uuid
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from hallmark.operators.ingest import latest_by
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs(spark, path)
+    return fs.exists(p)
+
+
+def _remove_own(spark: SparkSession, path: str) -> None:
+    """Remove a folder this module created in the same merge (staging, emptied partitions)."""
+    fs, p = _fs(spark, path)
+    if fs.exists(p):
+        fs.delete(p, True)
+
+
+def _partition_dir(col: str, value) -> str:
+    return f"{col}={value}"
+
+
+def read_keyed(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    return spark.read.schema(schema).parquet(path)
+
+
+def merge_keyed(spark: SparkSession, incoming: DataFrame, targets: Mapping[str, tuple[str, Column]],
+                key: Sequence[str], order: Column, schema: T.StructType,
+                partition_col: str | None = None) -> None:
+    """Merge ``incoming`` versions into the keyed tables ``targets``.
+
+    ``targets`` maps a name to ``(path, predicate)``: after the merge each
+    key's latest version lives in the one table whose predicate it meets.
+    ``schema`` is the stored row layout (the partition column last).
+    """
+    key = list(key)
+    cols = [f.name for f in schema.fields]
+    batch = incoming.select(*cols)
+    stored = {name: read_keyed(spark, path, schema) for name, (path, _) in targets.items()
+              if path_exists(spark, path)}
+    if stored:
+        keys = batch.select(*key).distinct()
+        previous = None
+        for df in stored.values():
+            part = df.join(keys, key, "left_semi")
+            previous = part if previous is None else previous.unionByName(part)
+        candidates = batch.unionByName(previous)
+    else:
+        candidates = batch
+    merged = latest_by(candidates, key, order, [c for c in cols if c not in key]).select(*cols)
+    merged = merged.checkpoint(eager=True)
+
+    if partition_col is None:
+        for name, (path, pred) in targets.items():
+            if name in stored:
+                keep = stored[name].join(merged.select(*key), key, "left_anti")
+                new = keep.unionByName(merged.filter(pred))
+            else:
+                new = merged.filter(pred)
+            _replace(spark, new, path, None)
+        return
+
+    touched = merged.select(partition_col)
+    for df in stored.values():
+        touched = touched.unionByName(df.join(batch.select(*key).distinct(), key, "left_semi")
+                                      .select(partition_col))
+    # One value per touched partition (months, count dates): bounded by the calendar.
+    affected = [r[0] for r in touched.distinct().collect()]
+    for name, (path, pred) in targets.items():
+        fresh = merged.filter(pred)
+        if name in stored:
+            old = stored[name].filter(F.col(partition_col).isin(affected)) \
+                .join(merged.select(*key), key, "left_anti")
+            fresh = old.unionByName(fresh)
+        _replace(spark, fresh, path, partition_col, affected if name in stored else None)
+
+
+def _replace(spark: SparkSession, rows: DataFrame, path: str, partition_col: str | None,
+             affected: list | None = None) -> None:
+    """Write ``rows`` over ``path``: whole table, or only the ``affected`` partitions."""
+    staging = f"{path.rstrip('/')}_staging_{uuid.uuid4().hex[:12]}"
+    writer = rows.write.mode("overwrite")
+    if partition_col:
+        writer = writer.partitionBy(partition_col)
+    writer.parquet(staging)
+    staged = spark.read.schema(rows.schema).parquet(staging)
+    if partition_col and affected is not None:
+        present = {r[0] for r in staged.select(partition_col).distinct().collect()}
+        for value in affected:
+            if value not in present:
+                _remove_own(spark, f"{path.rstrip('/')}/{_partition_dir(partition_col, value)}")
+        (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(partition_col).parquet(path))
+    else:
+        out = staged.write.mode("overwrite")
+        if partition_col:
+            out = out.partitionBy(partition_col)
+        out.parquet(path)
+    _remove_own(spark, staging)
