@@ -120,3 +120,36 @@ def revenue_extremes(lines: DataFrame) -> DataFrame:
     return (cells.filter(F.col("revenue") == hi).select(F.lit("highest").alias("kind"), "year", "month", "revenue")
             .unionByName(cells.filter(F.col("revenue") == lo)
                          .select(F.lit("lowest").alias("kind"), "year", "month", "revenue")))
+
+
+def top_items(lines: DataFrame, k: int = 10, by: Sequence[str] = ("store_id",)) -> DataFrame:
+    """The ``k`` SKUs with the most revenue per group, with units sold."""
+    per = lines.groupBy(*by, "item_id").agg(F.sum("final_price").alias("revenue"), F.sum("quantity").alias("units"))
+    w = Window.partitionBy(*by).orderBy(F.col("revenue").desc(), F.col("item_id").asc())
+    return per.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k) \
+        .select(*by, F.col("rank").cast("int"), "item_id", "revenue", "units")
+
+
+def approx_distinct_customers(lines: DataFrame, rsd: float = 0.01, by: Sequence[str] = ("store_id",)) -> DataFrame:
+    """HyperLogLog++ estimate of distinct buyers per group and month, with exact line counts.
+
+    Each partial aggregate is a fixed-size sketch, so memory does not grow
+    with the number of customers; at ``rsd`` 0.01 small counts are exact.
+    """
+    return lines.groupBy(*by, "sale_month").agg(
+        F.approx_count_distinct("customer_id", rsd).alias("approx_customers"),
+        F.count(F.lit(1)).alias("lines"))
+
+
+def approx_discount_quantiles(lines: DataFrame, accuracy: int = 1000, types: Sequence[str] = CUSTOMER_TYPES,
+                              by: Sequence[str] = ("store_id",)) -> DataFrame:
+    """Approximate quartiles and 90th percentile of line discount per group and customer type.
+
+    ``percentile_approx`` keeps a bounded summary per group (rank error at
+    most n / ``accuracy``) and returns values that occur in the data.
+    """
+    q = F.percentile_approx("discount_pct", [0.25, 0.5, 0.75, 0.9], accuracy)
+    out = lines.filter(F.col("customer_type").isin(*types)).groupBy(*by, "customer_type") \
+        .agg(F.count(F.lit(1)).alias("n"), q.alias("_q"))
+    return out.select(*by, "customer_type", "n", *[F.col("_q")[i].cast("decimal(5,2)").alias(name)
+                                                    for i, name in enumerate(("p25", "p50", "p75", "p90"))])

@@ -203,3 +203,25 @@ SELECT a.*, {_PCT.format(n="total_discount_given", d="total_mrp")} AS discount_p
        CAST(coalesce(c.u, 0) AS BIGINT) AS unique_customers, CAST(coalesce(c.nw, 0) AS BIGINT) AS new_customers,
        CAST(coalesce(c.u, 0) - coalesce(c.nw, 0) AS BIGINT) AS repeat_customers
 FROM a LEFT JOIN c USING (store_id, sale_month)"""
+
+
+def top_items_by_store(spark: SparkSession, root: str) -> DataFrame:
+    """Per store, the ten SKUs with the most revenue over the three years, with units sold."""
+    return sa.top_items(common.sales(spark, root, ["store_id", "item_id", "final_price", "quantity"]))
+
+
+TOP_ITEMS_BY_STORE_SQL = f"""WITH {CLEAN_LINES_SQL},
+a AS (SELECT store_id, item_id, sum(final_price) AS revenue, CAST(sum(quantity) AS BIGINT) AS units
+      FROM L GROUP BY store_id, item_id),
+r AS (SELECT *, CAST(row_number() OVER (PARTITION BY store_id ORDER BY revenue DESC, item_id) AS INTEGER) AS rank FROM a)
+SELECT store_id, rank, item_id, revenue, units FROM r WHERE rank <= 10"""
+
+
+def approx_distinct_customers(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate distinct buying customers per store and month, with exact line counts."""
+    return sa.approx_distinct_customers(common.sales(spark, root, ["store_id", "sale_date", "customer_id"]))
+
+
+def approx_discount_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate quartiles and 90th percentile of line discount per store and customer type."""
+    return sa.approx_discount_quantiles(common.sales(spark, root, ["store_id", "customer_type", "discount_pct"]))
