@@ -11,11 +11,18 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Mapping, Sequence
 
+import sys
+
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+# Grouped pandas functions defined here run on executors; ship this module
+# with the task instead of requiring it to be installed there.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 BY = ("store_id",)
 # Festival seasons of the chain and the calendar months they cover.
 FESTIVALS = {
@@ -133,9 +140,11 @@ def festival_impact(lines: DataFrame, festivals: Mapping[str, Sequence[int]] = F
 
 
 def acf(series: DataFrame, max_lag: int = 17, value: str = "value", index: str = "month_index",
-        by: Sequence[str] = BY) -> DataFrame:
+        by: Sequence[str] = BY, cap_by_length: bool = True) -> DataFrame:
     """Sample autocorrelation up to ``min(max_lag, n // 2 - 1)`` with the 95% Bartlett band.
 
+    With ``cap_by_length=False`` lags run to ``min(max_lag, n - 1)``.
+
     r_k = sum_{t>k} (x_t - m)(x_{t-k} - m) / sum_t (x_t - m)^2 with the whole-series
     mean m. Lagged pairs come from an equi-join of the series with itself on
     (key, t - k); a constant series gives NULL.
@@ -144,9 +153,10 @@ def acf(series: DataFrame, max_lag: int = 17, value: str = "value", index: str =
     centred = series.join(stats, list(by)).select(*by, F.col(index).alias("_t"), (F.col(value) - F.col("_m"))
                                                    .alias("_d"), "_n")
     den = centred.groupBy(*by).agg(F.sum(F.col("_d") * F.col("_d")).alias("_den"), F.first("_n").alias("_n"))
-    lags = centred.select(*by, "_t", "_d", F.explode(F.sequence(F.lit(1), F.least(F.lit(max_lag),
-                                                                                  F.floor(F.col("_n") / 2) - 1)))
-                          .alias("lag")).filter(F.col("_t") > F.col("lag"))
+    limit = F.floor(F.col("_n") / 2) - 1 if cap_by_length else F.col("_n") - 1
+    top = F.least(F.lit(max_lag), limit)
+    lags = centred.filter(top >= 1).select(*by, "_t", "_d", F.explode(F.sequence(F.lit(1), top)).alias("lag")) \
+        .filter(F.col("_t") > F.col("lag"))
     other = centred.select(*by, F.col("_t").alias("_t2"), F.col("_d").alias("_d2"))
     prods = lags.join(other, [*[lags[c] == other[c] for c in by], other["_t2"] == lags["_t"] - lags["lag"]]) \
         .select(*[lags[c] for c in by], lags["lag"], (lags["_d"] * other["_d2"]).alias("_p"))
