@@ -314,3 +314,63 @@ f AS (
   FROM cur
 )
 SELECT * FROM f WHERE NOT (making_ok AND gst_ok AND mrp_ok AND discount_ok AND final_ok)"""
+
+
+_TYPE_LABELS = {"Walk-in": "walk_in", "Wedding": "wedding", "Wholesale": "wholesale"}
+
+
+def pricing_report(spark: SparkSession, root: str) -> DataFrame:
+    """The pricing KPI report: totals, leakage, discounts by type, policy slabs and annual saving.
+
+    Each section is unpivoted from its own one-row (or per-type) aggregate
+    and the sections are stacked, so no two aggregates are joined.
+    """
+    from hallmark.operators import reports
+    totals = pr.pricing_totals(common.sales(spark, root, ["mrp", "discount_amount", "final_price"]))
+    leak = pr.leakage_summary(_excess(spark, root))
+    by_type = pr.discount_by_customer_type(common.sales(spark, root, _BY_TYPE_COLUMNS))
+    types = reports.pivot_metrics(by_type, [], "customer_type",
+                                  {"mean_discount": "discount_mean", "max_discount": "discount_max"},
+                                  list(_TYPE_LABELS), _TYPE_LABELS)
+    type_metrics = [f"{p}_{label}" for label in _TYPE_LABELS.values() for p in ("mean_discount", "max_discount")]
+    policy_rows = [("policy", f"{k}_{_TYPE_LABELS[t]}", float(pr.POLICY_SLABS[t][field]))
+                   for t in _TYPE_LABELS for k, field in (("base", "base"), ("max", "maximum"))]
+    policy = spark.createDataFrame(policy_rows, "section string, metric string, value double")
+    saving = leak.select(F.lit("policy").alias("section"), F.lit("annual_saving").alias("metric"),
+                         F.col("annual_leakage").cast("double").alias("value"))
+    parts = [reports.long_report(totals, {"totals": ["total_mrp", "total_discount", "net_revenue",
+                                                     "weighted_discount_pct"]}),
+             reports.long_report(leak, {"leakage": ["total_leakage", "annual_leakage", "lines_over_cap",
+                                                    "pct_lines_over_cap"]}),
+             reports.long_report(types, {"types": type_metrics}), policy, saving]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+PRICING_REPORT_SQL = f"""WITH {_EXCESS_SQL},
+t AS (SELECT sum(mrp) AS total_mrp, sum(discount_amount) AS total_discount, sum(final_price) AS net_revenue,
+             {_PCT.format(n="sum(discount_amount)", d="sum(mrp)")} AS weighted_discount_pct FROM L),
+s AS (SELECT coalesce(CAST(sum(leak_exact) AS DOUBLE) / 100.0, 0.0) AS total_leakage,
+             count(*) FILTER (WHERE over_cap) AS lines_over_cap, count(*) AS total_lines FROM e),
+k AS (SELECT *, {_PCT.format(n="lines_over_cap", d="total_lines")} AS pct_lines_over_cap,
+             total_leakage / 3.0 AS annual_leakage FROM s),
+ty AS (SELECT * FROM (VALUES ('Walk-in', 'walk_in', 1), ('Wedding', 'wedding', 2), ('Wholesale', 'wholesale', 3))
+       v(customer_type, label, o)),
+d AS (SELECT customer_type, {_EXACT_MEAN.format(x="discount_pct")} AS m, CAST(max(discount_pct) AS DOUBLE) AS x
+      FROM L GROUP BY customer_type),
+pol AS (SELECT * FROM (VALUES ('base_walk_in', 2.0), ('max_walk_in', 5.0), ('base_wedding', 5.0),
+                              ('max_wedding', 10.0), ('base_wholesale', 10.0), ('max_wholesale', 15.0)) v(metric, value))
+SELECT 'totals' AS section, 'total_mrp' AS metric, CAST(total_mrp AS DOUBLE) AS value FROM t
+UNION ALL SELECT 'totals', 'total_discount', CAST(total_discount AS DOUBLE) FROM t
+UNION ALL SELECT 'totals', 'net_revenue', CAST(net_revenue AS DOUBLE) FROM t
+UNION ALL SELECT 'totals', 'weighted_discount_pct', weighted_discount_pct FROM t
+UNION ALL SELECT 'leakage', 'total_leakage', total_leakage FROM k
+UNION ALL SELECT 'leakage', 'annual_leakage', annual_leakage FROM k
+UNION ALL SELECT 'leakage', 'lines_over_cap', CAST(lines_over_cap AS DOUBLE) FROM k
+UNION ALL SELECT 'leakage', 'pct_lines_over_cap', pct_lines_over_cap FROM k
+UNION ALL SELECT 'types', 'mean_discount_' || label, d.m FROM ty LEFT JOIN d USING (customer_type)
+UNION ALL SELECT 'types', 'max_discount_' || label, d.x FROM ty LEFT JOIN d USING (customer_type)
+UNION ALL SELECT 'policy', metric, value FROM pol
+UNION ALL SELECT 'policy', 'annual_saving', annual_leakage FROM k"""
