@@ -186,10 +186,16 @@ def store_category_forecasts(spark: SparkSession, root: str) -> DataFrame:
     return fitted.select(*by, "period", "forecast", "lower", "upper", "status", "aic").unionByName(failed)
 
 
-def demand_report(spark: SparkSession, root: str) -> DataFrame:
-    """Per store, the demand KPI report as a long table of named metrics."""
+def demand_report(spark: SparkSession, root: str, forecast: DataFrame | None = None) -> DataFrame:
+    """Per store, the demand KPI report as a long table of named metrics.
+
+    ``forecast`` is the stores' 2025 forecast when the caller already has
+    it; otherwise the models are fitted here.
+    """
     series = store_series(spark, root)
-    growth = ts_growth(fc.model_forecast(store_models(spark, root)), series)
+    if forecast is None:
+        forecast = fc.model_forecast(store_models(spark, root))
+    growth = ts_growth(forecast, series)
     profile = ts.month_of_year_profile(series)
     peaks = profile.groupBy("store_id").agg(
         F.min(F.when(F.col("is_peak"), F.col("month"))).alias("peak_month"),

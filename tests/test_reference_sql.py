@@ -13,7 +13,7 @@ import pytest
 
 from tests.oracle import assert_matches
 
-MODULES = ["ingest", "items", "inventory", "pricing", "rates", "sales", "customers", "timeseries", "exports"]
+MODULES = ["ingest", "items", "inventory", "pricing", "rates", "sales", "customers", "timeseries", "exports", "studies"]
 
 
 def _pairs():
