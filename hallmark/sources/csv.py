@@ -9,8 +9,11 @@ reader tells apart. Reading takes the declared schema instead of inferring.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+_EMPTY_MARK = "\u0000"
+
 CSV_OPTIONS = {
     "header": "true",
     "quote": '"',
@@ -18,6 +21,8 @@ CSV_OPTIONS = {
     "encoding": "UTF-8",
     "nullValue": "",
     "emptyValue": '""',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
 }
 
 
@@ -27,6 +32,15 @@ def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read a folder written by :func:`write_csv` with the declared ``schema``."""
-    return (spark.read.schema(schema).options(**CSV_OPTIONS)
-            .option("multiLine", "true").option("mode", "FAILFAST").csv(path))
+    """Read a folder written by :func:`write_csv` with the declared ``schema``.
+
+    On reading, a field equal to ``nullValue`` (the empty text) becomes NULL,
+    and ``emptyValue`` names what a quoted empty field becomes. The quoted
+    empty field is read as a NUL character first and then turned back into
+    the empty string, so NULL and '' stay apart.
+    """
+    options = dict(CSV_OPTIONS, emptyValue=_EMPTY_MARK)
+    raw = (spark.read.schema(schema).options(**options)
+           .option("multiLine", "true").option("mode", "FAILFAST").csv(path))
+    return raw.select(*[F.when(F.col(f.name) == _EMPTY_MARK, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
+                        if isinstance(f.dataType, T.StringType) else F.col(f.name) for f in schema.fields])
