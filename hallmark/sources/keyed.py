@@ -36,7 +36,7 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def _remove_own(spark: SparkSession, path: str) -> None:
-    """Remove a folder this module created in the same merge (staging, emptied partitions)."""
+    """Remove the staging folder this module created in the same merge."""
     fs, p = _fs(spark, path)
     if fs.exists(p):
         fs.delete(p, True)
@@ -112,9 +112,14 @@ def _replace(spark: SparkSession, rows: DataFrame, path: str, partition_col: str
     staged = spark.read.schema(rows.schema).parquet(staging)
     if partition_col and affected is not None:
         present = {r[0] for r in staged.select(partition_col).distinct().collect()}
+        # A partition whose last key moved away is overwritten with no rows,
+        # since a dynamic overwrite only replaces partitions it writes to.
+        empty = spark.createDataFrame([], T.StructType([f for f in rows.schema.fields if f.name != partition_col]))
         for value in affected:
             if value not in present:
-                _remove_own(spark, f"{path.rstrip('/')}/{_partition_dir(partition_col, value)}")
+                partition = f"{path.rstrip('/')}/{_partition_dir(partition_col, value)}"
+                if path_exists(spark, partition):
+                    empty.write.mode("overwrite").parquet(partition)
         (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(partition_col).parquet(path))
     else:

@@ -1,0 +1,33 @@
+"""Keyed merges: latest version wins, keys move between partitions and tables, replays converge."""
+
+from __future__ import annotations
+
+import datetime as dt
+
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from hallmark.session import work_dir
+from hallmark.sources.keyed import merge_keyed, read_keyed
+
+SCHEMA = T.StructType([T.StructField("k", T.StringType()), T.StructField("ver", T.LongType()),
+                       T.StructField("v", T.LongType()), T.StructField("m", T.DateType())])
+
+
+def _rows(spark, path):
+    return sorted(tuple(r) for r in read_keyed(spark, path, SCHEMA).collect())
+
+
+def test_key_moving_out_of_its_only_partition(spark):
+    base = work_dir(spark, "keyed-test")
+    live, dead = f"{base}/live", f"{base}/dead"
+    targets = {"live": (live, F.col("v") > 0), "dead": (dead, F.col("v") <= 0)}
+    jan, feb = dt.date(2024, 1, 1), dt.date(2024, 2, 1)
+    first = spark.createDataFrame([("a", 1, 1, jan), ("b", 1, 1, feb)], SCHEMA)
+    merge_keyed(spark, first, targets, ["k"], F.col("ver"), SCHEMA, "m")
+    later = spark.createDataFrame([("a", 2, 2, feb), ("b", 2, 0, feb)], SCHEMA)
+    older = spark.createDataFrame([("a", 0, 0, jan)], SCHEMA)
+    for batch in (later, later, older):   # a replayed batch and a stale version change nothing
+        merge_keyed(spark, batch, targets, ["k"], F.col("ver"), SCHEMA, "m")
+        assert _rows(spark, live) == [("a", 2, 2, feb)]
+        assert _rows(spark, dead) == [("b", 2, 0, feb)]
