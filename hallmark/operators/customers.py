@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hallmark.operators.ranking import global_min_rank, global_positions
+from hallmark.session import checkpoint_root
 
 SEGMENTS = ("Champions", "Loyal", "At Risk", "Lost", "Others")
 
@@ -45,6 +46,8 @@ def rfm_scores(metrics: DataFrame) -> DataFrame:
     scores equal, recent buyers score 5); frequency and monetary use
     positions with ties split by ``customer_id``.
     """
+    checkpoint_root(metrics.sparkSession)
+    metrics = metrics.checkpoint(eager=True)
     n = metrics.select(F.count(F.lit(1))).scalar()
     ranked = global_min_rank(metrics, "recency", rank_col="_r_rank")
     ranked = global_positions(ranked, [F.col("frequency").asc(), F.col("customer_id").asc()],

@@ -10,6 +10,7 @@ from hallmark.operators import customers as cu
 from hallmark.operators.reports import long_report, pivot_metrics
 from hallmark.plans import common
 from hallmark.plans.common import CLEAN_LINES_SQL
+from hallmark.session import checkpoint_root
 from hallmark.sources import read_table
 
 _RFM_COLUMNS = ["customer_id", "sale_date", "transaction_id", "final_price"]
@@ -95,8 +96,13 @@ _SEGMENT_LABELS = ("champions", "loyal", "at_risk", "lost", "others")
 
 
 def rfm_report(spark: SparkSession, root: str) -> DataFrame:
-    """The segmentation report: customers analysed, segment distribution and business impact."""
-    segments = rfm_segments(spark, root)
+    """The segmentation report: customers analysed, segment distribution and business impact.
+
+    The per-customer segment table feeds a count, a pivot and four impact
+    figures; it is checkpointed once so the sales lines are read once.
+    """
+    checkpoint_root(spark)
+    segments = rfm_segments(spark, root).checkpoint(eager=True)
     summary = cu.rfm_segment_summary(segments)
     impact = cu.rfm_business_impact(segments)
     counts = pivot_metrics(summary, (), "segment", {"customers": "customers", "pct": "customer_pct"},

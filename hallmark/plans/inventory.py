@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hallmark.operators import inventory as inv
 from hallmark.plans import common
 from hallmark.plans.common import CLEAN_LINES_SQL, POSITION_SQL
+from hallmark.session import checkpoint_root
 
 
 def item_velocity(spark: SparkSession, root: str) -> DataFrame:
@@ -325,9 +326,14 @@ FROM c"""
 
 
 def inventory_report(spark: SparkSession, root: str) -> DataFrame:
-    """Per store, the inventory KPI report as one long table of 23 named metrics."""
+    """Per store, the inventory KPI report as one long table of 23 named metrics.
+
+    The stock position feeds the ABC, status and turnover sections; it is
+    checkpointed once so its joins and aggregations run once.
+    """
     lines = common.sales(spark, root, ["store_id", "sale_date", "base_metal_value"])
-    return inv.inventory_report(lines, common.position(spark, root))
+    checkpoint_root(spark)
+    return inv.inventory_report(lines, common.position(spark, root).checkpoint(eager=True))
 
 
 INVENTORY_REPORT_SQL = f"""WITH {POSITION_SQL},
