@@ -21,3 +21,4 @@ def test_awkward_rows_round_trip(spark):
     assert sorted(back.collect()) == sorted(df.collect())
     again = export_csv(spark, df.limit(3), path)
     assert again.count() == 3
+
