@@ -151,8 +151,8 @@ _SUMMARY_COLUMNS = ["store_id", "sale_date", "transaction_id", "customer_id", "m
                     "final_price", "mrp", "discount_amount", "making_charges_amt", "gst_amount"]
 
 
-def summarize_months(lines: DataFrame, by=("store_id",)) -> DataFrame:
-    """Monthly sales summary per ``by`` group from clean lines (see :func:`monthly_sales_summary`)."""
+def line_totals(lines: DataFrame, by=("store_id",)) -> DataFrame:
+    """The line aggregates of the monthly summary per ``by`` group and month (no customer counts)."""
     metal, w3 = F.col("metal"), F.lit(0).cast("decimal(28,3)")
     zero2 = F.lit(0).cast("decimal(28,2)")
     agg = lines.groupBy(*by, "sale_month").agg(
@@ -165,19 +165,29 @@ def summarize_months(lines: DataFrame, by=("store_id",)) -> DataFrame:
         F.sum("final_price").alias("total_revenue"), F.sum("mrp").alias("total_mrp"),
         F.sum("discount_amount").alias("total_discount_given"),
         F.sum("making_charges_amt").alias("total_making_charges"), F.sum("gst_amount").alias("total_gst"))
-    agg = agg.withColumn("discount_pct_of_mrp", pct(F.col("total_discount_given"), F.col("total_mrp"))) \
-        .withColumn("avg_transaction_value", ratio(F.col("total_revenue"), F.col("total_transactions")))
-    buyers = cu.new_repeat_customers(lines, by=tuple(by))
-    out = agg.join(buyers, [*by, "sale_month"], "left")
-    return out.select(*[c for c in agg.columns],
-                      *[F.coalesce(c, F.lit(0)).cast("long").alias(c)
-                        for c in ("unique_customers", "new_customers", "repeat_customers")]) \
+    return agg.withColumn("discount_pct_of_mrp", pct(F.col("total_discount_given"), F.col("total_mrp"))) \
+        .withColumn("avg_transaction_value", ratio(F.col("total_revenue"), F.col("total_transactions"))) \
         .withColumn("gold_weight_sold", F.col("gold_weight_sold").cast("decimal(28,3)")) \
         .withColumn("silver_weight_sold", F.col("silver_weight_sold").cast("decimal(28,3)")) \
         .withColumn("gold_revenue", F.col("gold_revenue").cast("decimal(28,2)")) \
         .withColumn("silver_revenue", F.col("silver_revenue").cast("decimal(28,2)"))
 
 
+CUSTOMER_COUNT_COLUMNS = ("unique_customers", "new_customers", "repeat_customers")
+
+
+def with_customer_counts(totals: DataFrame, buyers: DataFrame, by=("store_id",)) -> DataFrame:
+    """Line totals beside unique, new and repeat customers (0 where a month has no known buyer)."""
+    out = totals.join(buyers, [*by, "sale_month"], "left")
+    return out.select(*totals.columns,
+                      *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in CUSTOMER_COUNT_COLUMNS])
+
+
+def summarize_months(lines: DataFrame, by=("store_id",)) -> DataFrame:
+    """Monthly sales summary per ``by`` group from clean lines (see :func:`monthly_sales_summary`)."""
+    return with_customer_counts(line_totals(lines, by), cu.new_repeat_customers(lines, by=tuple(by)), by)
+
+
 def monthly_sales_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per store and month: bills, pieces, weight and revenue by metal, list price, discount,
     making charges, tax and new versus repeat customers."""

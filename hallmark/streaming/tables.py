@@ -27,9 +27,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from hallmark.operators import pricing as pr
+from hallmark.operators.customers import new_repeat_customers
 from hallmark.plans.ingest import (LINE_STATE_SCHEMA, STOCK_COLUMNS, STOCK_SCHEMA, ingest_count_batch,
                                    ingest_line_batch, read_sales, sales_paths)
-from hallmark.plans.sales import summarize_months
+from hallmark.plans.sales import line_totals, summarize_months, with_customer_counts
 from hallmark.schemas import BILL_LINES, STOCK_COUNTS
 from hallmark.session import checkpoint_root
 from hallmark.sources.keyed import merge_keyed, path_exists, read_keyed
@@ -225,38 +226,72 @@ def monthly_summary_handler(spark: SparkSession, out_dir: str) -> Handler:
     """Keep the per-store monthly summary current, restating every month a batch can change.
 
     A month changes when one of its lines changes, and also when a customer
-    who bought in it gains an earlier first purchase anywhere in the chain
-    (new turns into repeat). So the restated cells are the months of the
-    touched versions plus every store-month where a touched customer
-    bought; they are summarised from their own lines, with first purchases
-    taken from all lines of the customers seen in them.
+    who bought in it gains (or loses) an earlier first purchase anywhere in
+    the chain, turning new into repeat. Two keyed tables carry this:
+
+    * ``customer_months`` - one row per (customer, store, month) with the
+      number of current valid lines, merged from the batch's touched
+      versions (a month-pruned read of the sales table);
+    * ``monthly_summary`` - restated for the months of touched lines (line
+      totals from their own lines) and for every store-month where a
+      touched customer bought (customer counts from ``customer_months``;
+      their line totals are kept as stored).
+
+    So a batch reads the sales lines of the months it touches, never the
+    whole history.
     """
-    summary_path = f"{out_dir}/monthly_summary"
+    summary_path, presence_path = f"{out_dir}/monthly_summary", f"{out_dir}/customer_months"
+    keys = ["store_id", "sale_month"]
 
     def body(batch: DataFrame, batch_id: int) -> None:
         touched = _touched_versions(spark, batch, out_dir, ["store_id", "sale_date", "customer_id"]) \
             .withColumn("sale_month", F.trunc("sale_date", "month"))
         ingest_line_batch(spark, batch, out_dir)
-        sales = read_sales(spark, out_dir).select(*SUMMARY_LINE_COLUMNS)
-        customers = touched.select("customer_id").where(F.col("customer_id").isNotNull()).distinct()
-        cells = touched.select("store_id", "sale_month").unionByName(
-            sales.join(customers, "customer_id", "left_semi").select("store_id", "sale_month")).distinct()
-        cells = cells.checkpoint(eager=True)
-        in_cells = sales.join(cells, ["store_id", "sale_month"], "left_semi")
-        seen = in_cells.select("customer_id").where(F.col("customer_id").isNotNull()).distinct()
-        elsewhere = sales.join(seen, "customer_id", "left_semi") \
-            .join(cells, ["store_id", "sale_month"], "left_anti")
-        summary = summarize_months(in_cells.unionByName(elsewhere)) \
-            .join(cells, ["store_id", "sale_month"], "left_semi")
-        rows = cells.join(summary, ["store_id", "sale_month"], "left") \
+        months = _months_of(touched, "sale_date")
+        sales = read_sales(spark, out_dir).filter(F.col("sale_month").isin(months)).select(*SUMMARY_LINE_COLUMNS)
+        batch_col = F.lit(batch_id).cast("long").alias("batch_id")
+
+        triples = touched.where(F.col("customer_id").isNotNull()) \
+            .select("customer_id", "store_id", "sale_month").distinct()
+        counted = sales.join(triples, ["customer_id", "store_id", "sale_month"], "left_semi") \
+            .groupBy("customer_id", "store_id", "sale_month").agg(F.count(F.lit(1)).alias("lines"))
+        presence_rows = triples.join(counted, ["customer_id", "store_id", "sale_month"], "left") \
+            .select("customer_id", "store_id", F.coalesce("lines", F.lit(0)).alias("lines"), batch_col,
+                    "sale_month")
+        _merge_view(spark, presence_rows, presence_path, ["customer_id", "store_id", "sale_month"],
+                    F.col("lines") > 0, "sale_month")
+        presence = read_keyed(spark, presence_path, PRESENCE_SCHEMA).select("customer_id", *keys)
+
+        line_cells = touched.select(*keys).distinct()
+        customers = triples.select("customer_id").distinct()
+        cells = line_cells.unionByName(presence.join(customers, "customer_id", "left_semi").select(*keys)) \
+            .distinct().checkpoint(eager=True)
+        in_cells = presence.join(cells, keys, "left_semi")
+        histories = presence.join(in_cells.select("customer_id").distinct(), "customer_id", "left_semi")
+        buyers = new_repeat_customers(histories, by=("store_id",)).join(cells, keys, "left_semi")
+
+        fresh = line_cells.join(line_totals(sales.join(line_cells, keys, "left_semi")), keys, "left")
+        line_cols = fresh.columns
+        kept = cells.join(line_cells, keys, "left_anti")
+        if path_exists(spark, summary_path):
+            stored = read_monthly_summary(spark, out_dir, summary_schema(spark)).select(*line_cols)
+            kept = kept.join(stored, keys, "left")
+        else:
+            kept = kept.select(*keys, *[F.lit(None).cast(fresh.schema[c].dataType).alias(c)
+                                        for c in line_cols if c not in keys])
+        rows = with_customer_counts(fresh.unionByName(kept.select(*line_cols)), buyers) \
             .withColumn("batch_id", F.lit(batch_id).cast("long"))
-        rows = rows.select(*[c for c in summary.columns], "batch_id")
-        _merge_view(spark, rows, summary_path, ["store_id", "sale_month"],
+        _merge_view(spark, rows, summary_path, keys,
                     F.coalesce(F.col("total_transactions") > 0, F.lit(False)), "sale_month")
 
     return _batched(spark, body)
 
 
+PRESENCE_SCHEMA = T.StructType([T.StructField("customer_id", T.LongType()), T.StructField("store_id", T.LongType()),
+                                T.StructField("lines", T.LongType()), T.StructField("batch_id", T.LongType()),
+                                T.StructField("sale_month", T.DateType())])
+
+
 def read_monthly_summary(spark: SparkSession, out_dir: str, schema: T.StructType) -> DataFrame:
     """The summary table; ``schema`` is the summary's row layout (see :func:`summary_schema`)."""
     return read_keyed(spark, f"{out_dir}/monthly_summary", schema).drop("batch_id")
