@@ -45,7 +45,7 @@ def position(spark: SparkSession, root: str) -> DataFrame:
                                     as_of=YEAR_END, months=HISTORY_MONTHS)
 
 
-# DuckDB restatement of the clean sales lines, shared by the reference SQL.
+# DuckDB restatement of the clean sales lines, shared by the jobs' DuckDB restatements.
 CURRENT_LINES_SQL = """
 cur AS (
   SELECT * FROM bill_lines
