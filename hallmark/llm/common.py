@@ -5,12 +5,16 @@ from __future__ import annotations
 from collections.abc import Callable
 
 import numpy as np
+import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hallmark.session import checkpoint_root, work_dir
 
+#: Bits of a ``bit_table``, as a power of two.
+TABLE_BITS = 27
+
 
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write a table below ``spark.checkpoint.dir`` and read it back.
@@ -46,6 +50,29 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(29))
 
 
+def bit_table(values: DataFrame) -> np.ndarray:
+    """A table that tells which 64-bit values a one-column table may hold: 16 MB for any number of them.
+
+    It is put together from equal slices, so it can be sent to every executor at any size of the input.
+    """
+    def fill(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
+        bits = np.zeros(1 << 16, np.uint8)
+        bits[group["bit"]] = 1
+        return pd.DataFrame({"slice": [key[0]], "bits": [np.packbits(bits, bitorder="little").tobytes()]})
+    low = F.col(values.columns[0]).bitwiseAND((1 << TABLE_BITS) - 1)
+    slices = values.select(F.shiftright(low, 16).alias("slice"), low.bitwiseAND(65535).cast("int").alias("bit")).distinct()
+    table = np.zeros((1 << TABLE_BITS - 16, 8192), np.uint8)
+    for row in slices.groupBy("slice").applyInPandas(fill, "slice long, bits binary").collect():
+        table[row["slice"]] = np.frombuffer(row["bits"], np.uint8)
+    return table.ravel()
+
+
+def maybe_in(table: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """For each 64-bit value, whether a ``bit_table`` may hold it; those that it holds are never missed."""
+    bit = values.astype(np.uint64) & np.uint64((1 << TABLE_BITS) - 1)
+    return ((table[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8)) & 1).astype(bool)
+
+
 def shingle_hashes(words: np.ndarray, size: int) -> np.ndarray:
     """Distinct, sorted hashes of all runs of ``size`` words; a shorter text is one run."""
     if not len(words):
@@ -85,9 +112,8 @@ def components(links: DataFrame) -> DataFrame:
 
 def shared_buckets(buckets: DataFrame) -> DataFrame:
     """The rows of ``buckets`` (bucket, node, ...) whose bucket holds at least two nodes."""
-    dealt = buckets.repartition("bucket")
-    many = dealt.groupBy("bucket").agg(F.min("node").alias("lo"), F.max("node").alias("hi")).where("lo < hi")
-    return dealt.join(many.select("bucket"), "bucket")
+    own = Window.partitionBy("bucket")
+    return buckets.withColumns({"_lo": F.min("node").over(own), "_hi": F.max("node").over(own)}).where("_lo < _hi").drop("_lo", "_hi")
 
 
 def linked_groups(buckets: DataFrame, verify: Callable[[DataFrame], DataFrame], rounds: int = 2) -> DataFrame:

@@ -15,12 +15,10 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hallmark.llm.common import mixed, read_table, stored, word_hashes
+from hallmark.llm.common import bit_table, maybe_in, mixed, read_table, stored, word_hashes
 
 #: Positions that count (1) and that are ignored (0).
 MASKS = ("11111111", "1101100101011", "1110010110111", "101110100111001")
-#: Bits of the table that tells which seeds the benchmark may hold: 16 MB at any size of the benchmark.
-FILTER_BITS = 27
 #: Words compared on either side of a hit.
 AROUND = 24
 
@@ -57,28 +55,13 @@ def _hits(rows: DataFrame, key: str, wanted=None) -> DataFrame:
                     seeds = _seeds(words, mask)
                     at = np.arange(len(seeds))
                     if table is not None:
-                        bit = seeds & np.uint64((1 << FILTER_BITS) - 1)
-                        at = np.flatnonzero((table[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8)) & 1)
+                        at = np.flatnonzero(maybe_in(table, seeds))
                     out += [(i, p, s, _window(words, p)) for p, s in zip(at.tolist(), seeds[at].view(np.int64).tolist(), strict=True)]
             yield pd.DataFrame(out, columns=[key, "at", "seed", "near"])
     return rows.select(F.col(key).cast("long").alias("k"), "text").where("k is not null").mapInPandas(
         run, f"{key} long, at int, seed long, near binary")
 
 
-def _filter(seeds: DataFrame) -> np.ndarray:
-    """A table of ``2 ** FILTER_BITS`` bits with the last bits of every seed set, put together from equal slices."""
-    def fill(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
-        bits = np.zeros(1 << 16, np.uint8)
-        bits[group["bit"]] = 1
-        return pd.DataFrame({"slice": [key[0]], "bits": [np.packbits(bits, bitorder="little").tobytes()]})
-    low = F.col("seed").bitwiseAND((1 << FILTER_BITS) - 1)
-    slices = seeds.select(F.shiftright(low, 16).alias("slice"), low.bitwiseAND(65535).cast("int").alias("bit")).distinct()
-    table = np.zeros((1 << FILTER_BITS - 16, 8192), np.uint8)
-    for row in slices.groupBy("slice").applyInPandas(fill, "slice long, bits binary").collect():
-        table[row["slice"]] = np.frombuffer(row["bits"], np.uint8)
-    return table.ravel()
-
-
 def leaks(docs: DataFrame, benchmark: DataFrame, least: int = 13, similarity: float = 0.8) -> DataFrame:
     """Benchmark passages in documents: (doc_id, item_id, at, n_same), one row for each pair.
 
@@ -90,7 +73,7 @@ def leaks(docs: DataFrame, benchmark: DataFrame, least: int = 13, similarity: fl
     """
     spark = docs.sparkSession
     items = stored(_hits(benchmark, "item_id"), "benchmark-seeds")
-    wanted = spark.sparkContext.broadcast(_filter(items.select("seed")))
+    wanted = spark.sparkContext.broadcast(bit_table(items.select("seed")))
     both = _hits(docs, "doc_id", wanted).join(items.select("seed", "item_id", F.col("near").alias("item_near")), "seed")
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

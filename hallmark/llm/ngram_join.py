@@ -9,46 +9,40 @@ the overlap of a pair is counted in each fragment separately and summed.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hallmark.llm.common import linked_groups, read_table, shared_buckets, shingle_hashes, stored, word_hashes
+from hallmark.llm.common import (bit_table, linked_groups, maybe_in, read_table, shingle_hashes, stored,
+                                 word_hashes)
 
 #: N-grams that the order keeps apart as frequent: at most so many, those found most often.
 FREQUENT = 500_000
-FRAGMENTS = 8
+#: Fragments in which overlaps are counted, and finer ones of which only the sizes are compared.
+FRAGMENTS, BINS = 8, 128
 
 
-def _sets(docs: DataFrame, size: int) -> DataFrame:
-    """(doc_id, n, digest) of every document; equal sets have equal digests, no words give NULL."""
+def _sets(docs: DataFrame, size: int, often: int = 8) -> DataFrame:
+    """(doc_id, n, digest, sizes, frequent) of every document.
+
+    Equal sets have equal digests; without words the digest is NULL. ``sizes``
+    counts the n-grams in each bin. One row of each batch names, in ``frequent``,
+    the n-grams that at least ``often`` documents of the batch hold.
+    """
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             sets = [shingle_hashes(word_hashes(t), size) for t in batch["text"]]
+            held, n = np.unique(np.concatenate(sets), return_counts=True) if sets else (np.empty(0, np.uint64), np.empty(0, int))
             yield pd.DataFrame({
                 "doc_id": batch["doc_id"], "n": [len(s) for s in sets],
-                "digest": [hashlib.blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None for s in sets]})
-    return docs.select("doc_id", "text").mapInPandas(read, "doc_id long, n long, digest binary")
-
-
-def _frequent(docs: DataFrame, size: int, least: int = 8) -> np.ndarray:
-    """Sorted hashes of the n-grams found most often.
-
-    A task names those that ``least`` of its documents hold; their counts are
-    summed over all tasks. The bound on how many are kept changes only which
-    pairs are looked at, not which are found: any order gives all links.
-    """
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            every = [shingle_hashes(word_hashes(t), size) for t in batch["text"]]
-            held, n = np.unique(np.concatenate(every) if every else np.empty(0, np.uint64), return_counts=True)
-            yield pd.DataFrame({"gram": held[n >= least].view(np.int64), "n": n[n >= least]})
-    top = (docs.select("text").mapInPandas(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
-           .orderBy(F.desc("n"), "gram").limit(FREQUENT).select("gram").toPandas())
-    return np.sort(top["gram"].to_numpy(np.int64).view(np.uint64))
+                "digest": [hashlib.blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None for s in sets],
+                "sizes": [np.bincount((s >> np.uint64(57)).astype(int), minlength=BINS) for s in sets],
+                "frequent": [[(g, k) for g, k in zip(held[n >= often].view(np.int64).tolist(), n[n >= often].tolist(), strict=True)]]
+                + [None] * (len(sets) - 1) if sets else []})
+    return docs.mapInPandas(read, "doc_id long, n long, digest binary, sizes array<int>, frequent array<struct<gram: long, n: long>>")
 
 
 def ngram_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
@@ -62,59 +56,63 @@ def ngram_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame
     one document when links are followed. A row without doc_id links with
     nothing and gets a NULL component_id.
     """
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    docs, spark = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"), docs.sparkSession
     sets = stored(_sets(docs, size), "ngram-sets")
-    nodes = stored(sets.where("doc_id is not null and digest is not null").groupBy("digest")
-                   .agg(F.min("doc_id").alias("node"), F.min("n").alias("n")), "ngram-nodes")
-    heads = docs.join(nodes.select(F.col("node").alias("doc_id"), "digest"), "doc_id", "left_semi")
-    spark = docs.sparkSession
-    frequent = spark.sparkContext.broadcast(_frequent(heads, size))
-
-    def first(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        often = frequent.value
-        for batch in batches:
-            for start in range(0, len(batch), 500):
-                part, grams, lengths, n = batch.iloc[start:start + 500], [], [], []
-                for text in part["text"]:
-                    own = shingle_hashes(word_hashes(text), size)
-                    late = np.isin(own, often, assume_unique=True) if len(often) else np.zeros(len(own), bool)
-                    own = np.concatenate([own[~late], own[late]])[:len(own) - (percent * len(own) + 99) // 100 + 1]
-                    grams.append(own)
-                    lengths.append(len(own))
-                yield pd.DataFrame({"bucket": np.concatenate(grams).view(np.int64),
-                                    "node": np.repeat(part["doc_id"].to_numpy(np.int64), lengths)})
-
-    # One bucket for each early n-gram; sets of about the same size are in one band.
-    shared = stored(shared_buckets(heads.mapInPandas(first, "bucket long, node long")).join(
-        nodes.select("node", "n"), "node").select("bucket", F.floor(F.log("n") / float(np.log(100 / percent))).cast(
-            "int").alias("band"), "node").distinct(), "ngram-shared")
-
-    def segments(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    heads = sets.where("doc_id is not null and digest is not null").groupBy("digest").agg(F.min("doc_id").alias("doc_id"))
+    nodes = stored(sets.select("doc_id", "digest", "n", "sizes").join(heads, ["doc_id", "digest"], "left_semi")
+                   .withColumnRenamed("doc_id", "node").dropDuplicates(["node", "digest"]), "ngram-nodes")
+    # The bound on what is kept changes only which pairs are looked at: any order finds all links.
+    frequent = (sets.select(F.explode("frequent").alias("f")).groupBy("f.gram").agg(F.sum("f.n").alias("n"))
+                .orderBy(F.desc("n"), "gram").limit(FREQUENT).select("gram").toPandas())
+    frequent = spark.sparkContext.broadcast(np.sort(frequent["gram"].to_numpy(np.int64).view(np.uint64)))
+
+    def texts_of(wanted: DataFrame, make: Callable[[int, np.ndarray], pd.DataFrame], schema: str) -> DataFrame:
+        """Rows made from the sets of the wanted documents, and perhaps of a few others."""
+        table = spark.sparkContext.broadcast(bit_table(wanted))
+
+        def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for batch in batches:
+                batch = batch[maybe_in(table.value, batch["doc_id"].to_numpy(np.int64))]
+                for start in range(0, len(batch), 500):
+                    part = batch.iloc[start:start + 500]
+                    yield pd.concat([make(i, shingle_hashes(word_hashes(t), size)) for i, t in zip(part["doc_id"], part["text"], strict=True)])
+        return docs.where("doc_id is not null").mapInPandas(run, schema)
+
+    def first(node: int, grams: np.ndarray) -> pd.DataFrame:
+        """The n-grams of which one at least is shared with any set that is similar enough."""
+        late = np.isin(grams, frequent.value, assume_unique=True)
+        early = np.concatenate([grams[~late], grams[late]])[:len(grams) - (percent * len(grams) + 99) // 100 + 1]
+        return pd.DataFrame({"bucket": early.view(np.int64), "node": node, "n": len(grams)})
+
+    def segments(node: int, grams: np.ndarray) -> pd.DataFrame:
         bounds = np.arange(1, FRAGMENTS, dtype=np.uint64) * np.uint64(2**64 // FRAGMENTS)
-        for batch in batches:
-            for node, text in zip(batch["doc_id"], batch["text"], strict=True):
-                own = shingle_hashes(word_hashes(text), size)
-                parts = [(k, x.view(np.int64)) for k, x in enumerate(np.split(own, np.searchsorted(own, bounds))) if len(x)]
-                yield pd.DataFrame({"node": node, "fragment": [k for k, _ in parts], "grams": [x for _, x in parts]})
+        parts = np.split(grams.view(np.int64), np.searchsorted(grams, bounds))
+        return pd.DataFrame({"node": node, "fragment": range(FRAGMENTS), "grams": parts})
 
-    asked = shared.select(F.col("node").alias("doc_id")).distinct()
-    cut_sets = stored(heads.join(asked, "doc_id", "left_semi")
-                      .mapInPandas(segments, "node long, fragment int, grams array<long>"), "ngram-segments")
+    # An n-gram leads to candidates only where it is shared by sets of about the same size.
+    by_size = Window.partitionBy("bucket").orderBy("n")
+    shared = (texts_of(nodes.select("node"), first, "bucket long, node long, n long")
+              .withColumns({"less": F.lag("n").over(by_size), "more": F.lead("n").over(by_size)})
+              .where(f"100 * less >= {percent} * n or 100 * n >= {percent} * more"))
+    shared = stored(shared.select("bucket", F.floor(F.log("n") / float(np.log(100 / percent))).cast("int").alias("band"), "node")
+                    .join(nodes.select("node"), "node", "left_semi").distinct(), "ngram-shared")
 
     def verify(pairs: DataFrame) -> DataFrame:
-        """Sum the overlaps of all fragments of a pair and keep the pairs that reach the threshold."""
-        sizes = nodes.select("node", "n")
-        pairs = (pairs.join(sizes.toDF("a", "na"), "a").join(sizes.toDF("b", "nb"), "b")
-                 .where(100 * F.least("na", "nb") >= percent * F.greatest("na", "nb")))
-        both = (pairs.join(cut_sets.toDF("a", "fragment", "ga"), "a")
-                .join(cut_sets.toDF("b", "fragment", "gb"), ["b", "fragment"]))
+        """Pairs that reach the threshold: first by the sizes of their bins, then by the summed overlaps of their fragments."""
+        least = F.ceil(percent * (F.col("na") + F.col("nb")) / (100 + percent))
+        most = F.aggregate(F.zip_with("sa", "sb", lambda x, y: F.least(x, y)), F.lit(0), lambda s, x: s + x)
+        own = nodes.select("node", "n", "sizes")
+        near = stored(pairs.join(own.toDF("a", "na", "sa"), "a").join(own.toDF("b", "nb", "sb"), "b")
+                      .where((F.least("na", "nb") >= least) & (most >= least)).select("a", "b", "na", "nb"), "ngram-pairs")
+        parts = stored(texts_of(near.select("a").union(near.select("b")).distinct(), segments,
+                                "node long, fragment int, grams array<long>"), "ngram-segments")
+        both = (near.join(parts.toDF("a", "fragment", "ga"), "a").join(parts.toDF("b", "fragment", "gb"), ["b", "fragment"]))
         return (both.groupBy("a", "b", "na", "nb").agg(F.sum(F.size(F.array_intersect("ga", "gb"))).alias("same"))
                 .where(100 * F.col("same") >= percent * (F.col("na") + F.col("nb") - F.col("same"))).select("a", "b"))
 
-    groups = linked_groups(shared, verify)
-    named = stored(nodes.join(groups, "node", "left").select("digest", "node", F.coalesce("component", "node").alias("component")),
-                   "ngram-groups")
-    return _same_document(sets.join(named.select("digest", "component"), "digest", "left"))
+    groups = linked_groups(shared, verify, rounds=1)
+    named = stored(nodes.join(groups, "node", "left").select("digest", F.coalesce("component", "node").alias("component")), "ngram-groups")
+    return _same_document(sets.select("doc_id", "n", "digest").join(named, "digest", "left"))
 
 
 def _same_document(rows: DataFrame) -> DataFrame:
