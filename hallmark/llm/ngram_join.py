@@ -19,18 +19,17 @@ from pyspark.sql import functions as F
 from hallmark.llm.common import (bit_table, linked_groups, maybe_in, read_table, shingle_hashes, stored,
                                  word_hashes)
 
-#: N-grams that the order keeps apart as frequent: at most so many, those found most often.
-FREQUENT = 500_000
+#: An n-gram is put late in the order if so many documents read together hold it, and last at the second number.
+OFTEN = (2, 8)
 #: Fragments in which overlaps are counted, and finer ones of which only the sizes are compared.
 FRAGMENTS, BINS = 8, 128
 
 
-def _sets(docs: DataFrame, size: int, often: int = 8) -> DataFrame:
-    """(doc_id, n, digest, sizes, frequent) of every document.
+def _sets(docs: DataFrame, size: int) -> DataFrame:
+    """(doc_id, n, digest, sizes, frequent0, frequent1) of every document.
 
     Equal sets have equal digests; without words the digest is NULL. ``sizes``
-    counts the n-grams in each bin. One row of each batch names, in ``frequent``,
-    the n-grams that at least ``often`` documents of the batch hold.
+    counts the n-grams in each bin. One row of each batch names, in ``frequent0`` and ``frequent1``, the n-grams that several documents of the batch hold.
     """
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -40,9 +39,8 @@ def _sets(docs: DataFrame, size: int, often: int = 8) -> DataFrame:
                 "doc_id": batch["doc_id"], "n": [len(s) for s in sets],
                 "digest": [hashlib.blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None for s in sets],
                 "sizes": [np.bincount((s >> np.uint64(57)).astype(int), minlength=BINS) for s in sets],
-                "frequent": [[(g, k) for g, k in zip(held[n >= often].view(np.int64).tolist(), n[n >= often].tolist(), strict=True)]]
-                + [None] * (len(sets) - 1) if sets else []})
-    return docs.mapInPandas(read, "doc_id long, n long, digest binary, sizes array<int>, frequent array<struct<gram: long, n: long>>")
+                **{f"frequent{k}": ([held[n >= least].view(np.int64)] + [None] * len(sets))[:len(sets)] for k, least in enumerate(OFTEN)}})
+    return docs.mapInPandas(read, "doc_id long, n long, digest binary, sizes array<int>, frequent0 array<long>, frequent1 array<long>")
 
 
 def ngram_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
@@ -61,10 +59,8 @@ def ngram_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame
     heads = sets.where("doc_id is not null and digest is not null").groupBy("digest").agg(F.min("doc_id").alias("doc_id"))
     nodes = stored(sets.select("doc_id", "digest", "n", "sizes").join(heads, ["doc_id", "digest"], "left_semi")
                    .withColumnRenamed("doc_id", "node").dropDuplicates(["node", "digest"]), "ngram-nodes")
-    # The bound on what is kept changes only which pairs are looked at: any order finds all links.
-    frequent = (sets.select(F.explode("frequent").alias("f")).groupBy("f.gram").agg(F.sum("f.n").alias("n"))
-                .orderBy(F.desc("n"), "gram").limit(FREQUENT).select("gram").toPandas())
-    frequent = spark.sparkContext.broadcast(np.sort(frequent["gram"].to_numpy(np.int64).view(np.uint64)))
+    # A wrong entry of these tables changes only which pairs are looked at: any order finds all links.
+    frequent = [spark.sparkContext.broadcast(bit_table(sets.select(F.explode(c)))) for c in ("frequent0", "frequent1")]
 
     def texts_of(wanted: DataFrame, make: Callable[[int, np.ndarray], pd.DataFrame], schema: str) -> DataFrame:
         """Rows made from the sets of the wanted documents, and perhaps of a few others."""
@@ -80,8 +76,8 @@ def ngram_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame
 
     def first(node: int, grams: np.ndarray) -> pd.DataFrame:
         """The n-grams of which one at least is shared with any set that is similar enough."""
-        late = np.isin(grams, frequent.value, assume_unique=True)
-        early = np.concatenate([grams[~late], grams[late]])[:len(grams) - (percent * len(grams) + 99) // 100 + 1]
+        late = sum(maybe_in(table.value, grams).astype(np.int8) for table in frequent)
+        early = grams[np.argsort(late, kind="stable")][:len(grams) - (percent * len(grams) + 99) // 100 + 1]
         return pd.DataFrame({"bucket": early.view(np.int64), "node": node, "n": len(grams)})
 
     def segments(node: int, grams: np.ndarray) -> pd.DataFrame:
