@@ -8,8 +8,6 @@ same reason.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -130,9 +128,3 @@ def inv_norm_cdf(p: Column) -> Column:
     return (F.when(p < F.lit(_P_LOW), low)
             .when(p > F.lit(1.0 - _P_LOW), high)
             .otherwise(mid))
-
-
-def norm_pdf(x: Column, mean: Column, sd: Column) -> Column:
-    """Normal density at ``x``."""
-    z = (x - mean) / sd
-    return F.exp(F.lit(-0.5) * z * z) / (sd * F.lit(math.sqrt(2.0 * math.pi)))

@@ -79,7 +79,7 @@ def rfm_segment_summary(segments: DataFrame) -> DataFrame:
     return segments.groupBy("segment").agg(
         F.count(F.lit(1)).alias("customers"),
         (F.sum("monetary").cast("double") / F.count(F.lit(1)).cast("double")).alias("avg_monetary"),
-        F.sum("monetary").alias("total_monetary")) \
+        F.sum("monetary").cast("decimal(28,2)").alias("total_monetary")) \
         .withColumn("customer_pct", F.lit(100.0) * F.col("customers").cast("double") / total.cast("double")) \
         .select("segment", "customers", "customer_pct", "avg_monetary", "total_monetary")
 
@@ -136,4 +136,4 @@ def segment_by_home_store(segments: DataFrame, master: DataFrame) -> DataFrame:
     """Segment counts and spend per customer's home store; unknown customers are left out."""
     home = master.select("customer_id", "home_store_id")
     return segments.join(home, "customer_id").groupBy("home_store_id", "segment").agg(
-        F.count(F.lit(1)).alias("customers"), F.sum("monetary").alias("total_monetary"))
+        F.count(F.lit(1)).alias("customers"), F.sum("monetary").cast("decimal(28,2)").alias("total_monetary"))

@@ -24,7 +24,6 @@ import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 # Grouped pandas functions defined here run on executors; ship this module
 # with the task instead of requiring it to be installed there.
@@ -485,9 +484,8 @@ def shapiro_wilk(residuals: DataFrame, by: Sequence[str] = BY, alpha: float = 0.
 def qq_points(residuals: DataFrame, by: Sequence[str] = BY) -> DataFrame:
     """Ordered residuals against normal quantiles at Filliben's positions, with the least-squares line.
 
-    Ranks come from a window per series; the quantile (inverse normal CDF)
-    is computed per row in a vectorised pandas function; slope and
-    intercept are Spark's regression aggregates over the series.
+    Ranks come from a window per series; slope and intercept are Spark's
+    regression aggregates over the series.
     """
     w = Window.partitionBy(*by).orderBy("residual", "period")
     ranked = residuals.select(*by, "residual", F.row_number().over(w).alias("rank"),
@@ -495,18 +493,13 @@ def qq_points(residuals: DataFrame, by: Sequence[str] = BY) -> DataFrame:
     ranked = ranked.withColumn("_pos", F.when(F.col("rank") == F.col("_n"), F.pow(F.lit(0.5), F.lit(1.0) / F.col("_n")))
                                .when(F.col("rank") == 1, F.lit(1.0) - F.pow(F.lit(0.5), F.lit(1.0) / F.col("_n")))
                                .otherwise((F.col("rank") - F.lit(0.3175)) / (F.col("_n") + F.lit(0.365))))
-    ranked = ranked.withColumn("theoretical", _inv_normal(F.col("_pos")))
+    ranked = ranked.withColumn("theoretical", inv_norm_cdf(F.col("_pos")))
     whole = Window.partitionBy(*by)
     return ranked.select(*by, F.col("rank").cast("int"), "theoretical", F.col("residual").alias("ordered"),
                          F.regr_slope("residual", "theoretical").over(whole).alias("slope"),
                          F.regr_intercept("residual", "theoretical").over(whole).alias("intercept"))
 
 
-@F.pandas_udf(T.DoubleType())
-def _inv_normal(p: pd.Series) -> pd.Series:
-    return p.map(lambda v: _NORMAL.inv_cdf(v) if v is not None and 0.0 < v < 1.0 else None).astype("float64")
-
-
 def ljung_box(residual_acf: DataFrame, residuals: DataFrame, lags: int = 10, by: Sequence[str] = BY,
               alpha: float = 0.05) -> DataFrame:
     """Ljung-Box Q at ``lags`` from residual autocorrelations, chi-square p-value with ``lags`` degrees.

@@ -189,11 +189,6 @@ def top_dead_stock(position: DataFrame, catalogue: DataFrame, k: int = 10, by: S
             .select(*by, "rank", "item_id", "item_name", "metal", "stock_value", "months_of_stock", "units_sold"))
 
 
-def _status_table(spark) -> DataFrame:
-    rows = [(s, i + 1) for i, s in enumerate(STATUS_ORDER)]
-    return spark.createDataFrame(rows, "stock_status string, status_order int")
-
-
 def stock_status_distribution(position: DataFrame, by: Sequence[str] = BY) -> DataFrame:
     """Five rows per group, one per status in display order, empty statuses included."""
     per = position.groupBy(*by, "stock_status").agg(F.count(F.lit(1)).alias("item_count"),

@@ -260,8 +260,10 @@ def discount_policy(lines: DataFrame, slabs: DataFrame) -> DataFrame:
     bills = lines.groupBy("transaction_id").agg(F.sum("mrp").alias("bill_mrp"))
     first = lines.filter(F.col("customer_id").isNotNull()).groupBy("customer_id") \
         .agg(F.min("sale_date").alias("_first_date"))
-    j = (lines.join(bills, "transaction_id").join(first, "customer_id", "left")
-         .join(F.broadcast(slabs), "customer_type", "left"))
+    # Walk-in lines have no customer to look up; as one join key they would all meet in one task.
+    known = lines.filter(F.col("customer_id").isNotNull()).join(first, "customer_id", "left")
+    walk_in = lines.filter(F.col("customer_id").isNull()).withColumn("_first_date", F.lit(None).cast("date"))
+    j = known.unionByName(walk_in).join(bills, "transaction_id").join(F.broadcast(slabs), "customer_type", "left")
     month = F.month("sale_date")
     volume = F.when(F.col("volume_above").isNotNull() & (F.col("bill_mrp") > F.col("volume_above")),
                     F.col("volume_bonus")).otherwise(F.lit(0.0))

@@ -60,7 +60,8 @@ def rate_calendar(rates: DataFrame, last_day) -> DataFrame:
 def line_rate_audit(lines: DataFrame, rates: DataFrame) -> DataFrame:
     """Each line's applied rate against the board rate of the latest published day on or before its sale."""
     last_sale = lines.select(F.max("sale_date")).scalar()
-    cal = rate_calendar(rates, last_sale)
+    # One row for each metal and day, however many lines were sold.
+    cal = F.broadcast(rate_calendar(rates, last_sale))
     out = lines.join(cal, (lines.metal == cal.metal) & (lines.sale_date == cal.day), "left") \
         .select(lines.line_id, lines.metal, lines.sale_date, lines.metal_rate_per_gram, cal.rate_date_used,
                 cal.published_rate)

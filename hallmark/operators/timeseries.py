@@ -149,10 +149,12 @@ def acf(series: DataFrame, max_lag: int = 17, value: str = "value", index: str =
     mean m. Lagged pairs come from an equi-join of the series with itself on
     (key, t - k); a constant series gives NULL.
     """
-    stats = series.groupBy(*by).agg(F.avg(value).alias("_m"), F.count(F.lit(1)).alias("_n"))
+    stats = series.groupBy(*by).agg(F.avg(value).alias("_m"), F.count(F.lit(1)).alias("_n"),
+                                    (F.min(value) < F.max(value)).alias("_varies"))
     centred = series.join(stats, list(by)).select(*by, F.col(index).alias("_t"), (F.col(value) - F.col("_m"))
-                                                   .alias("_d"), "_n")
-    den = centred.groupBy(*by).agg(F.sum(F.col("_d") * F.col("_d")).alias("_den"), F.first("_n").alias("_n"))
+                                                   .alias("_d"), "_n", "_varies")
+    den = centred.groupBy(*by).agg(F.sum(F.col("_d") * F.col("_d")).alias("_den"), F.first("_n").alias("_n"),
+                                     F.first("_varies").alias("_varies"))
     limit = F.floor(F.col("_n") / 2) - 1 if cap_by_length else F.col("_n") - 1
     top = F.least(F.lit(max_lag), limit)
     lags = centred.filter(top >= 1).select(*by, "_t", "_d", F.explode(F.sequence(F.lit(1), top)).alias("lag")) \
@@ -161,7 +163,7 @@ def acf(series: DataFrame, max_lag: int = 17, value: str = "value", index: str =
     prods = lags.join(other, [*[lags[c] == other[c] for c in by], other["_t2"] == lags["_t"] - lags["lag"]]) \
         .select(*[lags[c] for c in by], lags["lag"], (lags["_d"] * other["_d2"]).alias("_p"))
     num = prods.groupBy(*by, "lag").agg(F.sum("_p").alias("_num"))
-    r = num.join(den, list(by)).withColumn("acf", F.when(F.col("_den") != 0, F.col("_num") / F.col("_den")))
+    r = num.join(den, list(by)).withColumn("acf", F.when(F.col("_varies"), F.col("_num") / F.col("_den")))
     w = Window.partitionBy(*by).orderBy("lag").rowsBetween(Window.unboundedPreceding, -1)
     r = r.withColumn("_cum", F.coalesce(F.sum(F.col("acf") * F.col("acf")).over(w), F.lit(0.0)))
     band = F.lit(Z95) * F.sqrt((F.lit(1.0) + F.lit(2.0) * F.col("_cum")) / F.col("_n").cast("double"))

@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from hallmark.operators import ingest, inventory
+from hallmark.session import work_dir
 from hallmark.sources import read_table
 
 # Sales history span and year-end count date of the chain's data.
@@ -118,3 +119,10 @@ abc2 AS (
               WHEN cumulative_revenue * 100 <= 95 * total THEN 'B' ELSE 'C' END AS abc_category
   FROM abc
 )"""
+
+
+def written(rows: DataFrame, name: str, out_dir: str | None) -> DataFrame:
+    """Write a result table to ``out_dir``, or to the shared work folder, and read it back."""
+    path = f"{out_dir or work_dir(rows.sparkSession, name)}/{name}"
+    rows.write.mode("overwrite").parquet(path)
+    return rows.sparkSession.read.parquet(path)

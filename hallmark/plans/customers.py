@@ -95,7 +95,7 @@ FROM im"""
 _SEGMENT_LABELS = ("champions", "loyal", "at_risk", "lost", "others")
 
 
-def rfm_report(spark: SparkSession, root: str) -> DataFrame:
+def rfm_report(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """The segmentation report: customers analysed, segment distribution and business impact.
 
     The per-customer segment table feeds a count, a pivot and four impact
@@ -115,7 +115,7 @@ def rfm_report(spark: SparkSession, root: str) -> DataFrame:
         *[F.coalesce(F.col(m).cast("double"), F.lit(0.0)).alias(m) for m in segment_metrics],
         *[impact.select(m).scalar().alias(m) for m in impact_metrics])
     sections = {"overview": ["customers_analysed"], "segments": segment_metrics, "impact": impact_metrics}
-    return long_report(wide, sections)
+    return common.written(long_report(wide, sections), "rfm_report", out_dir)
 
 
 RFM_REPORT_SQL = f"""WITH {_IMPACT_SQL},

@@ -325,7 +325,7 @@ SELECT item_id, revenue, position, cumulative_revenue,
 FROM c"""
 
 
-def inventory_report(spark: SparkSession, root: str) -> DataFrame:
+def inventory_report(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Per store, the inventory KPI report as one long table of 23 named metrics.
 
     The stock position feeds the ABC, status and turnover sections; it is
@@ -333,7 +333,7 @@ def inventory_report(spark: SparkSession, root: str) -> DataFrame:
     """
     lines = common.sales(spark, root, ["store_id", "sale_date", "base_metal_value"])
     checkpoint_root(spark)
-    return inv.inventory_report(lines, common.position(spark, root).checkpoint(eager=True))
+    return common.written(inv.inventory_report(lines, common.position(spark, root).checkpoint(eager=True)), "inventory_report", out_dir)
 
 
 INVENTORY_REPORT_SQL = f"""WITH {POSITION_SQL},

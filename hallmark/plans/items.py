@@ -9,9 +9,9 @@ from hallmark.plans import common
 from hallmark.plans.common import CLEAN_LINES_SQL
 
 
-def build_item_master(spark: SparkSession, root: str) -> DataFrame:
-    """Gold items then silver items with metal-local serials, weight per piece and default category."""
-    return it.item_master(common.catalogue(spark, root))
+def build_item_master(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Gold items then silver items with metal-local serials, weight per piece and default category. The table is written to ``out_dir``."""
+    return common.written(it.item_master(common.catalogue(spark, root)), "build_item_master", out_dir)
 
 
 BUILD_ITEM_MASTER_SQL = """SELECT item_id, metal || '-' || CAST(serial AS VARCHAR) AS item_key, metal, serial, item_name,

@@ -319,7 +319,7 @@ SELECT * FROM f WHERE NOT (making_ok AND gst_ok AND mrp_ok AND discount_ok AND f
 _TYPE_LABELS = {"Walk-in": "walk_in", "Wedding": "wedding", "Wholesale": "wholesale"}
 
 
-def pricing_report(spark: SparkSession, root: str) -> DataFrame:
+def pricing_report(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """The pricing KPI report: totals, leakage, discounts by type, policy slabs and annual saving.
 
     Each section is unpivoted from its own one-row (or per-type) aggregate
@@ -346,7 +346,7 @@ def pricing_report(spark: SparkSession, root: str) -> DataFrame:
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out
+    return common.written(out, "pricing_report", out_dir)
 
 
 PRICING_REPORT_SQL = f"""WITH {_EXCESS_SQL},

@@ -188,10 +188,10 @@ def summarize_months(lines: DataFrame, by=("store_id",)) -> DataFrame:
     return with_customer_counts(line_totals(lines, by), cu.new_repeat_customers(lines, by=tuple(by)), by)
 
 
-def monthly_sales_summary(spark: SparkSession, root: str) -> DataFrame:
+def monthly_sales_summary(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Per store and month: bills, pieces, weight and revenue by metal, list price, discount,
-    making charges, tax and new versus repeat customers."""
-    return summarize_months(common.sales(spark, root, _SUMMARY_COLUMNS))
+    making charges, tax and new versus repeat customers. The table is written to ``out_dir``."""
+    return common.written(summarize_months(common.sales(spark, root, _SUMMARY_COLUMNS)), "monthly_sales_summary", out_dir)
 
 
 MONTHLY_SALES_SUMMARY_SQL = f"""WITH {CLEAN_LINES_SQL},

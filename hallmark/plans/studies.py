@@ -42,13 +42,13 @@ def inventory_analysis(spark: SparkSession, root: str, out_dir: str | None = Non
     """ABC classes with stock status and reorder points per store and SKU; writes the tables.
 
     Writes ``abc_classification`` (reused as it is when the folder already
-    holds one), ``inventory_report`` and ``reorder_points``.
+    holds a complete one), ``inventory_report`` and ``reorder_points``.
     """
     out = out_dir or work_dir(spark, "inventory-analysis")
     checkpoint_root(spark)
     position = common.position(spark, root).checkpoint(eager=True)
     abc_path = f"{out}/abc_classification"
-    if path_exists(spark, abc_path):
+    if path_exists(spark, f"{abc_path}/_SUCCESS"):
         abc = spark.read.parquet(abc_path)
     else:
         abc = _write(inv.abc_classify(position), abc_path)

@@ -40,16 +40,26 @@ Handler = Callable[[DataFrame, int], None]
 
 # ------------------------------------------------------------------ sources
 
-def line_arrivals(spark: SparkSession, source_dir: str, files_per_batch: int = 1) -> DataFrame:
-    """Bill lines arriving as Parquet files in ``source_dir``, oldest file first."""
-    return (spark.readStream.schema(BILL_LINES).option("maxFilesPerTrigger", files_per_batch)
-            .parquet(source_dir))
+def line_arrivals(spark: SparkSession, source_dir: str, files_per_batch: int | None = None) -> DataFrame:
+    """Bill lines arriving as Parquet files in ``source_dir``, oldest file first.
+
+    A micro-batch takes all files that have arrived, or ``files_per_batch`` of them.
+    """
+    reader = spark.readStream.schema(BILL_LINES)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(source_dir)
 
 
-def count_arrivals(spark: SparkSession, source_dir: str, files_per_batch: int = 1) -> DataFrame:
-    """Stock counts arriving as Parquet files in ``source_dir``, oldest file first."""
-    return (spark.readStream.schema(STOCK_COUNTS).option("maxFilesPerTrigger", files_per_batch)
-            .parquet(source_dir))
+def count_arrivals(spark: SparkSession, source_dir: str, files_per_batch: int | None = None) -> DataFrame:
+    """Stock counts arriving as Parquet files in ``source_dir``, oldest file first.
+
+    A micro-batch takes all files that have arrived, or ``files_per_batch`` of them.
+    """
+    reader = spark.readStream.schema(STOCK_COUNTS)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(source_dir)
 
 
 def run_stream(stream: DataFrame, handler: Handler, checkpoint_dir: str,
