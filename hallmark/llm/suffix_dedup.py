@@ -139,9 +139,9 @@ def _spans(starts: np.ndarray, least: int) -> list[tuple[int, int]]:
     return list(zip(starts[np.append(0, new + 1)].tolist(), (starts[np.append(new, len(starts) - 1)] + least).tolist(), strict=True))
 
 
-def _with_key(docs: DataFrame) -> DataFrame:
+def _with_key(docs: DataFrame, name: str) -> DataFrame:
     """Texts under a hash of their own, so that repeated ids and rows need no care."""
-    return docs.select("*", F.xxhash64("text", F.octet_length("text")).alias("t"))
+    return docs.withColumn(name, F.xxhash64("text", F.octet_length("text")))
 
 
 def repeated_spans(docs: DataFrame, least: int = 400) -> DataFrame:
@@ -149,7 +149,7 @@ def repeated_spans(docs: DataFrame, least: int = 400) -> DataFrame:
 
     ``t`` is the key that ``_with_key`` gives a text, ``spans`` a list of (from, to).
     """
-    texts = _with_key(docs.select("text")).where(F.octet_length("text") >= least)
+    texts = _with_key(docs.select("text"), "t").where(F.octet_length("text") >= least)
 
     def keyed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -221,12 +221,12 @@ def without_repeated_strings(docs: DataFrame, least: int = 400) -> DataFrame:
     left. ``kept`` holds the other bytes. A NULL text counts as empty, repeated rows
     as texts of their own.
     """
-    spans = stored(repeated_spans(docs, least), "repeated-spans")
+    spans = stored(repeated_spans(docs, least), "repeated-spans").toDF("_text_key", "_spans")
 
     def remove(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             out = []
-            for text, cuts in zip(batch["text"], batch["spans"], strict=True):
+            for text, cuts in zip(batch["text"], batch["_spans"], strict=True):
                 data, at, kept, n = (text or "").encode("utf-8", "surrogatepass"), 0, [], 0
                 for a, b in sorted((s["from"], s["to"]) for s in cuts) if cuts is not None else ():
                     if a > at or not n:
@@ -236,11 +236,11 @@ def without_repeated_strings(docs: DataFrame, least: int = 400) -> DataFrame:
                 kept = b"".join([*kept, data[at:]])
                 out.append((len(data), len(data) - len(kept), n, kept))
             columns = ["n_bytes", "n_removed", "n_spans", "kept"]
-            yield batch.drop(columns=["t", "spans", *columns], errors="ignore").assign(**dict(zip(columns, map(list, zip(*out)), strict=True)) if out else {
+            yield batch.drop(columns=["_text_key", "_spans", *columns], errors="ignore").assign(**dict(zip(columns, map(list, zip(*out)), strict=True)) if out else {
                 c: [] for c in columns})
 
     own = [f"{f.name} {f.dataType.simpleString()}" for f in docs.schema if f.name not in ("n_bytes", "n_removed", "n_spans", "kept")]
-    return _with_key(docs).join(spans, "t", "left").mapInPandas(
+    return _with_key(docs, "_text_key").join(spans, "_text_key", "left").mapInPandas(
         remove, ", ".join([*own, "n_bytes long, n_removed long, n_spans long, kept binary"]))
 
 
