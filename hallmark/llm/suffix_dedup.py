@@ -11,7 +11,6 @@ with a long enough common prefix are the repeats.
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 
 import numpy as np
