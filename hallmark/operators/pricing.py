@@ -13,7 +13,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hallmark.functions.columns import CUSTOMER_TYPES, exact_mean, exact_stddev_samp, line_number, pct, ratio
+from hallmark.functions.columns import CUSTOMER_TYPES, exact_mean, exact_stddev_samp, line_number, pct
 
 # Highest discount (percent of list price) each customer type should get.
 DISCOUNT_CAPS = {"Walk-in": 3, "Wedding": 8, "Wholesale": 12}
