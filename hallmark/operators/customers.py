@@ -8,10 +8,12 @@ offsets), never with a window over the whole customer table.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hallmark.functions.columns import canonical_customer_type
 from hallmark.operators.ranking import global_min_rank, global_positions
 from hallmark.session import checkpoint_root
 
@@ -137,3 +139,51 @@ def segment_by_home_store(segments: DataFrame, master: DataFrame) -> DataFrame:
     home = master.select("customer_id", "home_store_id")
     return segments.join(home, "customer_id").groupBy("home_store_id", "segment").agg(
         F.count(F.lit(1)).alias("customers"), F.sum("monetary").cast("decimal(28,2)").alias("total_monetary"))
+
+
+def churn_cohorts(lines: DataFrame, last_day: dt.date, spans: Sequence[int] = (3, 6, 12)) -> DataFrame:
+    """First-time buyers per month, and how many bought again within each of ``spans`` months.
+
+    Whether a customer returned in time follows from the first two days with a purchase. Figures
+    are NULL for cohorts whose span was not over by ``last_day``.
+    """
+    days = lines.where("customer_id is not null").select("customer_id", "sale_date").distinct()
+    order = Window.partitionBy("customer_id").orderBy("sale_date")
+    first = (days.withColumn("n", F.row_number().over(order)).where("n <= 2").groupBy("customer_id")
+             .agg(F.min("sale_date").alias("first"), F.max(F.when(F.col("n") == 2, F.col("sale_date"))).alias("second")))
+    cohorts = first.groupBy(F.trunc("first", "month").alias("cohort_month")).agg(
+        F.count("*").alias("new_customers"),
+        *(F.count_if(F.col("second") <= F.add_months("first", m)).alias(f"_{m}") for m in spans))
+    seen = {m: F.when(F.add_months(F.last_day("cohort_month"), m) <= F.lit(last_day), F.col(f"_{m}")) for m in spans}
+    return cohorts.select("cohort_month", "new_customers", *(seen[m].alias(f"returned_{m}m") for m in spans),
+                          *((F.lit(100.0) * seen[m] / F.col("new_customers")).alias(f"return_pct_{m}m") for m in spans))
+
+
+def customer_profiles(customers: DataFrame, lines: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """Each registered customer with purchase history and the category, metal and payment mode most was spent on.
+
+    Equal spending is decided by the first value in code-point order. Customers without lines
+    keep a row with no bills.
+    """
+    lines = lines.where("customer_id is not null")
+    history = lines.groupBy("customer_id", "transaction_id").agg(
+        F.min("sale_date").alias("first"), F.max("sale_date").alias("last"), F.sum("final_price").alias("spend"))
+    history = history.groupBy("customer_id").agg(
+        F.min("first").alias("first_purchase"), F.max("last").alias("last_purchase"),
+        F.count("transaction_id").alias("bills"), F.sum("spend").alias("spend"))
+    parts = (lines.groupBy("customer_id", "item_id", "metal", "payment_mode").agg(F.sum("final_price").alias("spend"))
+             .join(catalogue.select("item_id", F.col("item_category").alias("category")), "item_id", "left")
+             .withColumn("category", F.coalesce("category", F.lit("Other"))))
+    kinds = ("category", "metal", "payment_mode")
+    spent = (parts.select("customer_id", "spend", F.explode(F.create_map(*(x for k in kinds for x in (F.lit(k), F.col(k)))))
+                          .alias("kind", "value")).where("value is not null")
+             .groupBy("customer_id", "kind", "value").agg(F.sum("spend").alias("spend")))
+    most = spent.groupBy("customer_id").agg(*(
+        F.min(F.when(F.col("kind") == k, F.struct((-F.col("spend")).alias("less"), "value"))).value.alias(f"preferred_{k}")
+        for k in kinds))
+    return (customers.select("customer_id", canonical_customer_type("customer_type").alias("customer_type"), "town")
+            .join(history, "customer_id", "left").join(most, "customer_id", "left")
+            .select("customer_id", "customer_type", "town", "first_purchase", "last_purchase",
+                    F.coalesce("bills", F.lit(0)).cast("long").alias("bills"),
+                    F.coalesce("spend", F.lit(0)).cast("decimal(28,2)").alias("spend"),
+                    *(f"preferred_{k}" for k in kinds)))

@@ -389,3 +389,83 @@ def inventory_report(lines: DataFrame, position: DataFrame, by: Sequence[str] =
         "actions": ["critical_to_reorder", "dead_stock_recoverable"],
     }
     return long_report(wide, sections, by)
+
+
+def stock_reconciliation(counts: DataFrame, lines: DataFrame) -> DataFrame:
+    """Each stock count against the count before it and the pieces sold in between.
+
+    ``counts`` are current counts, ``lines`` current bill lines, valid or not: pieces moved even
+    where a price is wrong. Counts and daily sales are put on one time line per store and SKU,
+    so that no sale is joined with every count.
+    """
+    keys = ["store_id", "item_id"]
+    counted = counts.where("current_stock_pcs is not null").select(
+        *keys, F.col("count_date").alias("day"), F.greatest("current_stock_pcs", F.lit(0)).alias("pieces"), F.lit(0).alias("sold"))
+    sold = lines.groupBy(*keys, F.col("sale_date").alias("day")).agg(F.sum("quantity").alias("sold")).select(
+        *keys, "day", F.lit(None).cast("long").alias("pieces"), F.coalesce("sold", F.lit(0)).alias("sold"))
+    line = Window.partitionBy(*keys).orderBy("day")
+    steps = (counted.union(sold).withColumn("sold", F.sum("sold").over(line.rangeBetween(Window.unboundedPreceding, 0)))
+             .where("pieces is not null")
+             .select(*keys, F.col("day").alias("count_date"), F.lag("day").over(line).alias("previous_count_date"),
+                     F.lag("pieces").over(line).alias("opening_pieces"),
+                     (F.col("sold") - F.lag("sold").over(line)).alias("sold_pieces"), F.col("pieces").alias("closing_pieces"))
+             .where("previous_count_date is not null"))
+    gap = F.col("closing_pieces") - F.col("opening_pieces") + F.col("sold_pieces")
+    return steps.select("*", F.greatest(gap, F.lit(0)).alias("received_pieces"), F.greatest(-gap, F.lit(0)).alias("missing_pieces"))
+
+
+def transfer_plan(position: DataFrame, months: int = 36, keep_months: int = 3) -> DataFrame:
+    """Pieces to move from stores with excess or dead stock to stores whose stock is critical or low.
+
+    Givers keep ``keep_months`` of sales. Per SKU the spare pieces stand in one row, most spare
+    first, and the needed ones in another, greatest need first; piece n fills need n. Both rows
+    are cut where a giver or a taker starts, so each store of a SKU is read once, not once per
+    partner.
+    """
+    units, pieces = F.col("units_sold"), F.col("pieces")
+    spare, need = pieces - ceil_div(units * keep_months, months), ceil_div(units, months) - pieces
+    moved = position.select(
+        "item_id", "store_id", "pieces", "stock_value",
+        F.col("stock_status").isin("Excess", "Dead Stock").alias("gives"),
+        F.when(F.col("stock_status").isin("Excess", "Dead Stock"), spare)
+        .when(F.col("stock_status").isin("Critical", "Low"), need).alias("n")).where("n > 0")
+    row = Window.partitionBy("item_id", "gives").orderBy(F.col("n").desc(), "store_id")
+    store = F.struct("store_id", "stock_value", "pieces")
+    item = Window.partitionBy("item_id")
+    starts = (moved.withColumn("start", F.sum("n").over(row.rowsBetween(Window.unboundedPreceding, 0)) - F.col("n"))
+              .groupBy("item_id", "start").agg(
+                  F.max(F.when(F.col("gives"), store)).alias("giver"), F.max(F.when(~F.col("gives"), store)).alias("taker"),
+                  F.sum(F.when(F.col("gives"), F.col("n"))).alias("spare"), F.sum(F.when(~F.col("gives"), F.col("n"))).alias("need")))
+    so_far = item.orderBy("start").rowsBetween(Window.unboundedPreceding, 0)
+    end = F.least(F.coalesce(F.sum("spare").over(item), F.lit(0)), F.coalesce(F.sum("need").over(item), F.lit(0)))
+    cut = starts.select(
+        "item_id", F.last("giver", True).over(so_far).alias("giver"), F.last("taker", True).over(so_far).alias("taker"),
+        (F.least(F.coalesce(F.lead("start").over(item.orderBy("start")), end), end) - F.col("start")).alias("n")).where("n > 0")
+    return cut.select("item_id", F.col("giver.store_id").alias("from_store_id"), F.col("taker.store_id").alias("to_store_id"),
+                      F.col("n").cast("long").alias("pieces"),
+                      (F.col("giver.stock_value").cast("double") * F.col("n") / F.col("giver.pieces")).alias("stock_value"))
+
+
+def next_month_units(sales: DataFrame, years: float = 3.0, by: Sequence[str] = BY) -> DataFrame:
+    """Pieces of each SKU a store should sell next month: its own mean year, at the store's level and season.
+
+    ``sales`` has, per store and SKU, the pieces sold in the whole history (``units_sold``), in
+    its last year (``last_year``) and in all months of the year like the next one
+    (``like_next``). Single SKUs sell too rarely to show a season, so level and season come from
+    the whole store.
+    """
+    store = sales.groupBy(*by).agg(*(F.sum(c).cast("double").alias(f"_{c}") for c in ("units_sold", "last_year", "like_next")))
+    level = F.col("_last_year") * years / F.col("_units_sold")
+    season = F.col("_like_next") / F.col("_units_sold")
+    return sales.join(store, list(by)).select(*by, "item_id", (F.col("units_sold") / years * level * season).alias("forecast_units"))
+
+
+def reorder_forecast(position: DataFrame, forecast: DataFrame, by: Sequence[str] = BY) -> DataFrame:
+    """Pieces to reorder: forecast demand over the supplier's lead time plus safety stock, less the stock."""
+    safety = reorder_points(position, by=by).select(*by, "item_id", "safety_stock")
+    out = (position.select(*by, "item_id", "pieces", "supplier_lead_days").join(safety, [*by, "item_id"])
+           .join(forecast, [*by, "item_id"], "left").withColumn("forecast_units", F.coalesce("forecast_units", F.lit(0.0)))
+           .withColumn("lead_time_demand", F.col("forecast_units") / 30 * F.col("supplier_lead_days")))
+    wanted = ceil_snapped(F.col("lead_time_demand") + F.col("safety_stock") - F.col("pieces"))
+    return out.select(*by, "item_id", "pieces", "supplier_lead_days", "safety_stock", "forecast_units", "lead_time_demand",
+                      F.greatest(wanted, F.lit(0)).cast("long").alias("reorder_quantity"))

@@ -10,11 +10,13 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hallmark.functions.columns import CUSTOMER_TYPES, exact_mean, exact_stddev_samp, line_number, pct
 
+# Tax on metal value plus making charge.
+GST_RATE = Decimal("0.03")
 # Highest discount (percent of list price) each customer type should get.
 DISCOUNT_CAPS = {"Walk-in": 3, "Wedding": 8, "Wholesale": 12}
 # Recommended policy per customer type: base and maximum discount percent,
@@ -283,7 +285,7 @@ def price_check(current: DataFrame) -> DataFrame:
     """Lines whose stored amounts disagree with the price arithmetic (rounded half away from zero)."""
     cent = Decimal("0.01")
     making = F.round(F.col("base_metal_value") * F.col("making_charges_pct") * F.lit(cent), 2)
-    gst = F.round((F.col("base_metal_value") + F.col("making_charges_amt")) * F.lit(Decimal("0.03")), 2)
+    gst = F.round((F.col("base_metal_value") + F.col("making_charges_amt")) * F.lit(GST_RATE), 2)
     mrp = F.col("base_metal_value") + F.col("making_charges_amt") + F.col("gst_amount")
     disc = F.round(F.col("mrp") * F.col("discount_pct") * F.lit(cent), 2)
     final = F.col("mrp") - F.col("discount_amount")
@@ -296,3 +298,29 @@ def price_check(current: DataFrame) -> DataFrame:
         F.coalesce(F.col("final_price") == final, F.lit(False)).alias("final_ok"))
     return flags.filter(~(F.col("making_ok") & F.col("gst_ok") & F.col("mrp_ok") & F.col("discount_ok")
                           & F.col("final_ok")))
+
+
+def price_lines(lines: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Price each line from its weight, the day's board rate, making charge, tax and discount.
+
+    ``calendar`` gives the rate of each metal and day (see ``rates.rate_calendar``). Every
+    amount is rounded to the paisa, half away from zero, before the next one uses it. Without
+    a weight or a rate all amounts are NULL.
+    """
+    def money(amount: Column) -> Column:
+        return F.round(amount, 2).cast("decimal(18,2)")
+    percent = F.lit(Decimal("0.01"))
+    # One row for each metal and day, however many lines were sold.
+    out = lines.join(F.broadcast(calendar.select("metal", F.col("day").alias("sale_date"),
+                                                 F.col("published_rate").alias("metal_rate_per_gram"))),
+                     ["metal", "sale_date"], "left")
+    for name, amount in (
+            ("base_metal_value", F.col("weight_grams") * F.col("metal_rate_per_gram")),
+            ("making_charges_amt", F.col("base_metal_value") * F.col("making_charges_pct") * percent),
+            ("gst_amount", (F.col("base_metal_value") + F.col("making_charges_amt")) * F.lit(GST_RATE)),
+            ("mrp", F.col("base_metal_value") + F.col("making_charges_amt") + F.col("gst_amount")),
+            ("discount_amount", F.col("mrp") * F.col("discount_pct") * percent),
+            ("final_price", F.col("mrp") - F.col("discount_amount"))):
+        out = out.withColumn(name, money(amount))
+    return out.select("line_id", "metal_rate_per_gram", "base_metal_value", "making_charges_amt", "gst_amount", "mrp",
+                      "discount_amount", "final_price")

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hallmark.functions.columns import CUSTOMER_TYPES, exact_mean, pct
+from hallmark.session import checkpoint_root
 
 
 def _total_revenue(lines: DataFrame) -> F.Column:
@@ -153,3 +154,22 @@ def approx_discount_quantiles(lines: DataFrame, accuracy: int = 1000, types: Seq
         .agg(F.count(F.lit(1)).alias("n"), q.alias("_q"))
     return out.select(*by, "customer_type", "n", *[F.col("_q")[i].cast("decimal(5,2)").alias(name)
                                                     for i, name in enumerate(("p25", "p50", "p75", "p90"))])
+
+
+def items_bought_together(lines: DataFrame) -> DataFrame:
+    """Every pair of SKUs that share a bill, with confidence both ways and lift over chance.
+
+    A SKU counts once per bill. A bill holds a handful of lines, so its pairs are made from
+    its own set of SKUs, without joining the lines to themselves.
+    """
+    checkpoint_root(lines.sparkSession)
+    bills = (lines.where("transaction_id is not null").groupBy("transaction_id")
+             .agg(F.sort_array(F.collect_set("item_id")).alias("items")).select("items").checkpoint())
+    single = bills.select(F.explode("items").alias("item")).groupBy("item").agg(F.count("*").alias("n"))
+    pairs = (bills.select("items", F.posexplode("items").alias("i", "item_a"))
+             .select("item_a", F.explode(F.expr("slice(items, i + 2, size(items))")).alias("item_b"))
+             .groupBy("item_a", "item_b").agg(F.count("*").alias("bills")))
+    both, a, b = (F.col(c).cast("double") for c in ("bills", "na", "nb"))
+    return (pairs.join(single.toDF("item_a", "na"), "item_a").join(single.toDF("item_b", "nb"), "item_b")
+            .select("item_a", "item_b", "bills", (both / a).alias("confidence_a_b"), (both / b).alias("confidence_b_a"),
+                    (both * F.lit(float(bills.count())) / (a * b)).alias("lift")))

@@ -174,3 +174,42 @@ def segment_by_home_store(spark: SparkSession, root: str) -> DataFrame:
 SEGMENT_BY_HOME_STORE_SQL = f"""WITH {_RFM_SQL}
 SELECT c.home_store_id, sg.segment, count(*) AS customers, sum(sg.monetary) AS total_monetary
 FROM sg JOIN customer_master c USING (customer_id) GROUP BY ALL"""
+
+
+def customer_churn_cohorts(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly cohorts of first-time buyers and the share that returns within 3, 6 and 12 months."""
+    return cu.churn_cohorts(common.sales(spark, root, ["customer_id", "sale_date"]), common.YEAR_END)
+
+
+_RETURNED = "CASE WHEN cohort_month <= DATE '{last}' THEN count(*) FILTER (WHERE second <= first + INTERVAL {m} MONTH) END AS returned_{m}m"
+CUSTOMER_CHURN_COHORTS_SQL = f"""WITH {CLEAN_LINES_SQL},
+f AS (SELECT customer_id, min(sale_date) AS first FROM L WHERE customer_id IS NOT NULL GROUP BY customer_id),
+s AS (SELECT f.customer_id, first, min(sale_date) AS second, CAST(date_trunc('month', first) AS DATE) AS cohort_month
+      FROM f LEFT JOIN L ON L.customer_id = f.customer_id AND sale_date > first GROUP BY ALL),
+c AS (SELECT cohort_month, count(*) AS new_customers, {_RETURNED.format(m=3, last='2024-09-01')},
+             {_RETURNED.format(m=6, last='2024-06-01')}, {_RETURNED.format(m=12, last='2023-12-01')}
+      FROM s GROUP BY cohort_month)
+SELECT *, 100.0 * returned_3m / new_customers AS return_pct_3m, 100.0 * returned_6m / new_customers AS return_pct_6m,
+       100.0 * returned_12m / new_customers AS return_pct_12m FROM c"""
+
+
+def customer_profiles(spark: SparkSession, root: str) -> DataFrame:
+    """Every registered customer with bills, spend and preferred category, metal and payment mode."""
+    lines = common.sales(spark, root, ["customer_id", "transaction_id", "sale_date", "item_id", "metal", "payment_mode",
+                                       "final_price"])
+    return cu.customer_profiles(read_table(spark, root, "customer_master"), lines, common.catalogue(spark, root))
+
+
+_PREFERRED = """(SELECT customer_id, {x} AS v FROM LC WHERE {x} IS NOT NULL AND customer_id IS NOT NULL GROUP BY customer_id, {x}
+     QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY sum(final_price) DESC, {x}) = 1)"""
+CUSTOMER_PROFILES_SQL = f"""WITH {CLEAN_LINES_SQL},
+LC AS (SELECT L.* EXCLUDE (item_category), coalesce(k.item_category, 'Other') AS item_category
+       FROM L LEFT JOIN catalogue k USING (item_id)),
+h AS (SELECT customer_id, min(sale_date) AS first_purchase, max(sale_date) AS last_purchase,
+             count(DISTINCT transaction_id) AS bills, sum(final_price) AS spend FROM L GROUP BY customer_id)
+SELECT m.customer_id, CASE lower(trim(customer_type)) WHEN 'walk-in' THEN 'Walk-in' WHEN 'wedding' THEN 'Wedding'
+         WHEN 'wholesale' THEN 'Wholesale' ELSE trim(customer_type) END AS customer_type, town, first_purchase, last_purchase,
+       coalesce(bills, 0) AS bills, coalesce(spend, 0) AS spend, c.v AS preferred_category, g.v AS preferred_metal,
+       p.v AS preferred_payment_mode
+FROM customer_master m LEFT JOIN h USING (customer_id) LEFT JOIN {_PREFERRED.format(x='item_category')} c USING (customer_id)
+LEFT JOIN {_PREFERRED.format(x='metal')} g USING (customer_id) LEFT JOIN {_PREFERRED.format(x='payment_mode')} p USING (customer_id)"""

@@ -238,3 +238,30 @@ def accuracy_report(spark: SparkSession, root: str) -> DataFrame:
         "monthly_error": [f"abs_pct_error_{m:02d}" for m in range(1, 13)],
     }
     return reports.long_report(wide, sections, ["store_id"])
+
+
+def category_holdout_accuracy(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """How well the seasonal model forecasts 2024 for each store and category, beside last year's figures as forecast.
+
+    The forecast months are written as table ``category_holdout`` with their 95 percent interval
+    and the actual revenue. Where no model can be fitted, as every month changed by the same amount
+    on the year before, the forecast carries the last such change on.
+    """
+    by = ["store_id", "item_category"]
+    series = _fitted(spark, category_series(spark, root))
+    models = _fitted(spark, fc.seasonal_models(series.filter(F.col("period") < F.lit(dt.date(HOLDOUT_YEAR, 1, 1))), HORIZON, by=by))
+    last = {n: F.max(F.when(F.col("month_index") == n, F.col("value"))) for n in (12, 24)}
+    steady = series.groupBy(*by).agg((last[24] - last[12]).alias("change")).join(
+        models.filter("forecast is null and status <> 'too short'").select(*by), by, "left_semi")
+    months = ts.seasonal_naive(series, by=by).filter(F.year("period") == HOLDOUT_YEAR).withColumnRenamed("predicted", "year_before")
+    months = (months.join(fc.model_forecast(models, by=by), [*by, "period"], "left").join(steady, by, "left")
+              .join(models.select(*by, "status"), by)
+              .select(*by, "period", "actual", "year_before",
+                      F.when(F.coalesce("forecast", "change").isNotNull(), "ok").otherwise(F.col("status")).alias("status"),
+                      *(F.coalesce(c, F.col("year_before") + F.col("change")).alias(name)
+                        for c, name in (("forecast", "predicted"), ("lower", "lower"), ("upper", "upper")))))
+    months = common.written(months, "category_holdout", out_dir)
+    totals = months.groupBy(*by, "status").agg(F.sum(F.col("actual").cast("decimal(18,2)")).cast("decimal(28,2)").alias("actual_total"))
+    naive = ts.accuracy(months.withColumn("predicted", F.col("year_before")), by=by).select(*by, F.col("mape").alias("naive_mape"))
+    return (totals.join(ts.accuracy(months, by=by), by).join(naive, by)
+            .select(*by, "status", "actual_total", "rmse", "mae", "mape", "grade", "naive_mape"))

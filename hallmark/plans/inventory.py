@@ -4,11 +4,14 @@ turnover, reorder points and EOQ."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hallmark.operators import inventory as inv
+from hallmark.operators.ingest import current_line_versions
 from hallmark.plans import common
-from hallmark.plans.common import CLEAN_LINES_SQL, POSITION_SQL
+from hallmark.plans.common import CLEAN_LINES_SQL, CURRENT_LINES_SQL, POSITION_SQL
 from hallmark.session import checkpoint_root
+from hallmark.sources import read_table
 
 
 def item_velocity(spark: SparkSession, root: str) -> DataFrame:
@@ -366,3 +369,53 @@ UNION ALL SELECT t.store_id, 'actions', 'critical_to_reorder', CAST(coalesce(sv.
        FROM t LEFT JOIN sv ON sv.store_id = t.store_id AND sv.stock_status = 'Critical'
 UNION ALL SELECT t.store_id, 'actions', 'dead_stock_recoverable', CAST(coalesce(sv.v, 0) AS DOUBLE)
        FROM t LEFT JOIN sv ON sv.store_id = t.store_id AND sv.stock_status = 'Dead Stock'"""
+
+
+def stock_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """What must have been received, and what is missing, between each stock count and the one before it."""
+    lines = current_line_versions(read_table(spark, root, "bill_lines"), ["store_id", "item_id", "sale_date", "quantity"])
+    return inv.stock_reconciliation(common.current_counts(spark, root), lines)
+
+
+STOCK_RECONCILIATION_SQL = f"""WITH {CURRENT_LINES_SQL},
+k AS (SELECT * FROM stock_counts
+      QUALIFY row_number() OVER (PARTITION BY store_id, item_id, count_date ORDER BY counted_at DESC, count_id DESC) = 1),
+c AS (SELECT store_id, item_id, count_date, greatest(current_stock_pcs, 0) AS closing_pieces,
+             lag(count_date) OVER w AS previous_count_date, lag(greatest(current_stock_pcs, 0)) OVER w AS opening_pieces
+      FROM k WHERE current_stock_pcs IS NOT NULL WINDOW w AS (PARTITION BY store_id, item_id ORDER BY count_date)),
+s AS (SELECT c.store_id, c.item_id, count_date, previous_count_date, opening_pieces,
+             CAST(coalesce(sum(quantity), 0) AS BIGINT) AS sold_pieces, closing_pieces
+      FROM c LEFT JOIN cur ON cur.store_id = c.store_id AND cur.item_id = c.item_id
+                          AND sale_date > previous_count_date AND sale_date <= count_date
+      WHERE previous_count_date IS NOT NULL GROUP BY ALL)
+SELECT *, greatest(closing_pieces - opening_pieces + sold_pieces, 0) AS received_pieces,
+       greatest(opening_pieces - sold_pieces - closing_pieces, 0) AS missing_pieces FROM s"""
+
+
+def store_transfer_plan(spark: SparkSession, root: str) -> DataFrame:
+    """Transfers that fill critical and low stock from other stores' excess and dead stock."""
+    return inv.transfer_plan(common.position(spark, root))
+
+
+STORE_TRANSFER_PLAN_SQL = f"""WITH {POSITION_SQL},
+g AS (SELECT *, pieces - CAST(ceil(units_sold / 12) AS BIGINT) AS n FROM pos WHERE stock_status IN ('Excess', 'Dead Stock')),
+t AS (SELECT *, CAST(ceil(units_sold / 36) AS BIGINT) - pieces AS n FROM pos WHERE stock_status IN ('Critical', 'Low')),
+gs AS (SELECT *, sum(n) OVER (PARTITION BY item_id ORDER BY n DESC, store_id) AS last FROM g WHERE n > 0),
+ts AS (SELECT *, sum(n) OVER (PARTITION BY item_id ORDER BY n DESC, store_id) AS last FROM t WHERE n > 0),
+m AS (SELECT gs.item_id, gs.store_id AS from_store_id, ts.store_id AS to_store_id, gs.stock_value, gs.pieces AS held,
+             CAST(least(gs.last, ts.last) - greatest(gs.last - gs.n, ts.last - ts.n) AS BIGINT) AS pieces
+      FROM gs JOIN ts USING (item_id))
+SELECT item_id, from_store_id, to_store_id, pieces, CAST(stock_value AS DOUBLE) * pieces / held AS stock_value FROM m WHERE pieces > 0"""
+
+
+def sku_reorder_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """What each store must reorder per SKU for next January: forecast demand and safety stock against the stock."""
+    lines = common.sales(spark, root, ["store_id", "item_id", "quantity", "final_price", "sale_date"])
+    checkpoint_root(spark)
+    sold = lines.groupBy("store_id", "item_id").agg(
+        F.sum("quantity").alias("units_sold"), F.sum("final_price").alias("revenue"),
+        F.coalesce(F.sum(F.when(F.year("sale_date") == common.YEAR_END.year, F.col("quantity"))), F.lit(0)).alias("last_year"),
+        F.coalesce(F.sum(F.when(F.month("sale_date") == 1, F.col("quantity"))), F.lit(0)).alias("like_next")).checkpoint()
+    position = inv.stock_position(common.year_end_counts(spark, root), sold, common.catalogue(spark, root),
+                                  as_of=common.YEAR_END, months=common.HISTORY_MONTHS)
+    return inv.reorder_forecast(position, inv.next_month_units(sold))

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hallmark.operators import ingest, pricing as pr
+from hallmark.operators.rates import rate_calendar
 from hallmark.plans import common
 from hallmark.plans.common import CLEAN_LINES_SQL, CURRENT_LINES_SQL
 from hallmark.sources import read_table
@@ -374,3 +375,23 @@ UNION ALL SELECT 'types', 'mean_discount_' || label, d.m FROM ty LEFT JOIN d USI
 UNION ALL SELECT 'types', 'max_discount_' || label, d.x FROM ty LEFT JOIN d USING (customer_type)
 UNION ALL SELECT 'policy', metric, value FROM pol
 UNION ALL SELECT 'policy', 'annual_saving', annual_leakage FROM k"""
+
+
+def price_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Price every sale line from weight, board rate, making charge and discount, as a till does for a new line."""
+    lines = common.sales(spark, root, ["line_id", "metal", "sale_date", "weight_grams", "making_charges_pct", "discount_pct"])
+    rates = ingest.current_metal_rates(read_table(spark, root, "metal_rates"))
+    return pr.price_lines(lines, rate_calendar(rates, F.lit(common.YEAR_END)))
+
+
+PRICE_LINES_SQL = f"""WITH {CLEAN_LINES_SQL},
+rt AS (SELECT * FROM metal_rates WHERE rate_per_gram IS NOT NULL AND (metal, purity) IN (('Gold', '22K'), ('Silver', '999'))
+       QUALIFY row_number() OVER (PARTITION BY rate_date, metal, purity ORDER BY published_at DESC) = 1),
+a AS (SELECT L.line_id, weight_grams, L.making_charges_pct AS mp, L.discount_pct AS dp, rt.rate_per_gram AS rate
+      FROM L ASOF LEFT JOIN rt ON rt.metal = L.metal AND L.sale_date >= rt.rate_date),
+b AS (SELECT *, CAST(round(CAST(weight_grams AS DECIMAL(18,3)) * rate, 2) AS DECIMAL(18,2)) AS base FROM a),
+c AS (SELECT *, CAST(round(base * mp * 0.01, 2) AS DECIMAL(18,2)) AS making FROM b),
+d AS (SELECT *, CAST(round((base + making) * 0.03, 2) AS DECIMAL(18,2)) AS gst FROM c),
+e AS (SELECT *, CAST(round((base + making + gst) * dp * 0.01, 2) AS DECIMAL(18,2)) AS discount FROM d)
+SELECT line_id, rate AS metal_rate_per_gram, base AS base_metal_value, making AS making_charges_amt, gst AS gst_amount,
+       base + making + gst AS mrp, discount AS discount_amount, base + making + gst - discount AS final_price FROM e"""

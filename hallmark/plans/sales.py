@@ -235,3 +235,18 @@ def approx_distinct_customers(spark: SparkSession, root: str) -> DataFrame:
 def approx_discount_quantiles(spark: SparkSession, root: str) -> DataFrame:
     """Approximate quartiles and 90th percentile of line discount per store and customer type."""
     return sa.approx_discount_quantiles(common.sales(spark, root, ["store_id", "customer_type", "discount_pct"]))
+
+
+def items_bought_together(spark: SparkSession, root: str) -> DataFrame:
+    """SKU pairs on the same bill and how much more often than by chance, for displays, sets and cross-selling."""
+    return sa.items_bought_together(common.sales(spark, root, ["transaction_id", "item_id"]))
+
+
+ITEMS_BOUGHT_TOGETHER_SQL = f"""WITH {CLEAN_LINES_SQL},
+d AS (SELECT DISTINCT transaction_id, item_id FROM L WHERE item_id IS NOT NULL),
+n AS (SELECT item_id, count(*) AS n FROM d GROUP BY item_id),
+p AS (SELECT a.item_id AS item_a, b.item_id AS item_b, count(*) AS bills
+      FROM d a JOIN d b ON a.transaction_id = b.transaction_id AND a.item_id < b.item_id GROUP BY ALL)
+SELECT item_a, item_b, bills, bills / x.n AS confidence_a_b, bills / y.n AS confidence_b_a,
+       bills * (SELECT count(DISTINCT transaction_id) FROM L)::DOUBLE / (x.n::DOUBLE * y.n) AS lift
+FROM p JOIN n x ON x.item_id = item_a JOIN n y ON y.item_id = item_b"""

@@ -4,8 +4,11 @@ from __future__ import annotations
 
 from decimal import Decimal
 
+from pyspark.sql import types as T
+
 from hallmark.plans.exports import export_csv
 from hallmark.session import work_dir
+from hallmark.sources.csv import control_totals, load_tables
 
 
 def test_awkward_rows_round_trip(spark):
@@ -22,3 +25,18 @@ def test_awkward_rows_round_trip(spark):
     again = export_csv(spark, df.limit(3), path)
     assert again.count() == 3
 
+
+
+def test_rows_that_do_not_fit_are_set_aside(spark, tmp_path):
+    # Made-up rows: the second one has a word where a number belongs.
+    schema = T.StructType([T.StructField("n", T.LongType()), T.StructField("name", T.StringType())])
+    (tmp_path / "csv" / "t").mkdir(parents=True)
+    (tmp_path / "csv" / "t" / "a.csv").write_text('n,name\n1,"10.5"" \\ chain, गोल्ड\nsecond line"\nmany,x\n3,""\n4,\n', encoding="utf-8")
+    load_tables(spark, str(tmp_path / "csv"), str(tmp_path / "out"), {"t": schema})
+    found = sorted(tuple(r) for r in spark.read.parquet(str(tmp_path / "out" / "t.parquet")).collect())
+    assert found == [(1, '10.5" \\ chain, गोल्ड\nsecond line'), (3, ""), (4, None)]
+    rejected = spark.read.parquet(str(tmp_path / "out" / "rejected" / "t")).collect()
+    assert [r["_line"] for r in rejected] == ["many,x"] and rejected[0]["reason"]
+    totals = {r.column_name: (r.row_count, r.null_count, int(r.control_total)) for r in control_totals(
+        spark, str(tmp_path / "out"), {"t": schema}).collect()}
+    assert totals == {"n": (3, 0, 8), "name": (3, 1, len(found[0][1]))}
