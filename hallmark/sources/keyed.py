@@ -1,12 +1,12 @@
 """Keyed Parquet tables that later batches merge into.
 
-A merge takes a batch of versions, finds the stored rows of the same keys
-(a semi join that reads only the key and partition columns of the stored
-table), keeps the greatest version per key and rewrites only the
-partitions those keys touch. The rewrite goes through a staging folder
-first, because Spark cannot overwrite the files it is reading. Merging is
-idempotent: applying a batch twice, or again after a crash, converges to
-the same table, so a stopped job can simply be run again.
+A merge first finds, from the key and partition columns alone, which partitions
+hold the batch's keys. Only those partitions are then read in full, merged and
+rewritten. The new rows are written to a folder of their own before any table
+changes, and a list of the partitions to replace completes them. A merge stopped
+before that list has changed nothing; one stopped later is finished from the same
+rows by the next merge or by :func:`finish_merges`. Applying a batch twice gives the same
+table, so a stopped job can simply be run again.
 
 One logical table may be routed into several physical ones (clean sales
 and quarantine): the latest version of a key decides which one holds it.
@@ -14,8 +14,9 @@ and quarantine): the latest version of a key decides which one holds it.
 
 from __future__ import annotations
 
+import time
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,96 +36,116 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
-def _remove_own(spark: SparkSession, path: str) -> None:
-    """Remove the staging folder this module created in the same merge."""
-    fs, p = _fs(spark, path)
-    if fs.exists(p):
-        fs.delete(p, True)
-
-
-def _partition_dir(col: str, value) -> str:
-    return f"{col}={value}"
-
-
 def read_keyed(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
 def merge_keyed(spark: SparkSession, incoming: DataFrame, targets: Mapping[str, tuple[str, Column]],
-                key: Sequence[str], order: Column, schema: T.StructType,
+                key: Sequence[str], order: Column | None, schema: T.StructType,
                 partition_col: str | None = None) -> None:
     """Merge ``incoming`` versions into the keyed tables ``targets``.
 
     ``targets`` maps a name to ``(path, predicate)``: after the merge each
-    key's latest version lives in the one table whose predicate it meets.
-    ``schema`` is the stored row layout (the partition column last).
+    key's latest version, the one of greatest ``order``, lives in the one table whose
+    predicate it meets. Without ``order``, incoming rows replace stored ones; they
+    then hold each key once. ``schema`` is the stored row layout (the partition column last).
     """
-    key = list(key)
-    cols = [f.name for f in schema.fields]
+    paths = {name: path for name, (path, _) in targets.items()}
+    finish_merges(spark, *paths.values())
+    key, cols = list(key), [f.name for f in schema.fields]
     batch = incoming.select(*cols)
-    stored = {name: read_keyed(spark, path, schema) for name, (path, _) in targets.items()
-              if path_exists(spark, path)}
-    if stored:
-        keys = batch.select(*key).distinct()
-        previous = None
-        for df in stored.values():
-            part = df.join(keys, key, "left_semi")
-            previous = part if previous is None else previous.unionByName(part)
-        candidates = batch.unionByName(previous)
-    else:
-        candidates = batch
-    merged = latest_by(candidates, key, order, [c for c in cols if c not in key]).select(*cols)
-    merged = merged.checkpoint(eager=True)
+    keys = batch.select(*key).distinct()
+    touched = None
+    if partition_col:
+        touched = sorted({r[0] for r in batch.select(partition_col).distinct().collect()}
+                         | set(partitions_of(spark, paths.values(), keys, key, schema, partition_col)), key=str)
+    stored = {name: _partitions(read_keyed(spark, path, schema), partition_col, touched)
+              for name, path in paths.items() if path_exists(spark, path)}
+    versions = batch
+    if order is not None:
+        for rows in stored.values():
+            versions = versions.unionByName(rows.join(keys, key, "left_semi"))
+        versions = latest_by(versions, key, order, [c for c in cols if c not in key]).select(*cols)
+    home = F.lit(None).cast("string")
+    for name, (_, predicate) in targets.items():
+        home = F.when(predicate, F.lit(name)).otherwise(home)
+    rows = versions.withColumn("_table", home).where("_table is not null")
+    for name, old in stored.items():
+        rows = rows.unionByName(old.join(keys, key, "left_anti").withColumn("_table", F.lit(name)))
+
+    folder = f"{_merges(next(iter(paths.values())))}/{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    if partition_col:
+        rows = rows.hint("rebalance", "_table", partition_col)
+    rows.write.partitionBy("_table").parquet(f"{folder}/rows")
+    plan = [(name, path, partition_col, None if value is None else str(value))
+            for name, path in paths.items() for value in (touched if partition_col else [None])]
+    spark.createDataFrame(plan, _PLAN).coalesce(1).write.parquet(f"{folder}/plan")
+    _apply(spark, folder, schema)
+    # The folder was made above. Its list goes first, so that what is left of it is never applied.
+    for path in (f"{folder}/plan", folder):
+        fs, p = _fs(spark, path)
+        fs.delete(p, True)
+
 
+def partitions_of(spark: SparkSession, paths: Iterable[str], keys: DataFrame, key: Sequence[str], schema: T.StructType,
+                  partition_col: str) -> list:
+    """Partitions of the tables that hold any of ``keys``: as many as months or count dates, at most."""
+    found = set()
+    for path in paths:
+        if path_exists(spark, path):
+            held = read_keyed(spark, path, schema).select(*dict.fromkeys([*key, partition_col]))
+            found |= {r[0] for r in held.join(keys, list(key), "left_semi").select(partition_col).distinct().collect()}
+    return list(found)
+
+
+def _partitions(rows: DataFrame, partition_col: str | None, values: list | None) -> DataFrame:
     if partition_col is None:
-        for name, (path, pred) in targets.items():
-            if name in stored:
-                keep = stored[name].join(merged.select(*key), key, "left_anti")
-                new = keep.unionByName(merged.filter(pred))
-            else:
-                new = merged.filter(pred)
-            _replace(spark, new, path, None)
-        return
-
-    touched = merged.select(partition_col)
-    for df in stored.values():
-        touched = touched.unionByName(df.join(batch.select(*key).distinct(), key, "left_semi")
-                                      .select(partition_col))
-    # One value per touched partition (months, count dates): bounded by the calendar.
-    affected = [r[0] for r in touched.distinct().collect()]
-    for name, (path, pred) in targets.items():
-        fresh = merged.filter(pred)
-        if name in stored:
-            old = stored[name].filter(F.col(partition_col).isin(affected)) \
-                .join(merged.select(*key), key, "left_anti")
-            fresh = old.unionByName(fresh)
-        _replace(spark, fresh, path, partition_col, affected if name in stored else None)
-
-
-def _replace(spark: SparkSession, rows: DataFrame, path: str, partition_col: str | None,
-             affected: list | None = None) -> None:
-    """Write ``rows`` over ``path``: whole table, or only the ``affected`` partitions."""
-    staging = f"{path.rstrip('/')}_staging_{uuid.uuid4().hex[:12]}"
-    writer = rows.write.mode("overwrite")
-    if partition_col:
-        writer = writer.partitionBy(partition_col)
-    writer.parquet(staging)
-    staged = spark.read.schema(rows.schema).parquet(staging)
-    if partition_col and affected is not None:
-        present = {r[0] for r in staged.select(partition_col).distinct().collect()}
-        # A partition whose last key moved away is overwritten with no rows,
-        # since a dynamic overwrite only replaces partitions it writes to.
-        empty = spark.createDataFrame([], T.StructType([f for f in rows.schema.fields if f.name != partition_col]))
-        for value in affected:
-            if value not in present:
-                partition = f"{path.rstrip('/')}/{_partition_dir(partition_col, value)}"
-                if path_exists(spark, partition):
-                    empty.write.mode("overwrite").parquet(partition)
-        (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(partition_col).parquet(path))
-    else:
-        out = staged.write.mode("overwrite")
-        if partition_col:
-            out = out.partitionBy(partition_col)
-        out.parquet(path)
-    _remove_own(spark, staging)
+        return rows
+    known = F.col(partition_col).isin([v for v in values if v is not None])
+    return rows.where(known | F.col(partition_col).isNull() if None in values else known)
+
+
+_PLAN = "name string, path string, partition_col string, value string"
+
+
+def _merges(path: str) -> str:
+    return f"{path.rstrip('/')}_merges"
+
+
+def finish_merges(spark: SparkSession, *paths: str) -> None:
+    """Finish merges into the tables at ``paths`` that were stopped while tables were being rewritten."""
+    for path in paths:
+        fs, root = _fs(spark, _merges(path))
+        if fs.exists(root):
+            for folder in sorted(str(s.getPath()) for s in fs.listStatus(root)):
+                if path_exists(spark, f"{folder}/plan/_SUCCESS") and not path_exists(spark, f"{folder}/_APPLIED"):
+                    _apply(spark, folder, None)
+
+
+def _apply(spark: SparkSession, folder: str, schema: T.StructType | None) -> None:
+    """Replace the planned partitions by the merged rows, and mark the merge as applied."""
+    plan = spark.read.schema(_PLAN).parquet(f"{folder}/plan").collect()
+    for name, path in sorted({(r.name, r.path) for r in plan}):
+        part = f"{folder}/rows/_table={name}"
+        rows = None
+        if path_exists(spark, part):
+            rows = (spark.read.schema(schema) if schema else spark.read).parquet(part)
+        column = next(r.partition_col for r in plan)
+        if column is None:
+            if rows is not None:
+                rows.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(path)
+            continue
+        present = set()
+        if rows is not None:
+            present = {None if r[0] is None else str(r[0]) for r in rows.select(column).distinct().collect()}
+            (rows.hint("rebalance", column).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy(column).parquet(path))
+        for value in {r.value for r in plan if r.name == name} - present:
+            # A partition whose last key moved away is overwritten with no rows,
+            # since a dynamic overwrite only replaces partitions it writes to.
+            old = f"{path.rstrip('/')}/{column}={'__HIVE_DEFAULT_PARTITION__' if value is None else value}"
+            if path_exists(spark, old):
+                stored = spark.read.parquet(old).schema
+                spark.createDataFrame([], stored).write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(old)
+    fs, mark = _fs(spark, f"{folder}/_APPLIED")
+    fs.create(mark, True).close()

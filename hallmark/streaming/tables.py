@@ -13,9 +13,9 @@ and handles each micro-batch in ``foreachBatch``:
 
 No watermark is set, so a line recorded months after its sale, or a
 correction of it, is applied like any other. Progress lives in the query's
-checkpoint folder; every step of a batch is an idempotent merge keyed by
-the batch id, so a batch replayed after a crash or restart converges to the
-same tables.
+checkpoint folder. What a batch touches is saved under its id before the
+first table changes, so a batch replayed after a stop restates the same days,
+lines and months although the versions it replaced are gone.
 """
 
 from __future__ import annotations
@@ -33,7 +33,7 @@ from hallmark.plans.ingest import (LINE_STATE_SCHEMA, STOCK_COLUMNS, STOCK_SCHEM
 from hallmark.plans.sales import line_totals, summarize_months, with_customer_counts
 from hallmark.schemas import BILL_LINES, STOCK_COUNTS
 from hallmark.session import checkpoint_root
-from hallmark.sources.keyed import merge_keyed, path_exists, read_keyed
+from hallmark.sources.keyed import finish_merges, merge_keyed, partitions_of, path_exists, read_keyed
 
 Handler = Callable[[DataFrame, int], None]
 
@@ -76,10 +76,11 @@ def run_stream(stream: DataFrame, handler: Handler, checkpoint_dir: str,
     query.awaitTermination()
 
 
-def _batched(spark: SparkSession, body: Callable[[DataFrame, int], None]) -> Handler:
-    """Keep the micro-batch cached while ``body`` reads it several times."""
+def _batched(spark: SparkSession, body: Callable[[DataFrame, int], None], *tables: str) -> Handler:
+    """Keep the micro-batch cached while ``body`` reads it several times; finish stopped merges into ``tables`` first."""
     def handle(batch: DataFrame, batch_id: int) -> None:
         checkpoint_root(spark)
+        finish_merges(spark, *tables)
         batch.persist()
         try:
             body(batch, batch_id)
@@ -88,6 +89,18 @@ def _batched(spark: SparkSession, body: Callable[[DataFrame, int], None]) -> Han
     return handle
 
 
+def _saved(spark: SparkSession, out_dir: str, name: str, batch_id: int, rows: Callable[[], DataFrame]) -> DataFrame:
+    """What was saved under this batch's id, or ``rows()``, saved now.
+
+    Batch ids start anew with a new progress folder, so the stream's own id is part of the name.
+    """
+    stream = spark.sparkContext.getLocalProperty("sql.streaming.queryId") or "direct"
+    path = f"{out_dir}/batches/{name}/{stream}/{batch_id}"
+    if not path_exists(spark, f"{path}/_SUCCESS"):
+        rows().write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(path)
+    return spark.read.parquet(path)
+
+
 # --------------------------------------------------------------- raw tables
 
 def sales_handler(spark: SparkSession, out_dir: str) -> Handler:
@@ -104,22 +117,24 @@ def read_stock(spark: SparkSession, stock_path: str) -> DataFrame:
     return read_keyed(spark, stock_path, STOCK_SCHEMA).select(*STOCK_COLUMNS)
 
 
-def _touched_versions(spark: SparkSession, batch: DataFrame, out_dir: str, cols: list[str]) -> DataFrame:
+def _touched_versions(spark: SparkSession, batch: DataFrame, batch_id: int, out_dir: str, name: str,
+                      cols: list[str]) -> DataFrame:
     """``cols`` of the batch's lines: the arriving versions and the stored versions they may replace.
 
-    Written to the checkpoint folder before the merge rewrites the tables
-    it was read from.
+    Stored versions are read from the months that hold the batch's lines only. The rows are saved
+    before the merge rewrites the tables they came from.
     """
-    keys = batch.select("line_id").distinct()
-    parts = [batch.select(*cols)]
-    for path in sales_paths(out_dir):
-        if path_exists(spark, path):
-            parts.append(read_keyed(spark, path, LINE_STATE_SCHEMA).join(keys, "line_id", "left_semi")
-                         .select(*cols))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.distinct().checkpoint(eager=True)
+    def rows() -> DataFrame:
+        finish_merges(spark, *sales_paths(out_dir))
+        keys = batch.select("line_id").distinct()
+        months = partitions_of(spark, sales_paths(out_dir), keys, ["line_id"], LINE_STATE_SCHEMA, "sale_month")
+        out = batch.select(*cols)
+        for path in sales_paths(out_dir):
+            if path_exists(spark, path):
+                stored = read_keyed(spark, path, LINE_STATE_SCHEMA).filter(F.col("sale_month").isin(months))
+                out = out.unionByName(stored.join(keys, "line_id", "left_semi").select(*cols))
+        return out.distinct()
+    return _saved(spark, out_dir, name, batch_id, rows)
 
 
 def _months_of(df: DataFrame, date_col: str) -> list:
@@ -131,7 +146,7 @@ def _merge_view(spark: SparkSession, rows: DataFrame, path: str, key: list[str],
                 partition_col: str) -> None:
     cols = [c for c in rows.columns if c != partition_col] + [partition_col]
     schema = T.StructType([rows.schema[c] for c in cols])
-    merge_keyed(spark, rows.select(*cols), {"view": (path, keep)}, key, F.col("batch_id"), schema,
+    merge_keyed(spark, rows.select(*cols), {"view": (path, keep)}, key, None, schema,
                 partition_col)
 
 
@@ -145,7 +160,7 @@ def daily_revenue_handler(spark: SparkSession, out_dir: str) -> Handler:
     daily_path = f"{out_dir}/daily_store_revenue"
 
     def body(batch: DataFrame, batch_id: int) -> None:
-        touched = _touched_versions(spark, batch, out_dir, ["store_id", "sale_date"])
+        touched = _touched_versions(spark, batch, batch_id, out_dir, "days", ["store_id", "sale_date"])
         ingest_line_batch(spark, batch, out_dir)
         months = _months_of(touched, "sale_date")
         lines = read_sales(spark, out_dir).filter(F.col("sale_month").isin(months)) \
@@ -159,7 +174,7 @@ def daily_revenue_handler(spark: SparkSession, out_dir: str) -> Handler:
             F.trunc("sale_date", "month").alias("sale_month"))
         _merge_view(spark, rows, daily_path, ["store_id", "sale_date"], F.col("lines") > 0, "sale_month")
 
-    return _batched(spark, body)
+    return _batched(spark, body, daily_path)
 
 
 def read_daily_revenue(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -187,13 +202,11 @@ def leakage_alert_handler(spark: SparkSession, out_dir: str) -> Handler:
     caps = pr.caps_table(spark)
 
     def body(batch: DataFrame, batch_id: int) -> None:
-        touched = _touched_versions(spark, batch, out_dir, ["line_id", "sale_date"])
+        touched = _touched_versions(spark, batch, batch_id, out_dir, "lines", ["line_id", "sale_date"])
         keys = touched.select("line_id").distinct()
-        if path_exists(spark, alerts_path):
-            before = read_alerts(spark, out_dir).join(keys, "line_id", "left_semi") \
-                .select("line_id").checkpoint(eager=True)
-        else:
-            before = keys.limit(0)
+        # A replay must withdraw what stood before the batch, not what its first run left.
+        before = _saved(spark, out_dir, "alerts", batch_id, lambda: read_alerts(spark, out_dir).join(
+            keys, "line_id", "left_semi").select("line_id") if path_exists(spark, alerts_path) else keys.limit(0))
         ingest_line_batch(spark, batch, out_dir)
         months = _months_of(touched, "sale_date")
         lines = read_sales(spark, out_dir).filter(F.col("sale_month").isin(months)) \
@@ -213,7 +226,7 @@ def leakage_alert_handler(spark: SparkSession, out_dir: str) -> Handler:
          .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(events_path))
         _merge_view(spark, rows, alerts_path, ["line_id"], F.col("over_cap"), "sale_month")
 
-    return _batched(spark, body)
+    return _batched(spark, body, alerts_path)
 
 
 def read_alerts(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -247,14 +260,14 @@ def monthly_summary_handler(spark: SparkSession, out_dir: str) -> Handler:
       touched customer bought (customer counts from ``customer_months``;
       their line totals are kept as stored).
 
-    So a batch reads the sales lines of the months it touches, never the
-    whole history.
+    So a batch reads in full only the sales lines of the months it touches. To find
+    them it looks through the line ids of the whole history.
     """
     summary_path, presence_path = f"{out_dir}/monthly_summary", f"{out_dir}/customer_months"
     keys = ["store_id", "sale_month"]
 
     def body(batch: DataFrame, batch_id: int) -> None:
-        touched = _touched_versions(spark, batch, out_dir, ["store_id", "sale_date", "customer_id"]) \
+        touched = _touched_versions(spark, batch, batch_id, out_dir, "customers", ["store_id", "sale_date", "customer_id"]) \
             .withColumn("sale_month", F.trunc("sale_date", "month"))
         ingest_line_batch(spark, batch, out_dir)
         months = _months_of(touched, "sale_date")
@@ -294,7 +307,7 @@ def monthly_summary_handler(spark: SparkSession, out_dir: str) -> Handler:
         _merge_view(spark, rows, summary_path, keys,
                     F.coalesce(F.col("total_transactions") > 0, F.lit(False)), "sale_month")
 
-    return _batched(spark, body)
+    return _batched(spark, body, summary_path, presence_path)
 
 
 PRESENCE_SCHEMA = T.StructType([T.StructField("customer_id", T.LongType()), T.StructField("store_id", T.LongType()),

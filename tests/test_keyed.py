@@ -3,12 +3,17 @@
 from __future__ import annotations
 
 import datetime as dt
+from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from hallmark.schemas import BILL_LINES
 from hallmark.session import work_dir
+from hallmark.sources import keyed
 from hallmark.sources.keyed import merge_keyed, read_keyed
+from hallmark.streaming import tables as st
 
 SCHEMA = T.StructType([T.StructField("k", T.StringType()), T.StructField("ver", T.LongType()),
                        T.StructField("v", T.LongType()), T.StructField("m", T.DateType())])
@@ -31,3 +36,53 @@ def test_key_moving_out_of_its_only_partition(spark):
         merge_keyed(spark, batch, targets, ["k"], F.col("ver"), SCHEMA, "m")
         assert _rows(spark, live) == [("a", 2, 2, feb)]
         assert _rows(spark, dead) == [("b", 2, 0, feb)]
+
+
+def _day_rows(spark, handler_dir):
+    return sorted(tuple(r) for r in st.read_daily_revenue(spark, handler_dir).collect())
+
+
+def _line(line, day, recorded, price, discount=0):
+    """A made-up bill line with the columns that matter here."""
+    values = dict(line_id=line, transaction_id=int(line[0]), store_id=1, sale_date=day, recorded_at=recorded, customer_type="Walk-in",
+                  metal="Gold", quantity=1, mrp=Decimal(price), discount_pct=Decimal(discount),
+                  discount_amount=Decimal(price) * discount / 100, final_price=Decimal(price) * (100 - discount) / 100)
+    return tuple(values.get(f.name) for f in BILL_LINES.fields)
+
+
+@pytest.mark.parametrize("stop_in,after", [("_merge_view", 0), ("_apply", 0), ("_apply", 1)])
+def test_batch_replayed_after_a_stop(spark, monkeypatch, stop_in, after):
+    """A correction moves a line to another month and takes back an alert; the job stops and replays the batch."""
+    jan, feb = dt.date(2024, 1, 5), dt.date(2024, 2, 5)
+    first = [_line("1-1", jan, dt.datetime(2024, 1, 6), 100, 10), _line("2-1", jan, dt.datetime(2024, 1, 6), 50)]
+    second = [_line("1-1", feb, dt.datetime(2024, 2, 6), 100), _line("3-1", feb, dt.datetime(2024, 2, 6), 70, 20)]
+    batches = [spark.createDataFrame(rows, BILL_LINES) for rows in (first, second)]
+
+    class Stopped(Exception):
+        pass
+
+    for make in (st.daily_revenue_handler, st.leakage_alert_handler):
+        out = work_dir(spark, "replay-test")
+        handler = make(spark, out)
+        handler(batches[0], 0)
+        module = st if stop_in == "_merge_view" else keyed
+        whole, calls = getattr(module, stop_in), []
+
+        def stopping(*args, whole=whole, calls=calls):
+            calls.append(1)
+            if len(calls) > after:
+                raise Stopped
+            return whole(*args)
+
+        with monkeypatch.context() as patch:
+            patch.setattr(module, stop_in, stopping)
+            with pytest.raises(Stopped):
+                handler(batches[1], 1)
+        handler(batches[1], 1)
+        handler(batches[1], 1)
+        if make is st.daily_revenue_handler:
+            assert _day_rows(spark, out) == [(1, jan, Decimal(50), 1, 1), (1, feb, Decimal(156), 2, 2)]
+        else:
+            assert [r.line_id for r in st.read_alerts(spark, out).collect()] == ["3-1"]
+            events = spark.read.parquet(f"{out}/alert_events").select("batch_id", "line_id", "action").collect()
+            assert sorted(tuple(r) for r in events) == [(0, "1-1", "raise"), (1, "1-1", "withdraw"), (1, "3-1", "raise")]
