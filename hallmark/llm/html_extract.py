@@ -29,6 +29,8 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 #: Content that is never text of the page.
 UNREAD = frozenset("script style head title noscript template iframe svg canvas object select textarea button".split())
 RAW = ("script", "style", "title", "textarea", "iframe", "noscript")
+#: Opening tags that leave an open head open; any other one ends it, and so does text.
+IN_HEAD = frozenset("base basefont bgsound head html link meta noframes noscript script style template title".split())
 #: An opening tag of the first group ends an open paragraph.
 ENDS_P = frozenset("address article aside blockquote div dl fieldset footer form h1 h2 h3 h4 h5 h6 header hr main nav ol p pre section table ul".split())
 
@@ -49,6 +51,8 @@ def blocks(page: str) -> list[tuple[str, frozenset[str], float]]:
     while at < size:
         tag = _TAG.search(page, at)
         end = tag.start() if tag else size
+        if stack and stack[-1][0] == "head" and page[at:end].strip():
+            stack.pop()
         if end > at and not any(name in UNREAD for name, _ in stack):
             text.append(page[at:end])
             if any(name == "a" for name, _ in stack):
@@ -66,6 +70,8 @@ def blocks(page: str) -> list[tuple[str, frozenset[str], float]]:
                 while stack.pop()[0] != name:
                     pass
             continue
+        if name not in IN_HEAD and stack and stack[-1][0] == "head":
+            stack.pop()
         if name in VOID or tag[3].endswith("/") and name not in RAW:
             continue
         if name in RAW:  # up to its own end, whatever stands between

@@ -147,6 +147,13 @@ def test_main_text_leaves_the_rest_of_a_page(spark):
     assert found[2] == found[3] == ""
 
 
+def test_a_head_ends_without_its_end_tag():
+    title, article = "<html><head><meta charset=utf-8><title>No</title>", "<article><p>Words of the text.</p></article>"
+    for page in (f"{title}<body>{article}", f"{title}{article}", f"{title}<template><p>Not shown</p></template><link href=x>{article}", f"{title}</head><body>{article}"):
+        assert [text for text, _, _ in html_extract.blocks(page)] == ["Words of the text."]
+    assert [text for text, _, _ in html_extract.blocks(f"{title}\nBare words.<p>More words.")] == ["Bare words.", "More words."]
+
+
 def test_licence_families(spark):
     rng = random.Random(9)
     docs = table(spark, [f"{prose(rng, 30)}\nReleased under the MIT License.", f"All rights reserved.\n{prose(rng, 20)}",
