@@ -1,9 +1,10 @@
-"""Repeated passages, found by content-defined chunks.
+"""Repeated passages, found by content-defined chunks and told apart byte by byte.
 
-A gear hash rolls over the bytes of a text, and a chunk ends wherever it is
-small. The cut depends on the last sixteen bytes only, so after an insertion the
-chunks soon are the same again. Chunks of equal digest are repeats; the first
-document that holds a chunk keeps it.
+Every run of ``least`` bytes is a window, named by the smallest hash of the short
+runs in it. Neighbouring windows of one name form a chunk, so equal windows lie in
+chunks of one name wherever they stand. Chunks of equal digest are repeats as a whole;
+where chunks of one name differ, as at both ends of a passage, their single windows
+are compared. So every repeat of ``least`` bytes or more is found, to the byte.
 """
 
 from __future__ import annotations
@@ -16,69 +17,113 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hallmark.llm.common import read_table, stored
+from hallmark.llm.common import bit_table, maybe_in, mixed, read_table, stored
 
-#: Mean bytes in a chunk.
-CHUNK = 32
+#: Most bytes in the short runs that name a window.
+SHORT = 32
 #: One random 64-bit value for each byte value.
 GEAR = np.random.default_rng(2024).integers(0, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+FACTOR = 0x9E3779B97F4A7C15
+
+
+def rolled(data: bytes, size: int) -> np.ndarray:
+    """A 64-bit hash of every run of ``size`` bytes, by the run's first byte."""
+    if len(data) < size:
+        return np.zeros(0, np.uint64)
+    part, total, done, width = GEAR[np.frombuffer(data, np.uint8)], None, 0, 1
+    while True:  # part covers twice as many bytes after each step
+        by = np.uint64(pow(FACTOR, width, 2**64))
+        if size & width:
+            n = len(data) - done - width + 1
+            total = part if total is None else total[:n] * by + part[done:done + n]
+            done += width
+        if done == size:
+            return mixed(total)
+        part = part[:-width] * by + part[width:]
+        width *= 2
+
+
+def chunks(data: bytes, least: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First window, number of windows and name of every chunk of ``data``."""
+    short = min(SHORT, (least + 1) // 2)
+    if len(data) < least:
+        return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64)
+    low, width, span = rolled(data, short), least - short + 1, 1
+    while span < width:
+        step = min(span, width - span)
+        low = np.minimum(low[:-step], low[step:])
+        span += step
+    starts = np.flatnonzero(np.append(True, low[1:] != low[:-1]))
+    return starts, np.diff(np.append(starts, len(low))), low[starts]
+
+
+def _again(digests: np.ndarray, starts: np.ndarray, sizes: np.ndarray | int) -> np.ndarray:
+    """Whether the same bytes stand before in the text, without overlap."""
+    _, first, which = np.unique(digests, return_index=True, return_inverse=True)
+    return starts >= starts[first[which]] + sizes
+
+
+def _rows(docs: DataFrame, least: int, differing=None) -> DataFrame:
+    """(doc_id, start, size, digest, again, name) of every chunk, or (doc_id, start, size, digest, again) of every window in some chunks.
+
+    These are the chunks whose digest, combined with doc_id, the table ``differing`` may hold.
+    """
+    columns = ("start", "size", "digest", "again", "name")[:5 if differing is None else 4]
+
+    def one(doc_id: int, data: bytes) -> tuple:
+        starts, count, names = chunks(data, least)
+        sizes = count + least - 1
+        digests = np.fromiter((xxhash.xxh3_64_intdigest(data[a:a + n]) for a, n in zip(starts.tolist(), sizes.tolist(), strict=True)),
+                              np.uint64, len(starts))
+        if differing is not None:
+            starts = np.flatnonzero(np.repeat(maybe_in(differing.value, digests.view(np.int64) ^ np.int64(doc_id)), count))
+            sizes, digests = np.full(len(starts), least), rolled(data, least)[starts] if len(starts) else digests[:0]
+        return starts, sizes, digests.view(np.int64), _again(digests, starts, sizes), names.view(np.int64)
 
-
-def boundaries(data: bytes) -> np.ndarray:
-    """Ends of the chunks of ``data``, its own end included."""
-    if not data:
-        return np.zeros(0, np.int64)
-    hashes = GEAR[np.frombuffer(data, np.uint8)]
-    for step in (1, 2, 4, 8):  # after each step a hash covers twice as many bytes
-        hashes[step:] = hashes[step:] + (hashes[:-step] << np.uint64(step))
-    ends = np.flatnonzero((hashes * np.uint64(0x9E3779B97F4A7C15)) < np.uint64(2**64 // CHUNK)) + 1
-    return ends if len(ends) and ends[-1] == len(data) else np.append(ends, len(data))
-
-
-def _chunks(docs: DataFrame) -> DataFrame:
-    """(doc_id, start, size, digest, again) of every chunk; again: the same document has it before."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for first in range(0, len(batch), 1000):
-                ids, starts, sizes, digests, again = [], [], [], [], []
-                for i, text in zip(batch["doc_id"][first:first + 1000], batch["text"][first:first + 1000], strict=True):
-                    data = (text or "").encode("utf-8", "surrogatepass")
-                    ends = boundaries(data)
-                    begin = np.concatenate([[0], ends[:-1]]).astype(np.int64) if len(ends) else ends
-                    own = np.fromiter((xxhash.xxh3_64_intdigest(data[a:b]) for a, b in zip(begin.tolist(), ends.tolist(), strict=True)),
-                                      np.uint64, len(ends)).view(np.int64)
-                    seen = np.ones(len(own), bool)
-                    seen[np.unique(own, return_index=True)[1]] = False
-                    for column, part in ((ids, np.full(len(own), i)), (starts, begin), (sizes, ends - begin), (digests, own), (again, seen)):
-                        column.append(part)
-                yield pd.DataFrame({name: np.concatenate(x) for name, x in (
-                    ("doc_id", ids), ("start", starts), ("size", sizes), ("digest", digests), ("again", again))})
+            for first in range(0, len(batch), 200):
+                part = batch.iloc[first:first + 200]
+                found = [one(i, (text or "").encode("utf-8", "surrogatepass")) for i, text in zip(part["doc_id"], part["text"], strict=True)]
+                yield pd.DataFrame({"doc_id": np.repeat(part["doc_id"].to_numpy(np.int64), [len(x[0]) for x in found])} | {
+                    name: np.concatenate(column) for name, column in zip(columns, zip(*found, strict=True))})
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id is not null").mapInPandas(
-        run, "doc_id long, start int, size int, digest long, again boolean")
+        run, "doc_id long, start int, size int, digest long, again boolean" + (", name long" if differing is None else ""))
 
 
 def repeated_passages(docs: DataFrame, least: int = 120) -> DataFrame:
     """Passages that an earlier document has: (doc_id, start, n_bytes, kept_doc_id), offsets in UTF-8 bytes.
 
-    A passage is a run of repeated chunks of ``least`` bytes or more, so that short
-    phrases stay. The document of smallest doc_id keeps a chunk, at its first place
-    there; ``kept_doc_id`` is the smallest of those that keep the passage's chunks.
-    Rows without doc_id and NULL or empty texts have no chunks. Rows that repeat
+    Every byte that lies in a repeated run of ``least`` bytes or more is in a passage;
+    shorter phrases stay. The document of smallest doc_id keeps a run, at its first place
+    there; ``kept_doc_id`` is the smallest of those that keep the passage's runs.
+    Rows without doc_id and texts of fewer bytes have no runs. Rows that repeat
     a doc_id count as one document and keep their text.
     """
-    chunks = _chunks(docs)
-    known = stored(chunks.groupBy("digest").agg(F.min("doc_id").alias("kept"), F.max("doc_id").alias("last"), F.max("again").alias("twice"))
+    whole = stored(_rows(docs, least), "text-chunks")
+    # A chunk of twice the length, as in text of a short period, can repeat its own windows.
+    names = (whole.groupBy("name").agg(F.min("digest").alias("lo"), F.max("digest").alias("hi"), F.max("size").alias("longest"))
+             .where((F.col("lo") < F.col("hi")) | (F.col("longest") >= 2 * least)).select("name"))
+    # Of equal chunks, the first document's stands for all: the others are repeats as a whole.
+    differing = whole.join(stored(names, "chunk-names"), "name", "left_semi").groupBy("digest").agg(F.min("doc_id").alias("doc_id"))
+    table = docs.sparkSession.sparkContext.broadcast(bit_table(differing.select(F.col("digest").bitwiseXOR(F.col("doc_id")))))
+    known = stored(whole.groupBy("digest").agg(F.min("doc_id").alias("kept"), F.max("doc_id").alias("last"), F.max("again").alias("twice"))
                    .where("kept < last or twice").select("digest", "kept"), "repeated-chunks")
-    repeats = chunks.join(known, "digest").where("doc_id > kept or again").select("doc_id", "start", "size", "kept").distinct()
+    windows = _rows(docs, least, table).withColumn("kept", F.min("doc_id").over(Window.partitionBy("digest")))
+    repeats = whole.join(known, "digest").select(windows.columns).union(windows).where("doc_id > kept or again").select(
+        "doc_id", "start", (F.col("start") + F.col("size")).alias("end"), "kept")
     order = Window.partitionBy("doc_id").orderBy("start")
-    gap = F.coalesce(F.col("start") - F.lag(F.col("start") + F.col("size")).over(order), F.lit(1)) > 0
-    runs = repeats.withColumn("gap", gap.cast("int")).withColumn("run", F.sum("gap").over(order))
-    return (runs.groupBy("doc_id", "run").agg(F.min("start").alias("start"), F.sum("size").cast("int").alias("n_bytes"), F.min("kept").alias("kept_doc_id"))
-            .where(F.col("n_bytes") >= least).drop("run"))
+    before = F.max("end").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    runs = repeats.withColumn("gap", F.coalesce(F.col("start") > before, F.lit(True)).cast("int")).withColumn("run", F.sum("gap").over(order))
+    return (runs.groupBy("doc_id", "run").agg(F.min("start").alias("start"), (F.max("end") - F.min("start")).alias("n_bytes"), F.min("kept").alias("kept_doc_id"))
+            .drop("run"))
 
 
 def without_repeats(docs: DataFrame, least: int = 120) -> DataFrame:
-    """``docs`` with the repeated passages cut out of ``text``; other columns stay as they are."""
+    """``docs`` with the repeated passages cut out of ``text``; other columns stay as they are.
+
+    A character of which a passage holds only some bytes stays.
+    """
     spans = repeated_passages(docs, least).groupBy("doc_id").agg(F.collect_list(F.struct("start", "n_bytes")).alias("_spans"))
 
     @F.pandas_udf("string")
@@ -88,7 +133,12 @@ def without_repeats(docs: DataFrame, least: int = 120) -> DataFrame:
                 return value
             data = value.encode("utf-8", "surrogatepass")
             for span in sorted(cuts, key=lambda x: -x["start"]):
-                data = data[:span["start"]] + data[span["start"] + span["n_bytes"]:]
+                start, end = span["start"], span["start"] + span["n_bytes"]
+                while start < end and data[start] & 0xC0 == 0x80:
+                    start += 1
+                while start < end < len(data) and data[end] & 0xC0 == 0x80:
+                    end -= 1
+                data = data[:start] + data[end:]
             return data.decode("utf-8", "ignore")
         return pd.Series([one(*x) for x in zip(text, spans, strict=True)], dtype=object)
 

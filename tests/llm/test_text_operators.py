@@ -127,6 +127,25 @@ def test_chunks_find_shifted_passages(spark):
     assert left[3] is None and left[4] == "" and passage in left[0] and passage not in left[2]
 
 
+def test_repeated_passages_equal_brute_force(spark):
+    rng = random.Random(11)
+    shared, least = [prose(rng, n) for n in (24, 25, 26, 28, 30, 40, 51, 60)], 120
+    texts = [" ".join(f"{prose(rng, rng.randint(5, 30))} {s}é" for s in rng.sample(shared, 3)) + prose(rng, 9) for _ in range(40)]
+    texts += [texts[3], "ab" * 400, f"{shared[6]} {shared[6]}", shared[7][:119], f"{shared[7]}è"]
+    data, first, expected = [t.encode() for t in texts], {}, {}
+    for i, d in enumerate(data):
+        gone = np.zeros(len(d) + 2, bool)
+        for k in range(len(d) - least + 1):
+            kept, at = first.setdefault(d[k:k + least], (i, k))
+            if kept < i or k >= at + least:
+                gone[k + 1:k + 1 + least] = True
+        edges = np.flatnonzero(gone[1:] != gone[:-1]).tolist()
+        expected |= {(i, a): b - a for a, b in zip(edges[::2], edges[1::2], strict=True)}
+    assert {(r.doc_id, r.start): r.n_bytes for r in chunk_dedup.repeated_passages(table(spark, texts), least).collect()} == expected
+    left = {r.doc_id: r.text for r in chunk_dedup.without_repeats(table(spark, texts), least).collect()}
+    assert left[44] == "è" and left[43] == texts[43]
+
+
 def test_toxicity_learns_terms_and_misspellings(spark):
     rng = random.Random(8)  # invented insults
     texts = [prose(rng, 60) + (f" you {rng.choice(['zornkopf', 'quatschmaul'])} {prose(rng, 9)}" if i % 3 == 0 else "") for i in range(240)]
