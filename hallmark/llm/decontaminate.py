@@ -94,8 +94,10 @@ def leaks(docs: DataFrame, benchmark: DataFrame, least: int = 13, similarity: fl
 
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``docs`` without the documents that hold a passage of ``benchmark``; rows without doc_id stay."""
-    return docs.join(leaks(docs, benchmark).select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    """``docs`` without the rows whose text holds a passage of ``benchmark``, whatever their doc_id."""
+    key = F.xxhash64("text")
+    found = leaks(docs.select(key.alias("doc_id"), "text"), benchmark).select(F.col("doc_id").alias("_key")).distinct()
+    return docs.withColumn("_key", key).join(found, "_key", "left_anti").select(docs.columns)
 
 
 def document_leaks(spark: SparkSession, root: str) -> DataFrame:

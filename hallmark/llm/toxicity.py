@@ -220,9 +220,16 @@ def _held_out(doc_id: str = "doc_id"):
 
 
 def without_toxic(docs: DataFrame, training: DataFrame, labels: DataFrame) -> DataFrame:
-    """``docs`` without the documents whose text is scored as toxic. Rows without doc_id stay."""
-    bad = toxicity(docs, training, labels).where("predicted = 1").select("doc_id").distinct()
-    return docs.join(bad, "doc_id", "left_anti").select(docs.columns)
+    """``docs`` without the rows whose text is scored as toxic, whatever their doc_id."""
+    entries, plain, w = fit(training, labels)
+    measure = _measure(entries, plain, [])
+
+    @F.pandas_udf("double")
+    def log_odds(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for found in measure(text.to_frame("text") for text in texts):
+            yield w[0] + found[["a", "b", "c"]] @ w[1:]
+
+    return docs.where(log_odds("text") < 0)
 
 
 def document_toxicity(spark: SparkSession, root: str) -> DataFrame:

@@ -156,6 +156,18 @@ def test_toxicity_learns_terms_and_misspellings(spark):
     assert all(0 <= r.score <= 1 for r in found.values())
 
 
+def test_rows_are_dropped_by_their_text_not_their_id(spark):
+    rng = random.Random(12)  # invented insults
+    texts = [prose(rng, 60) + (f" you zornkopf {prose(rng, 9)}" if i % 3 == 0 else "") for i in range(240)]
+    docs, labels = table(spark, texts), spark.createDataFrame([(i, int(i % 3 == 0)) for i in range(240)], "doc_id long, toxic int")
+    bad, good, passage = f"{prose(rng, 30)} you zornkopf {prose(rng, 5)}", prose(rng, 40), prose(rng, 40)
+    new = spark.createDataFrame([(None, bad), (7, bad), (7, good), (None, good), (8, None)], "doc_id long, text string")
+    assert {tuple(r) for r in toxicity.without_toxic(new, docs, labels).collect()} == {(7, good), (None, good), (8, None)}
+    new = spark.createDataFrame([(None, passage), (7, passage), (7, good), (None, good), (8, None)], "doc_id long, text string")
+    bench = spark.createDataFrame([(1, passage)], "item_id long, text string")
+    assert {tuple(r) for r in decontaminate.without_leaks(new, bench).collect()} == {(7, good), (None, good), (8, None)}
+
+
 def test_main_text_leaves_the_rest_of_a_page(spark):
     page = ("<html><head><title>No</title><script>if (a < b) {}</script></head><body><nav><a href='/a'>Home</a></nav>"
             "<div class='cookie'>We use cookies.</div><article><h1>Title here</h1><p>First &amp; <b>bold</b>\n words of the text, which go on.</p>"
