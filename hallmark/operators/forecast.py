@@ -25,6 +25,8 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from hallmark.functions.columns import inv_norm_cdf
+
 # Grouped pandas functions defined here run on executors; ship this module
 # with the task instead of requiring it to be installed there.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
