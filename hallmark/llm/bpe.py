@@ -13,7 +13,7 @@ import json
 import os
 import re
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from operator import add
 
 import numpy as np
@@ -28,7 +28,9 @@ from tokenizers.pre_tokenizers import ByteLevel
 from hallmark.llm.common import read_table
 
 #: Words that a task keeps the tokens of, and the longest one kept, in bytes.
-KEPT, LONGEST = 1 << 19, 64
+KEPT, LONGEST = 1 << 18, 64
+#: Texts whose tokens are held at once, while a task hands them on.
+AT_ONCE = 256
 #: Characters from here on go through the library's own normaliser and splitter, whose Unicode tables may be older or newer.
 PLAIN = 0x250
 
@@ -131,31 +133,44 @@ def read_definition(spark: SparkSession, path: str) -> str:
     return spark.read.text(path, wholetext=True).first()[0]
 
 
+def _encoded(batches: Iterator[pd.DataFrame], definition: str) -> Iterator[pd.DataFrame]:
+    encoder = PieceEncoder(definition)
+    for batch in batches:
+        for i in range(0, len(batch), AT_ONCE):
+            rows = batch.iloc[i:i + AT_ONCE]
+            yield pd.DataFrame({"doc_id": rows["doc_id"], "ids": [encoder.encode(t) for t in rows["text"]]})
+
+
+def _decoded(batches: Iterator[pd.DataFrame], definition: str) -> Iterator[pd.DataFrame]:
+    tokens = token_table(definition)
+    for batch in batches:
+        for i in range(0, len(batch), AT_ONCE):
+            rows = batch.iloc[i:i + AT_ONCE]
+            yield rows.assign(text=[" ".join(tokens[np.frombuffer(ids, "<u4")]) for ids in rows["ids"]])
+
+
+def _by_id(df: DataFrame, column: str, kind: str, run: Callable, schema: str) -> DataFrame:
+    """``run`` over (doc_id, column); ids travel as strings, since pandas would round long ones beside a NULL."""
+    rows = df.select(F.col("doc_id").cast("string").alias("doc_id"), F.col(column).cast(kind).alias(column))
+    return rows.mapInPandas(run, f"doc_id string, {schema}").withColumn("doc_id", F.col("doc_id").cast(df.schema["doc_id"].dataType))
+
+
 def encode(docs: DataFrame, definition: str) -> DataFrame:
     """Token ids of every whole text: one row (doc_id, ids) for each row of ``docs`` (doc_id, text).
 
     ``ids`` holds little-endian unsigned 32-bit integers; NULL, empty and blank texts have none.
     """
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = PieceEncoder(definition)
-        for batch in batches:
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "ids": [encoder.encode(t) for t in batch["text"]]})
-
-    kind = docs.schema["doc_id"].dataType
-    rows = docs.select(F.col("doc_id").cast("string").alias("doc_id"), F.col("text").cast("binary").alias("text"))
-    return rows.mapInPandas(run, "doc_id string, ids binary").withColumn("doc_id", F.col("doc_id").cast(kind))
+    return _by_id(docs, "text", "binary", lambda batches: _encoded(batches, definition), "ids binary")
 
 
 def decode(encoded: DataFrame, definition: str) -> DataFrame:
     """The rows of ``encode`` with a column ``text``: their tokens, joined as the library joins them."""
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tokens = token_table(definition)
-        for batch in batches:
-            yield batch.assign(text=[" ".join(tokens[np.frombuffer(ids, "<u4")]) for ids in batch["ids"]])
+    return _by_id(encoded, "ids", "binary", lambda batches: _decoded(batches, definition), "ids binary, text string")
+
 
-    kind = encoded.schema["doc_id"].dataType
-    rows = encoded.select(F.col("doc_id").cast("string").alias("doc_id"), "ids")
-    return rows.mapInPandas(run, "doc_id string, ids binary, text string").withColumn("doc_id", F.col("doc_id").cast(kind))
+def round_trip(docs: DataFrame, definition: str) -> DataFrame:
+    """``decode`` of ``encode``, in one pass over the texts."""
+    return _by_id(docs, "text", "binary", lambda batches: _decoded(_encoded(batches, definition), definition), "ids binary, text string")
 
 
 def document_tokens(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
@@ -164,6 +179,6 @@ def document_tokens(spark: SparkSession, root: str, path: str | None = None) ->
     ``path`` is the tokenizer file; by default it is word_bpe_49k.json in the folder that TOKENIZER_DIR names.
     """
     definition = read_definition(spark, path or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
-    rows = decode(encode(read_table(spark, root, "documents"), definition), definition)
+    rows = round_trip(read_table(spark, root, "documents"), definition)
     return rows.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
                        F.sha2("ids", 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256"))

@@ -101,4 +101,5 @@ def test_tokens_of_odd_documents(spark, tokenizer_file):
         ids = whole.encode(text or "", add_special_tokens=False).ids
         assert np.frombuffer(row.ids, "<u4").tolist() == ids
         assert row.text == whole.decode(ids, skip_special_tokens=False)
+    assert sorted(bpe.round_trip(table, definition).collect(), key=lambda r: r.doc_id or 0) == found
     assert bpe.encode(table.limit(0), definition).count() == 0
