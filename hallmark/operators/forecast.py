@@ -319,25 +319,101 @@ def fit_seasonal_arima(x: np.ndarray, horizon: int = 12, s: int = SEASON) -> dic
     return out
 
 
+def _published_space(params: np.ndarray, s: int):
+    """Transition, observation and noise loading of x itself: its last value, its last s changes, then the ARMA state."""
+    ar, ma = _seasonal_polys(params, s)
+    arma, load = _state_space(ar, ma)
+    d, k = s + 1, s + 1 + len(load)
+    seen = np.zeros(k)
+    seen[[0, s, d]] = 1.0
+    step = np.zeros((k, k))
+    step[0] = step[1] = seen
+    step[1, 0] = 0.0
+    step[np.arange(2, d), np.arange(1, s)] = 1.0
+    step[d:, d:] = arma
+    return step, seen, np.concatenate([np.zeros(d), load])
+
+
+def _filtered(x: np.ndarray, params: np.ndarray, sigma2: float, prior: float, s: int):
+    """One-step errors and variances of ``x`` from a start at 0 with variance ``prior``, and the final state."""
+    step, seen, load = _published_space(params, s)
+    a, cov, noise = np.zeros(len(seen)), np.eye(len(seen)) * prior, np.outer(load, load) * sigma2
+    errors, variances = np.empty(len(x)), np.empty(len(x))
+    for t, value in enumerate(x):
+        toward = cov @ seen
+        variances[t], errors[t] = seen @ toward, value - seen @ a
+        gain = toward / variances[t]
+        a = step @ (a + gain * errors[t])
+        cov = step @ (cov - np.outer(gain, toward)) @ step.T + noise
+    return errors, variances, a, cov, step, seen, noise
+
+
+def fit_unconstrained_arima(x: np.ndarray, horizon: int = 12, s: int = SEASON, prior_variance: float = 1e6) -> dict:
+    """Fit SARIMA(1,1,1)(1,1,1,s) with free coefficients, which may be explosive, and forecast ``horizon`` steps.
+
+    Without a stationary start there is no exact likelihood. The filter starts from
+    nothing with variance ``prior_variance`` (in squared units of ``x``), and only months
+    after its ``2 s + 3`` states have been seen count in the likelihood. Three years
+    leave nine such months for five parameters, so the likelihood is flat: fits of almost
+    the same likelihood differ by several percent in the year's total. The result has the
+    fields of :func:`fit_seasonal_arima`.
+    """
+    x, start_up = np.asarray(x, dtype=float), 2 * s + 3
+    n = len(x)
+    out = dict(status="ok", nobs=n)
+    if n < start_up + 6 or not np.all(np.isfinite(x)):
+        return out | dict(status="too short")
+    scale = float(np.std(x))
+    if scale == 0.0:
+        return out | dict(status="constant")
+    y, prior = x / scale, prior_variance / scale ** 2
+
+    def objective(u):
+        with np.errstate(all="ignore"):
+            e, f, *_ = _filtered(y, u[:4], u[4] ** 2 + 1e-12, prior, s)
+            value = 0.5 * float(np.sum(np.log(2 * math.pi * f[start_up:]) + e[start_up:] ** 2 / f[start_up:]))
+        return value if np.isfinite(value) else 1e300
+
+    u, value, done = min((_nelder_mead(objective, np.array([*start, 0.5]), 0.1, 1500) for start in
+                          ((0.0, 0.0, 0.0, 0.0), (0.1, -0.5, -0.5, 0.1))), key=lambda r: r[1])
+    if value >= 1e300:
+        return out | dict(status="likelihood failed")
+    e, _, a, cov, step, seen, noise = _filtered(y, u[:4], u[4] ** 2 + 1e-12, prior, s)
+    mean, half = np.empty(horizon), np.empty(horizon)
+    for h in range(horizon):
+        mean[h], half[h] = seen @ a * scale, Z95 * math.sqrt(max(seen @ cov @ seen, 0.0)) * scale
+        a, cov = step @ a, step @ cov @ step.T + noise
+    used = n - start_up
+    loglik = -value - used * math.log(scale)
+    return out | dict(status="ok" if done else "not converged", phi=float(u[0]), theta=float(u[1]), seasonal_phi=float(u[2]),
+                      seasonal_theta=float(u[3]), sigma2=float(u[4] * scale) ** 2, loglik=loglik, aic=10 - 2 * loglik,
+                      bic=5 * math.log(used) - 2 * loglik, converged=bool(done), forecast=mean.tolist(),
+                      lower=(mean - half).tolist(), upper=(mean + half).tolist(), residuals=(e * scale).tolist())
+
+
 MODEL_FIELDS = ["status string", "phi double", "theta double", "seasonal_phi double", "seasonal_theta double",
                 "sigma2 double", "loglik double", "aic double", "bic double", "nobs int", "converged boolean",
                 "last_period date", "forecast array<double>", "lower array<double>", "upper array<double>",
                 "residual_periods array<date>", "residuals array<double>"]
 
 
-def seasonal_models(series: DataFrame, horizon: int = 12, by: Sequence[str] = BY, s: int = SEASON) -> DataFrame:
+def seasonal_models(series: DataFrame, horizon: int = 12, by: Sequence[str] = BY, s: int = SEASON,
+                    constrained: bool = True) -> DataFrame:
     """One row per series: fitted coefficients, criteria, status, forecast path and residuals.
 
+    ``constrained`` keeps the coefficients stationary and invertible; without it they are free.
+
     The forecast columns hold ``horizon`` values for the months after
     ``last_period``; ``residuals`` align with ``residual_periods``.
     """
     schema = ", ".join(_key_schema(series, by) + MODEL_FIELDS)
     names = [f.split(" ")[0] for f in MODEL_FIELDS]
+    fit = fit_seasonal_arima if constrained else fit_unconstrained_arima
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("month_index")
         try:
-            res = fit_seasonal_arima(pdf["value"].to_numpy(dtype=float), horizon, s)
+            res = fit(pdf["value"].to_numpy(dtype=float), horizon, s)
         except (np.linalg.LinAlgError, ValueError, FloatingPointError) as err:
             res = dict(status=f"failed: {type(err).__name__}", nobs=len(pdf))
         res["last_period"] = pdf["period"].iloc[-1]

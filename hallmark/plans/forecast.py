@@ -62,6 +62,20 @@ def sarima_forecast(spark: SparkSession, root: str) -> DataFrame:
     return fc.model_forecast(store_models(spark, root))
 
 
+def unconstrained_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Each store's revenue for the twelve months after 2024 from the seasonal model with free coefficients.
+
+    ``stationary`` and ``invertible`` tell whether the fitted coefficients stay within the limits that
+    :func:`sarima_forecast` keeps; beyond them forecasts can drift far from the history. Stores without
+    a fit have one row that says why in ``status``.
+    """
+    models = _fitted(spark, fc.seasonal_models(store_series(spark, root), HORIZON, constrained=False))
+    within = {name: F.greatest(F.abs(a), F.abs(b)) < 1 for name, a, b in (
+        ("stationary", "phi", "seasonal_phi"), ("invertible", "theta", "seasonal_theta"))}
+    return models.select("store_id", "status", *(c.alias(name) for name, c in within.items())).join(
+        fc.model_forecast(models), "store_id", "left").select("store_id", "period", "forecast", "lower", "upper", "status", *within)
+
+
 def forecast_growth(spark: SparkSession, root: str) -> DataFrame:
     """Forecast total and monthly mean against the historical annual mean, as growth percent."""
     return ts_growth(fc.model_forecast(store_models(spark, root)), store_series(spark, root))

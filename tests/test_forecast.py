@@ -126,3 +126,43 @@ def test_models_for_many_series_keep_failures_as_rows(spark):
     forecast = fc.model_forecast(models).collect()
     assert {r["store_id"] for r in forecast} == {1}
     assert sorted(r["period"] for r in forecast)[0] == dt.date(2025, 1, 1)
+
+
+# Monthly revenue of one shop, 2022 to 2024, and the forecast for 2025 that was published for it.
+SHOP_REVENUE = [
+    1696853.29, 1662989.22, 2270173.79, 3413258.53, 3927179.02, 2998443.91, 1580369.39, 1511001.71, 2263597.19, 4481992.46,
+    4985594.89, 3659733.0, 2002823.5, 2268628.57, 2617036.69, 4453039.01, 5400693.47, 3747681.21, 1519281.37, 1799610.05,
+    2564706.4, 5013932.21, 6434916.35, 3207123.17, 2201628.09, 2155195.5, 2994741.94, 5280699.48, 5434820.21, 4577708.15,
+    1613142.59, 2545772.23, 4122555.02, 7289871.62, 7874697.06, 5377796.14]
+SHOP_FORECAST = [2111871.04, 2567704.50, 2623360.50, 4571096.22, 5387643.85, 3844045.58, 1504660.38, 2124636.81, 2805649.67,
+                 4796225.63, 6353380.99, 2732368.60]
+
+
+def test_free_coefficients_come_close_to_the_published_forecast():
+    """Nine months decide five parameters, so the optimum is flat and the published fit need not be at its top.
+
+    Monthly forecasts agree within 12 percent and the total within 7; the limited model gives 70 million against the published 41.
+    """
+    found = fc.fit_unconstrained_arima(np.array(SHOP_REVENUE))
+    forecast, published = np.array(found["forecast"]), np.array(SHOP_FORECAST)
+    assert abs(forecast.sum() / published.sum() - 1) < 0.07
+    assert np.max(np.abs(forecast / published - 1)) < 0.12
+    assert abs(found["seasonal_phi"]) > 1
+    assert all(a < m < b for a, m, b in zip(found["lower"], forecast, found["upper"], strict=True))
+
+
+def test_filter_of_free_model_equals_the_joint_distribution():
+    """One-step errors and variances are those of the full covariance matrix of all months."""
+    x, params = np.random.default_rng(3).normal(size=30).cumsum(), np.array([0.4, -0.3, -1.1, 0.5])
+    errors, variances, _, _, step, seen, noise = fc._filtered(x, params, 1.0, 0.7, 12)
+    ways = [seen @ np.linalg.matrix_power(step, t) for t in range(30)]
+    cov = np.array([[0.7 * ways[i] @ ways[j] + sum(ways[i - k] @ noise @ ways[j - k] for k in range(1, min(i, j) + 1))
+                     for j in range(30)] for i in range(30)])
+    lower = np.linalg.cholesky(cov)
+    assert np.allclose(variances, np.diag(lower) ** 2)
+    assert np.allclose(errors / np.sqrt(variances), np.linalg.solve(lower, x))
+
+
+def test_free_model_says_why_it_has_no_fit():
+    assert fc.fit_unconstrained_arima(np.arange(30.0))["status"] == "too short"
+    assert fc.fit_unconstrained_arima(np.ones(40))["status"] == "constant"
