@@ -187,3 +187,35 @@ def customer_profiles(customers: DataFrame, lines: DataFrame, catalogue: DataFra
                     F.coalesce("bills", F.lit(0)).cast("long").alias("bills"),
                     F.coalesce("spend", F.lit(0)).cast("decimal(28,2)").alias("spend"),
                     *(f"preferred_{k}" for k in kinds)))
+
+
+def reach_summaries(lines: DataFrame, by: Sequence[str] = ("store_id",), lg_size: int = 14) -> DataFrame:
+    """One small summary per ``by`` key and month: its lines and a sketch of its different customers (16 KB at most)."""
+    return lines.groupBy(*by, "sale_month").agg(F.count("*").alias("lines"), F.hll_sketch_agg("customer_id", lg_size).alias("customers"))
+
+
+def customer_reach(summaries: DataFrame, start: dt.date = dt.date(2022, 1, 1), months: int = 36,
+                   by: Sequence[str] = ("store_id",)) -> DataFrame:
+    """Lines and different customers of every span of months, per ``by`` key and for all together (keys NULL).
+
+    Reads only :func:`reach_summaries`. From each first month on, sketches are united month by month, so each
+    span costs one union. United sketches estimate from what they hold alone: neither repeated
+    purchases nor the order of lines matter. The estimate's standard error is below one percent.
+    """
+    whole = summaries.groupBy("sale_month").agg(F.sum("lines").alias("lines"), F.hll_union_agg("customers").alias("customers"))
+    for c in by:
+        whole = whole.withColumn(c, F.lit(None).cast(summaries.schema[c].dataType))
+    number = F.months_between("sale_month", F.lit(start)).cast("int")
+    keyed = summaries.unionByName(whole).groupBy(*by).agg(F.map_from_entries(F.collect_list(
+        F.struct(number.alias("n"), F.struct("lines", "customers").alias("s")))).alias("held"))
+    spans = keyed.select(*by, "held", F.explode(F.sequence(F.lit(0), F.lit(months - 1))).alias("first")).withColumn("spans", F.expr(f"""
+        aggregate(sequence(first, {months - 1}),
+            named_struct('lines', 0L, 'seen', cast(null as binary), 'out', cast(array() as array<struct<lines: bigint, seen: binary>>)),
+            (a, n) -> named_struct('lines', a.lines + coalesce(held[n].lines, 0L),
+                                   'seen', coalesce(hll_union(a.seen, held[n].customers), a.seen, held[n].customers),
+                                   'out', array_append(a.out, named_struct('lines', a.lines, 'seen', a.seen))),
+            a -> slice(array_append(a.out, named_struct('lines', a.lines, 'seen', a.seen)), 2, {months}))"""))
+    return spans.select(*by, "first", F.posexplode("spans").alias("more", "span")).select(
+        *by, F.add_months(F.lit(start), F.col("first")).alias("from_month"),
+        F.add_months(F.lit(start), F.col("first") + F.col("more")).alias("to_month"), F.col("span.lines").alias("lines"),
+        F.coalesce(F.hll_sketch_estimate(F.hll_union("span.seen", "span.seen")), F.lit(0)).alias("approx_customers"))

@@ -469,3 +469,39 @@ def reorder_forecast(position: DataFrame, forecast: DataFrame, by: Sequence[str]
     wanted = ceil_snapped(F.col("lead_time_demand") + F.col("safety_stock") - F.col("pieces"))
     return out.select(*by, "item_id", "pieces", "supplier_lead_days", "safety_stock", "forecast_units", "lead_time_demand",
                       F.greatest(wanted, F.lit(0)).cast("long").alias("reorder_quantity"))
+
+
+def measured_safety_stock(position: DataFrame, lines: DataFrame, start: dt.date = dt.date(2022, 1, 1),
+                          end: dt.date = dt.date(2024, 12, 31), service_pct: int = 95, by: Sequence[str] = BY) -> DataFrame:
+    """Safety stock and reorder point from the demand a SKU really had over its supplier's lead time.
+
+    Every run of lead-time days between ``start`` and ``end`` is one observation, those without sales
+    included, so rarely sold SKUs need no assumed spread. The reorder point covers ``service_pct`` percent
+    of the runs. Demand only changes where a sale enters or leaves the run, so each SKU has at most
+    two steps a selling day instead of one row a run. Without a lead time inside the history the result is NULL.
+    """
+    keys, days = [*by, "item_id"], (end - start).days + 1
+    items = position.select(*keys, "pieces", "supplier_lead_days", F.when(
+        F.col("supplier_lead_days").between(1, days), F.col("supplier_lead_days")).alias("_lead"))
+    items = items.withColumn("_runs", F.lit(days + 1) - F.col("_lead"))
+    sold = lines.groupBy(*keys, F.datediff("sale_date", F.lit(start)).alias("_day")).agg(F.sum("quantity").alias("_q"))
+    # Runs are numbered by their first day; a sale counts in those that start up to lead - 1 days before it.
+    steps = items.where("_lead is not null").join(sold, keys, "left").select(*keys, "_runs", F.explode(F.array(
+        F.struct(F.lit(0).cast("long").alias("at"), F.lit(0).cast("long").alias("change")),
+        F.struct(F.greatest(F.col("_day") - F.col("_lead") + 1, F.lit(0)).alias("at"), F.col("_q").alias("change")),
+        F.struct((F.col("_day") + 1).cast("long").alias("at"), (-F.col("_q")).alias("change")))).alias("s")).select(*keys, "_runs", "s.*")
+    steps = steps.where("at < _runs and change is not null").groupBy(*keys, "_runs", "at").agg(F.sum("change").alias("change"))
+    order = Window.partitionBy(*keys).orderBy("at")
+    spans = steps.select(*keys, "_runs", F.sum("change").over(order).alias("_demand"),
+                         (F.coalesce(F.lead("at").over(order), F.col("_runs")) - F.col("at")).alias("_span"))
+    levels = spans.groupBy(*keys, "_runs", "_demand").agg(F.sum("_span").alias("_span"))
+    covered = F.sum("_span").over(Window.partitionBy(*keys).orderBy("_demand"))
+    found = levels.withColumn("_covered", covered).groupBy(*keys, "_runs").agg(
+        F.sum(F.col("_demand") * F.col("_span")).alias("_total"),
+        F.min(F.when(F.col("_covered") * 100 >= F.col("_runs") * service_pct, F.col("_demand"))).alias("reorder_point"))
+    found = found.select(*keys, (F.col("_total") / F.col("_runs")).alias("mean_demand"), "reorder_point")
+    safety = F.greatest(ceil_snapped(F.col("reorder_point") - F.col("mean_demand")), F.lit(0).cast("long"))
+    return items.join(found, keys, "left").select(
+        *keys, "pieces", "supplier_lead_days", "mean_demand", "reorder_point",
+        F.when(F.col("mean_demand").isNotNull(), safety).alias("safety_stock"),
+        (F.col("pieces") < F.col("reorder_point")).alias("reorder_now"))

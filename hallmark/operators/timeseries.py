@@ -9,6 +9,7 @@ categories, SKUs - can grow without limit.
 from __future__ import annotations
 
 import datetime as dt
+from calendar import monthrange
 from collections.abc import Mapping, Sequence
 
 import sys
@@ -31,6 +32,13 @@ FESTIVALS = {
     "Wedding Season": (11, 12, 1, 2),
     "Ganesh Chaturthi": (8, 9),
 }
+# The days festivals fell on in the years of the sales history.
+FESTIVAL_DATES = {
+    "Dhanteras": ("2022-10-22", "2023-11-10", "2024-10-29"),
+    "Diwali": ("2022-10-24", "2023-11-12", "2024-10-31"),
+    "Akshaya Tritiya": ("2022-05-03", "2023-04-22", "2024-05-10"),
+    "Ganesh Chaturthi": ("2022-08-31", "2023-09-19", "2024-09-07"),
+}
 # Months without a festival, used as the baseline.
 BASELINE_MONTHS = (3, 6, 7)
 Z95 = 1.959964
@@ -139,6 +147,33 @@ def festival_impact(lines: DataFrame, festivals: Mapping[str, Sequence[int]] = F
     return out.select(*by, "festival", "avg_monthly_revenue", "baseline", impact.alias("impact_pct"))
 
 
+def festival_date_uplift(lines: DataFrame, dates: Mapping[str, Sequence[str]] = FESTIVAL_DATES, days: int = 14,
+                         baseline_months: Sequence[int] = BASELINE_MONTHS, by: Sequence[str] = BY) -> DataFrame:
+    """Revenue of the ``days`` up to each festival's date against an ordinary day of that year, per ``by`` key.
+
+    A day that lies before two festivals counts in full for both. The festival calendar is a short fixed
+    list: its days are joined with daily revenue by date, so no range join is needed.
+    """
+    spark = lines.sparkSession
+    daily = lines.groupBy(*by, "sale_date").agg(F.sum("final_price").alias("revenue"))
+    calendar = spark.createDataFrame([(name, dt.date.fromisoformat(day)) for name, all_ in dates.items() for day in all_],
+                                     "festival string, festival_date date")
+    before = calendar.select("*", F.explode(F.sequence(F.date_sub("festival_date", days - 1), "festival_date")).alias("sale_date"))
+    window = daily.join(F.broadcast(before), "sale_date").groupBy(*by, "festival", "festival_date").agg(F.sum("revenue").alias("in_window"))
+    quiet_days = sum(monthrange(2023, m)[1] for m in baseline_months)
+    # One row per key with its festivals and the revenue of the quiet months of each year.
+    years = daily.groupBy(*by, F.year("sale_date").alias("year")).agg(
+        F.sum(F.when(F.month("sale_date").isin(*baseline_months), F.col("revenue"))).alias("quiet"))
+    listed = F.array(*(F.struct(F.lit(name).alias("festival"), F.lit(day).cast("date").alias("festival_date"))
+                       for name, all_ in dates.items() for day in all_))
+    grid = years.select(*by).distinct().select(*by, F.explode(listed).alias("f")).select(*by, "f.*", F.year("f.festival_date").alias("year"))
+    out = grid.join(years, [*by, "year"], "left").join(window, [*by, "festival", "festival_date"], "left").select(
+        *by, "festival", "festival_date", F.coalesce("in_window", F.lit(0)).cast("decimal(28,2)").alias("window_revenue"),
+        (F.coalesce("quiet", F.lit(0)).cast("double") / quiet_days).alias("baseline_daily"))
+    per_day = F.col("window_revenue").cast("double") / days
+    return out.withColumn("uplift_pct", F.when(F.col("baseline_daily") != 0, (per_day / F.col("baseline_daily") - 1) * 100))
+
+
 def acf(series: DataFrame, max_lag: int = 17, value: str = "value", index: str = "month_index",
         by: Sequence[str] = BY, cap_by_length: bool = True) -> DataFrame:
     """Sample autocorrelation up to ``min(max_lag, n // 2 - 1)`` with the 95% Bartlett band.

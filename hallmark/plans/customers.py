@@ -213,3 +213,12 @@ SELECT m.customer_id, CASE lower(trim(customer_type)) WHEN 'walk-in' THEN 'Walk-
        p.v AS preferred_payment_mode
 FROM customer_master m LEFT JOIN h USING (customer_id) LEFT JOIN {_PREFERRED.format(x='item_category')} c USING (customer_id)
 LEFT JOIN {_PREFERRED.format(x='metal')} g USING (customer_id) LEFT JOIN {_PREFERRED.format(x='payment_mode')} p USING (customer_id)"""
+
+
+def customer_reach(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Different customers reached in any span of months, per store and chain-wide (store_id NULL).
+
+    The monthly summaries are written as table ``customer_reach_summaries``; all spans come from these alone.
+    """
+    lines = common.sales(spark, root, ["store_id", "sale_date", "customer_id"])
+    return cu.customer_reach(common.written(cu.reach_summaries(lines), "customer_reach_summaries", out_dir))

@@ -419,3 +419,24 @@ def sku_reorder_forecast(spark: SparkSession, root: str) -> DataFrame:
     position = inv.stock_position(common.year_end_counts(spark, root), sold, common.catalogue(spark, root),
                                   as_of=common.YEAR_END, months=common.HISTORY_MONTHS)
     return inv.reorder_forecast(position, inv.next_month_units(sold))
+
+
+def measured_safety_stock(spark: SparkSession, root: str) -> DataFrame:
+    """Safety stock and reorder point per store and SKU from the demand measured over its own lead time."""
+    lines = common.sales(spark, root, ["store_id", "item_id", "sale_date", "quantity"])
+    return inv.measured_safety_stock(common.position(spark, root), lines)
+
+
+MEASURED_SAFETY_STOCK_SQL = f"""WITH {POSITION_SQL},
+p AS (SELECT *, CASE WHEN supplier_lead_days BETWEEN 1 AND 1096 THEN supplier_lead_days END AS lead_days FROM pos),
+q AS (SELECT store_id, item_id, CAST(sale_date - DATE '2022-01-01' AS BIGINT) AS day, sum(quantity) AS q FROM L GROUP BY ALL),
+d AS (SELECT p.store_id, p.item_id, lead_days, r.day, coalesce(q.q, 0) AS q
+      FROM p CROSS JOIN range(0, 1096) r(day) LEFT JOIN q ON q.store_id = p.store_id AND q.item_id = p.item_id AND q.day = r.day
+      WHERE lead_days IS NOT NULL),
+w AS (SELECT *, sum(q) OVER (PARTITION BY store_id, item_id ORDER BY day ROWS BETWEEN lead_days - 1 PRECEDING AND CURRENT ROW) AS demand FROM d),
+m AS (SELECT store_id, item_id, CAST(sum(demand) AS DOUBLE) / count(*) AS mean_demand,
+             list_sort(list(demand))[(95 * count(*) + 99) // 100] AS reorder_point
+      FROM w WHERE day >= lead_days - 1 GROUP BY ALL)
+SELECT store_id, item_id, pieces, supplier_lead_days, mean_demand, CAST(reorder_point AS BIGINT) AS reorder_point,
+       CAST(greatest(ceil(reorder_point - mean_demand - 1e-9), 0) AS BIGINT) AS safety_stock, pieces < reorder_point AS reorder_now
+FROM p LEFT JOIN m USING (store_id, item_id)"""

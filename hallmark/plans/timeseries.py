@@ -165,3 +165,19 @@ a AS (SELECT store_id, CAST(count(*) AS INTEGER) AS months, sqrt(avg((actual - p
              100.0 * avg(CASE WHEN actual <> 0 THEN abs(actual - predicted) / actual END) AS mape
       FROM n WHERE year(period) = 2024 GROUP BY ALL)
 SELECT *, CASE WHEN mape < 10 THEN 'Excellent' WHEN mape < 20 THEN 'Good' WHEN mape IS NOT NULL THEN 'Fair' END AS grade FROM a"""
+
+
+def festival_date_uplift(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue uplift of the two weeks before each festival's real date, per store and year."""
+    return ts.festival_date_uplift(common.sales(spark, root, ["store_id", "sale_date", "final_price"]))
+
+
+_FESTIVAL_ROWS = ", ".join(f"('{name}', DATE '{day}')" for name, days in ts.FESTIVAL_DATES.items() for day in days)
+
+FESTIVAL_DATE_UPLIFT_SQL = f"""WITH {CLEAN_LINES_SQL},
+g AS (SELECT * FROM (SELECT DISTINCT store_id FROM L) CROSS JOIN (VALUES {_FESTIVAL_ROWS}) f(festival, festival_date)),
+r AS (SELECT g.*, CAST(coalesce((SELECT sum(final_price) FROM L WHERE L.store_id = g.store_id
+                AND sale_date > festival_date - 14 AND sale_date <= festival_date), 0) AS DECIMAL(28,2)) AS window_revenue,
+             CAST(coalesce((SELECT sum(final_price) FROM L WHERE L.store_id = g.store_id AND month(sale_date) IN (3, 6, 7)
+                AND year(sale_date) = year(festival_date)), 0) AS DOUBLE) / 92 AS baseline_daily FROM g)
+SELECT *, CASE WHEN baseline_daily <> 0 THEN 100 * (CAST(window_revenue AS DOUBLE) / 14 / baseline_daily - 1) END AS uplift_pct FROM r"""
