@@ -12,6 +12,8 @@ from hallmark.plans import common
 from hallmark.plans.common import CLEAN_LINES_SQL, CURRENT_LINES_SQL, POSITION_SQL
 from hallmark.session import checkpoint_root
 from hallmark.sources import read_table
+from hallmark.sources.keyed import path_exists
+from hallmark.sources.tables import files_state
 
 
 def item_velocity(spark: SparkSession, root: str) -> DataFrame:
@@ -440,3 +442,21 @@ m AS (SELECT store_id, item_id, CAST(sum(demand) AS DOUBLE) / count(*) AS mean_d
 SELECT store_id, item_id, pieces, supplier_lead_days, mean_demand, CAST(reorder_point AS BIGINT) AS reorder_point,
        CAST(greatest(ceil(reorder_point - mean_demand - 1e-9), 0) AS BIGINT) AS safety_stock, pieces < reorder_point AS reorder_now
 FROM p LEFT JOIN m USING (store_id, item_id)"""
+
+
+def saved_abc(spark: SparkSession, root: str, path: str, position: DataFrame | None = None) -> tuple[DataFrame, bool]:
+    """The ABC classification kept at ``path``, and whether it was reused as it stood.
+
+    The table carries the state of the files it was made from, written in the same step as its rows. It is
+    computed again unless it is complete and that state is still the present one, so a changed input never goes unnoticed,
+    also when it changes while the table is being computed. ``position`` spares computing the stock position again.
+    """
+    inputs = files_state(spark, root, ["bill_lines", "stock_counts", "catalogue"])
+    if path_exists(spark, f"{path}/_SUCCESS"):
+        held = spark.read.parquet(path)
+        first = held.select("inputs").first() if "inputs" in held.columns else None
+        if first is not None and first[0] == inputs:
+            return held.drop("inputs"), True
+    rows = abc_classify(spark, root) if position is None else inv.abc_classify(position)
+    rows.withColumn("inputs", F.lit(inputs)).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path).drop("inputs"), False

@@ -53,3 +53,14 @@ h AS (SELECT k.item_id, arg_min(r.category, (r.priority, r.category)) AS derived
       FROM catalogue k JOIN r ON r.metal = k.metal AND contains(upper(k.item_name), upper(r.keyword)) GROUP BY ALL)
 SELECT k.item_id, k.metal, k.item_name, k.item_category AS stored_category, coalesce(h.derived, 'Other') AS derived_category
 FROM catalogue k LEFT JOIN h USING (item_id)"""
+
+
+def learned_category_rules(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Keyword rules learned from the catalogue's own names, for use in :func:`item_categories`.
+
+    Their accuracy on SKUs that were held out of learning is written as table ``category_rule_accuracy``.
+    """
+    items = it.learning_items(common.catalogue(spark, root))
+    rules = common.written(it.learn_category_rules(items.where("not held_out")), "learned_category_rules", out_dir)
+    common.written(it.rule_accuracy(items, rules), "category_rule_accuracy", out_dir)
+    return rules.select("metal", "priority", "keyword", "category", "items", "correct")

@@ -22,7 +22,6 @@ from hallmark.plans import common, customers, forecast, inventory, pricing, sale
 from hallmark.plans.inventory import ABC_CLASSIFY_SQL, REORDER_POINTS_SQL, STOCK_POSITION_SQL
 from hallmark.plans.pricing import DISCOUNT_BY_CUSTOMER_TYPE_SQL
 from hallmark.session import checkpoint_root, work_dir
-from hallmark.sources.keyed import path_exists
 
 log = logging.getLogger(__name__)
 
@@ -41,17 +40,13 @@ INVENTORY_ANALYSIS_COLUMNS = ["store_id", "item_id", "revenue", "cumulative_pct"
 def inventory_analysis(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """ABC classes with stock status and reorder points per store and SKU; writes the tables.
 
-    Writes ``abc_classification`` (reused as it is when the folder already
-    holds a complete one), ``inventory_report`` and ``reorder_points``.
+    Writes ``abc_classification`` (reused while the input files are those it was
+    made from), ``inventory_report`` and ``reorder_points``.
     """
     out = out_dir or work_dir(spark, "inventory-analysis")
     checkpoint_root(spark)
     position = common.position(spark, root).checkpoint(eager=True)
-    abc_path = f"{out}/abc_classification"
-    if path_exists(spark, f"{abc_path}/_SUCCESS"):
-        abc = spark.read.parquet(abc_path)
-    else:
-        abc = _write(inv.abc_classify(position), abc_path)
+    abc, _ = inventory.saved_abc(spark, root, f"{out}/abc_classification", position)
     lines = common.sales(spark, root, ["store_id", "sale_date", "base_metal_value"])
     _write(inv.inventory_report(lines, position), f"{out}/inventory_report")
     points = _write(inv.reorder_points(position), f"{out}/reorder_points")

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from hallmark.operators import inventory, timeseries
 from hallmark.plans import customers
 from hallmark.plans.common import CLEAN_LINES_SQL
+from hallmark.plans.inventory import abc_classify, saved_abc
+from hallmark.sources import read_table
 from tests.oracle import duckdb_rows
 
 
@@ -55,3 +57,13 @@ def test_customer_reach_is_close_to_exact_counts(spark, tables, request):
         exact = len(set().union(*(held[r.store_id, m] for m in span)))
         assert r.lines == sum(lines[r.store_id, m] for m in span)
         assert abs(r.approx_customers - exact) <= (2 if exact < 40 else 0.05 * exact), r
+
+
+def test_saved_classes_are_kept_until_an_input_changes(spark, root, tmp_path):
+    for name in ("bill_lines", "stock_counts", "catalogue"):
+        read_table(spark, root, name).write.parquet(f"{tmp_path}/{name}.parquet")
+    runs = [saved_abc(spark, str(tmp_path), f"{tmp_path}/saved") for _ in range(2)]
+    assert [reused for _, reused in runs] == [False, True]
+    assert runs[1][0].columns == abc_classify(spark, root).columns
+    read_table(spark, root, "catalogue").limit(0).write.mode("append").parquet(f"{tmp_path}/catalogue.parquet")
+    assert not saved_abc(spark, str(tmp_path), f"{tmp_path}/saved")[1]
