@@ -56,18 +56,23 @@ def discount_by_customer_type(lines: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("line_count"))
 
 
-def excess_discount_lines(lines: DataFrame, caps: DataFrame) -> DataFrame:
-    """Discount beyond the type's cap per line and what it cost; NULL for types without a cap."""
+def excess_amounts(lines: DataFrame, caps: DataFrame) -> DataFrame:
+    """``lines`` with the type's cap, the discount beyond it and that times the list price; NULL for types without a cap."""
     joined = lines.join(F.broadcast(caps), "customer_type", "left")
     excess = F.when(F.col("cap_pct").isNotNull(),
                     F.greatest(F.col("discount_pct") - F.col("cap_pct"), F.lit(Decimal("0.00"))))
-    out = joined.withColumn("_excess", excess)
+    return joined.withColumn("_excess", excess).withColumn("_leak_exact", F.col("mrp") * F.col("_excess"))
+
+
+def excess_discount_lines(lines: DataFrame, caps: DataFrame) -> DataFrame:
+    """Discount beyond the type's cap per line and what it cost; NULL for types without a cap."""
+    out = excess_amounts(lines, caps)
     return out.select(
         "line_id", "customer_type", "discount_pct", "cap_pct",
         F.col("_excess").cast("double").alias("excess_pct"),
         ((F.col("mrp") * F.col("_excess")).cast("double") / F.lit(100.0)).alias("leakage"),
         F.coalesce(F.col("_excess") > 0, F.lit(False)).alias("over_cap"),
-        (F.col("mrp") * F.col("_excess")).alias("_leak_exact"),
+        "_leak_exact",
         *[c for c in ("store_id", "sale_date") if c in lines.columns])
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hallmark.operators import forecast as fc
-from hallmark.operators import reports
+from hallmark.operators import reconcile, reports
 from hallmark.operators import timeseries as ts
 from hallmark.plans import common
 from hallmark.plans.timeseries import HOLDOUT_YEAR, store_series
@@ -279,3 +279,21 @@ def category_holdout_accuracy(spark: SparkSession, root: str, out_dir: str | Non
     naive = ts.accuracy(months.withColumn("predicted", F.col("year_before")), by=by).select(*by, F.col("mape").alias("naive_mape"))
     return (totals.join(ts.accuracy(months, by=by), by).join(naive, by)
             .select(*by, "status", "actual_total", "rmse", "mae", "mape", "grade", "naive_mape"))
+
+
+def forecast_level_errors(series: DataFrame, year: int = HOLDOUT_YEAR) -> DataFrame:
+    """Errors of each level's forecast of ``year`` from the years before it, as it was and after all levels were made to add up."""
+    own = reconcile.forecasts(series, year)
+    found = [reconcile.level_errors(series, reconcile.stacked(levels, year)).withColumn("stage", F.lit(stage))
+             for stage, levels in (("own", own), ("adding up", reconcile.consistent(own)))]
+    return found[0].unionByName(found[1]).select("level", "stage", "abs_error_pct", "rmse")
+
+
+def consistent_sales_forecasts(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Forecasts of 2025 revenue for the chain, every store and every store's item categories that add up.
+
+    The same method's errors on 2024, from 2022 and 2023 only, are written as table ``forecast_level_errors``.
+    """
+    series = _fitted(spark, category_series(spark, root))
+    common.written(forecast_level_errors(series), "forecast_level_errors", out_dir)
+    return reconcile.stacked(reconcile.consistent(reconcile.forecasts(series, HOLDOUT_YEAR + 1)), HOLDOUT_YEAR + 1)

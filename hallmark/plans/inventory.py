@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hallmark.operators import inventory as inv
+from hallmark.operators import pricing as pr
+from hallmark.operators import reports
 from hallmark.operators.ingest import current_line_versions
 from hallmark.plans import common
 from hallmark.plans.common import CLEAN_LINES_SQL, CURRENT_LINES_SQL, POSITION_SQL
@@ -460,3 +462,33 @@ def saved_abc(spark: SparkSession, root: str, path: str, position: DataFrame | N
     rows = abc_classify(spark, root) if position is None else inv.abc_classify(position)
     rows.withColumn("inputs", F.lit(inputs)).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path).drop("inputs"), False
+
+
+def sales_stock_rollup(spark: SparkSession, root: str) -> DataFrame:
+    """Sales, discount, leakage and stock at every level from chain to SKU, to follow a total down to its cause."""
+    lines = common.sales(spark, root, ["store_id", "item_id", "transaction_id", "customer_type", "mrp", "discount_pct", "discount_amount", "final_price"])
+    excess = pr.excess_amounts(lines, pr.caps_table(spark))
+    return reports.drill_down(excess, common.position(spark, root), common.catalogue(spark, root))
+
+
+_DRILL_LEVELS = {"chain": 0, "store": 1, "metal": 2, "category": 3, "item": 4}
+_DRILL_KEYS = ("store_id", "metal", "item_category", "item_id")
+
+
+def _drill_level(name: str, n: int) -> str:
+    keys = ", ".join(k if i < n else f"NULL AS {k}" for i, k in enumerate(_DRILL_KEYS))
+    return f"""SELECT '{name}' AS level, {keys}, count(DISTINCT transaction_id) AS bills, CAST(coalesce(sum(final_price), 0) AS DECIMAL(28,2)) AS revenue,
+       CAST(coalesce(sum(discount_amount), 0) AS DECIMAL(28,2)) AS discount, coalesce(sum(leakage), 0) AS leakage,
+       CAST(coalesce(sum(stock_value), 0) AS DECIMAL(28,2)) AS stock_value, CAST(coalesce(sum(blocked_value), 0) AS DECIMAL(28,2)) AS blocked_value
+FROM a {"GROUP BY " + ", ".join(_DRILL_KEYS[:n]) if n else ""}"""
+
+
+SALES_STOCK_ROLLUP_SQL = f"""WITH {POSITION_SQL},
+a AS (SELECT store_id, k.metal, coalesce(k.item_category, 'Other') AS item_category, item_id, transaction_id, final_price, discount_amount,
+             CAST(mrp * greatest(discount_pct - CASE customer_type WHEN 'Walk-in' THEN 3 WHEN 'Wedding' THEN 8 WHEN 'Wholesale' THEN 12 END, 0)
+                  AS DOUBLE) / 100 * CASE WHEN customer_type IN ('Walk-in', 'Wedding', 'Wholesale') THEN 1 END AS leakage,
+             NULL AS stock_value, NULL AS blocked_value
+      FROM L LEFT JOIN catalogue k USING (item_id)
+      UNION ALL SELECT store_id, metal, item_category, item_id, NULL, NULL, NULL, NULL, stock_value,
+             CASE WHEN stock_status IN ('Excess', 'Dead Stock') THEN stock_value END FROM pos)
+""" + "\nUNION ALL ".join(_drill_level(name, n) for name, n in _DRILL_LEVELS.items())

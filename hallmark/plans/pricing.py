@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hallmark.operators import ingest, pricing as pr
+from hallmark.operators import ingest, pricing as pr, response
 from hallmark.operators.rates import rate_calendar
 from hallmark.plans import common
 from hallmark.plans.common import CLEAN_LINES_SQL, CURRENT_LINES_SQL
@@ -395,3 +395,11 @@ d AS (SELECT *, CAST(round((base + making) * 0.03, 2) AS DECIMAL(18,2)) AS gst F
 e AS (SELECT *, CAST(round((base + making + gst) * dp * 0.01, 2) AS DECIMAL(18,2)) AS discount FROM d)
 SELECT line_id, rate AS metal_rate_per_gram, base AS base_metal_value, making AS making_charges_amt, gst AS gst_amount,
        base + making + gst AS mrp, discount AS discount_amount, base + making + gst - discount AS final_price FROM e"""
+
+
+def discount_response(spark: SparkSession, root: str) -> DataFrame:
+    """How sales react to discounts per customer type, and what holding discounts to their caps would then save a year."""
+    lines = common.sales(spark, root, ["item_id", "customer_type", "sale_date", "quantity", "mrp", "discount_pct"])
+    caps = pr.caps_table(spark)
+    capped = lines.join(F.broadcast(caps.select("customer_type")), "customer_type", "left_semi")
+    return response.capping_effect(lines, caps, response.discount_response(capped))
