@@ -47,12 +47,19 @@ METAL_RATES = _schema(
     ("rate_per_gram", MONEY), ("published_at", T.TimestampNTZType()),
 )
 
+PURCHASE_RECEIPTS = _schema(
+    ("receipt_id", T.LongType()), ("store_id", T.LongType()), ("item_id", T.StringType()),
+    ("received_on", T.DateType()), ("recorded_at", T.TimestampNTZType()), ("pieces", T.LongType()),
+    ("cost_amount", MONEY),
+)
+
 TABLES = {
     "bill_lines": BILL_LINES,
     "stock_counts": STOCK_COUNTS,
     "catalogue": CATALOGUE,
     "customer_master": CUSTOMER_MASTER,
     "metal_rates": METAL_RATES,
+    "purchase_receipts": PURCHASE_RECEIPTS,
 }
 
 # Columns of the clean sales table: every bill line column plus its month.

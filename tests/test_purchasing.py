@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
-from hallmark.operators import customers, inventory, pricing, sales
+from hallmark.operators import customers, inventory, pricing, purchases, sales
 from hallmark.plans import forecast, inventory as inventory_jobs
 
 
@@ -64,3 +64,18 @@ def test_every_category_sold_in_training_has_a_forecast(spark, root):
     assert len({(r.store_id, r.item_category) for r in rows}) == len(rows) > 0
     assert all((r.rmse is not None) == (r.status == "ok") for r in rows)
     assert any(r.status == "ok" for r in rows)
+
+
+def test_lines_cost_what_their_pieces_cost(spark):
+    day = dt.date(2024, 1, 1)
+    receipts = spark.createDataFrame([(1, 1, "a", day, 2, Decimal("200")), (2, 1, "a", dt.date(2024, 6, 1), 3, Decimal("450"))],
+                                     "receipt_id long, store_id long, item_id string, received_on date, pieces long, cost_amount decimal(18,2)")
+    lines = spark.createDataFrame([("1", 1, "a", day, 1, Decimal("500")), ("2", 1, "a", day, 3, Decimal("500")), ("3", 1, "a", day, 2, Decimal("500")),
+                                   ("4", 1, "b", day, 2, Decimal("500"))],
+                                  "line_id string, store_id long, item_id string, sale_date date, quantity long, final_price decimal(18,2)")
+    margins = purchases.sales_margins(lines, receipts)
+    assert {r.line_id: tuple(r)[4:] for r in margins.collect()} == {
+        "1": (1, 100.0, 400.0), "2": (3, 400.0, 100.0), "3": (1, 150.0, None), "4": (0, 0.0, None)}
+    position = spark.createDataFrame([(1, "a", 4, 1.0), (1, "b", 4, 1.0)], "store_id long, item_id string, pieces long, monthly_sales double")
+    found = {r.item_id: r for r in purchases.stock_at_purchase_cost(position, margins, receipts).collect()}
+    assert found["a"].unit_cost == 137.5 and found["b"].unit_cost is None and found["b"].eoq is None

@@ -13,7 +13,8 @@ import pytest
 
 from tests.oracle import assert_matches
 
-MODULES = ["ingest", "items", "inventory", "pricing", "rates", "sales", "customers", "timeseries", "exports", "studies"]
+MODULES = ["ingest", "items", "inventory", "pricing", "rates", "sales", "customers", "timeseries", "exports", "studies",
+           "purchases"]
 
 
 def _pairs():
