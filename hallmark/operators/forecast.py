@@ -355,8 +355,9 @@ def fit_unconstrained_arima(x: np.ndarray, horizon: int = 12, s: int = SEASON, p
     nothing with variance ``prior_variance`` (in squared units of ``x``), and only months
     after its ``2 s + 3`` states have been seen count in the likelihood. Three years
     leave nine such months for five parameters, so the likelihood is flat: fits of almost
-    the same likelihood differ by several percent in the year's total. The result has the
-    fields of :func:`fit_seasonal_arima`.
+    the same likelihood differ by several percent in the year's total, and an explosive one can
+    leave all bounds. The search starts from no dependence at all and stays with the nearest optimum. The
+    result has the fields of :func:`fit_seasonal_arima`.
     """
     x, start_up = np.asarray(x, dtype=float), 2 * s + 3
     n = len(x)
@@ -374,8 +375,7 @@ def fit_unconstrained_arima(x: np.ndarray, horizon: int = 12, s: int = SEASON, p
             value = 0.5 * float(np.sum(np.log(2 * math.pi * f[start_up:]) + e[start_up:] ** 2 / f[start_up:]))
         return value if np.isfinite(value) else 1e300
 
-    u, value, done = min((_nelder_mead(objective, np.array([*start, 0.5]), 0.1, 1500) for start in
-                          ((0.0, 0.0, 0.0, 0.0), (0.1, -0.5, -0.5, 0.1))), key=lambda r: r[1])
+    u, value, done = _nelder_mead(objective, np.array([0.0, 0.0, 0.0, 0.0, 0.5]), 0.1, 1500)
     if value >= 1e300:
         return out | dict(status="likelihood failed")
     e, _, a, cov, step, seen, noise = _filtered(y, u[:4], u[4] ** 2 + 1e-12, prior, s)

@@ -266,7 +266,7 @@ def category_holdout_accuracy(spark: SparkSession, root: str, out_dir: str | Non
     models = _fitted(spark, fc.seasonal_models(series.filter(F.col("period") < F.lit(dt.date(HOLDOUT_YEAR, 1, 1))), HORIZON, by=by))
     last = {n: F.max(F.when(F.col("month_index") == n, F.col("value"))) for n in (12, 24)}
     steady = series.groupBy(*by).agg((last[24] - last[12]).alias("change")).join(
-        models.filter("forecast is null and status <> 'too short'").select(*by), by, "left_semi")
+        models.filter("status = 'constant'").select(*by), by, "left_semi")
     months = ts.seasonal_naive(series, by=by).filter(F.year("period") == HOLDOUT_YEAR).withColumnRenamed("predicted", "year_before")
     months = (months.join(fc.model_forecast(models, by=by), [*by, "period"], "left").join(steady, by, "left")
               .join(models.select(*by, "status"), by)

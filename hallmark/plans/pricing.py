@@ -381,7 +381,8 @@ def price_lines(spark: SparkSession, root: str) -> DataFrame:
     """Price every sale line from weight, board rate, making charge and discount, as a till does for a new line."""
     lines = common.sales(spark, root, ["line_id", "metal", "sale_date", "weight_grams", "making_charges_pct", "discount_pct"])
     rates = ingest.current_metal_rates(read_table(spark, root, "metal_rates"))
-    return pr.price_lines(lines, rate_calendar(rates, F.lit(common.YEAR_END)))
+    last_sale = read_table(spark, root, "bill_lines").select(F.max("sale_date")).scalar()
+    return pr.price_lines(lines, rate_calendar(rates, last_sale))
 
 
 PRICE_LINES_SQL = f"""WITH {CLEAN_LINES_SQL},

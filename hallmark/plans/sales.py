@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hallmark.functions.calendar import calendar_columns
 from hallmark.functions.columns import pct, ratio
+from hallmark.functions.display import display_columns
 from hallmark.operators import customers as cu, sales as sa
 from hallmark.plans import common
 from hallmark.plans.common import CLEAN_LINES_SQL
@@ -250,3 +252,20 @@ p AS (SELECT a.item_id AS item_a, b.item_id AS item_b, count(*) AS bills
 SELECT item_a, item_b, bills, bills / x.n AS confidence_a_b, bills / y.n AS confidence_b_a,
        bills * (SELECT count(DISTINCT transaction_id) FROM L)::DOUBLE / (x.n::DOUBLE * y.n) AS lift
 FROM p JOIN n x ON x.item_id = item_a JOIN n y ON y.item_id = item_b"""
+
+
+def item_month_labels(spark: SparkSession, root: str) -> DataFrame:
+    """Each SKU's monthly revenue and weight as charts and reports print them: month names, short item labels, lakhs and kilograms."""
+    lines = common.sales(spark, root, ["item_id", "sale_date", "final_price", "weight_grams"])
+    months = lines.groupBy("item_id", "sale_month").agg(F.sum("final_price").alias("revenue"), F.sum("weight_grams").alias("weight"))
+    named = months.join(common.catalogue(spark, root).select("item_id", "item_name", "metal"), "item_id", "left")
+    return display_columns(calendar_columns(named, "sale_month"), "revenue", "item_name", "metal", "weight").select(
+        "item_id", "year_month", "month_abbr", "item_label", "revenue_lakhs", "revenue_text", "weight_kg")
+
+
+ITEM_MONTH_LABELS_SQL = f"""WITH {CLEAN_LINES_SQL},
+m AS (SELECT item_id, sale_month, sum(final_price) AS revenue, sum(weight_grams) AS weight FROM L GROUP BY ALL)
+SELECT m.item_id, strftime(sale_month, '%Y-%m') AS year_month, strftime(sale_month, '%b') AS month_abbr,
+       substring(item_name, 1, 20) || ' (' || substring(metal, 1, 1) || ')' AS item_label, CAST(revenue AS DOUBLE) / 1e5 AS revenue_lakhs,
+       'Rs. ' || format('{{:,}}', CAST(round_even(CAST(revenue AS DOUBLE), 0) AS BIGINT)) AS revenue_text, CAST(weight AS DOUBLE) / 1000 AS weight_kg
+FROM m LEFT JOIN catalogue USING (item_id)"""

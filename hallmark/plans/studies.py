@@ -121,7 +121,7 @@ def final_report_analysis(spark: SparkSession, root: str, out_dir: str | None =
     """Per store: backtest accuracy, residual tests and EOQ shortfall; writes every table behind them.
 
     Writes ACF and PACF, residual diagnostics (Shapiro-Wilk, Ljung-Box,
-    residual ACF, Q-Q points), the holdout backtest and its accuracy, the
+    residual ACF, Q-Q points, histogram), the holdout backtest and its accuracy, the
     RFM segments with their summary, and the EOQ table of class-A items.
     """
     out = out_dir or work_dir(spark, "final-report")
@@ -132,6 +132,7 @@ def final_report_analysis(spark: SparkSession, root: str, out_dir: str | None =
     racf = ts.acf(forecast._residual_series(residuals), max_lag=forecast.LJUNG_BOX_LAGS, cap_by_length=False)
     ljung = _write(forecast.fc.ljung_box(racf, residuals, forecast.LJUNG_BOX_LAGS), f"{out}/ljung_box")
     _write(forecast.fc.qq_points(residuals), f"{out}/qq_points")
+    _write(forecast.fc.residual_distribution(residuals), f"{out}/residual_distribution")
     backtest = _write(forecast.holdout_backtest(spark, root), f"{out}/holdout_backtest")
     accuracy = _write(ts.accuracy(backtest), f"{out}/forecast_accuracy")
     _write(customers.rfm_segments(spark, root), f"{out}/rfm_segments")
