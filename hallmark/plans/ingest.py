@@ -1,12 +1,14 @@
 """Ingest jobs: clean sales table with quarantine, current stock counts and daily board rates.
 
-Each job writes keyed tables that later batches merge into (see
-:mod:`hallmark.sources.keyed`), so a late batch, a re-sent batch or a run
-restarted after a failure all end in the same tables.
+Each job writes its input as a batch of a table that later batches are added to (see
+:mod:`hallmark.sources.batches`). The latest version of a key holds, so a late batch, a re-sent
+batch or a run restarted after a failure all give the same rows.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -15,7 +17,7 @@ from hallmark.operators import ingest
 from hallmark.schemas import BILL_LINES, METAL_RATES, STOCK_COUNTS
 from hallmark.session import work_dir
 from hallmark.sources import read_table
-from hallmark.sources.keyed import merge_keyed, read_keyed
+from hallmark.sources.batches import read_batches, write_batch
 
 SALES_SCHEMA = T.StructType(BILL_LINES.fields + [T.StructField("sale_month", T.DateType(), True)])
 LINE_STATE_SCHEMA = T.StructType(
@@ -28,33 +30,58 @@ RATES_SCHEMA = T.StructType([METAL_RATES[c] for c in ("rate_date", "metal", "pur
                                                       "published_at")])
 
 
-def sales_paths(out_dir: str) -> tuple[str, str]:
-    return f"{out_dir}/sales", f"{out_dir}/quarantine"
+#: Reason of the rows that take a line out of the month it stood in before.
+MOVED = "moved"
+_OLD = ["recorded_at", "store_id", "sale_date", "customer_id", "sale_month"]
 
 
-def ingest_line_batch(spark: SparkSession, raw: DataFrame, out_dir: str) -> None:
-    """Merge a batch of raw bill lines into the sales and quarantine tables under ``out_dir``.
+def line_changes(spark: SparkSession, raw: DataFrame, out_dir: str, batch_id: int) -> DataFrame:
+    """The lines that a batch of raw bill lines changes, with the version stored before as ``old`` (NULL for new lines).
 
-    The latest ``recorded_at`` per ``line_id`` decides: a valid version goes
-    to ``sales``, an invalid one to ``quarantine`` with its reason, and the
-    other table loses the line.
+    Re-sent and outdated versions change nothing. Of the stored lines, only ids and the columns of ``old`` are read.
     """
     versions = ingest.classify_versions(ingest.current_line_versions(raw))
-    sales_path, quarantine_path = sales_paths(out_dir)
-    targets = {"sales": (sales_path, F.col("reject_reason").isNull()),
-               "quarantine": (quarantine_path, F.col("reject_reason").isNotNull())}
-    merge_keyed(spark, versions, targets, ["line_id"], F.col("recorded_at"), LINE_STATE_SCHEMA, "sale_month")
+    stored = read_batches(spark, f"{out_dir}/sales", LINE_STATE_SCHEMA, before=batch_id)
+    stored = stored.where(F.coalesce("reject_reason", F.lit("")) != MOVED).join(versions.select("line_id"), "line_id", "left_semi")
+    old = ingest.latest_by(stored, ["line_id"], "recorded_at", _OLD).select("line_id", F.struct(*_OLD).alias("old"))
+    return versions.join(old, "line_id", "left").where("old is null or recorded_at > old.recorded_at")
+
 
+def write_changes(changes: DataFrame, out_dir: str, batch_id: int) -> None:
+    """Add the lines of :func:`line_changes` to the sales table.
+
+    A month's partition tells by itself which lines stand in it: where a correction changes a line's month, a row
+    in the month before takes it out there.
+    """
+    columns = LINE_STATE_SCHEMA.fieldNames()
+    left = changes.where("old.sale_month <> sale_month").withColumns({"sale_month": F.col("old.sale_month"), "reject_reason": F.lit(MOVED)})
+    write_batch(changes.select(*columns).unionByName(left.select(*columns)), f"{out_dir}/sales", batch_id, "sale_month")
 
-def read_sales(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The clean sales table written by :func:`ingest_line_batch`, in its declared column order."""
-    sales_path, _ = sales_paths(out_dir)
-    return read_keyed(spark, sales_path, LINE_STATE_SCHEMA).select(*SALES_SCHEMA.fieldNames())
+
+def ingest_line_batch(spark: SparkSession, raw: DataFrame, out_dir: str, batch_id: int = 0) -> None:
+    """Add a batch of raw bill lines to the sales table under ``out_dir``.
+
+    The latest ``recorded_at`` per ``line_id`` decides. An invalid version is kept with its reason and
+    hides older valid ones.
+    """
+    write_changes(line_changes(spark, raw, out_dir, batch_id), out_dir, batch_id)
+
+
+def _current(spark: SparkSession, out_dir: str, months: Sequence | None = None) -> DataFrame:
+    rows = read_batches(spark, f"{out_dir}/sales", LINE_STATE_SCHEMA)
+    if months is not None:
+        rows = rows.where(F.col("sale_month").isin(list(months)))
+    return ingest.latest_by(rows, ["line_id", "sale_month"], "recorded_at", [c for c in LINE_STATE_SCHEMA.fieldNames() if c not in ("line_id", "sale_month")])
+
+
+def read_sales(spark: SparkSession, out_dir: str, months: Sequence | None = None) -> DataFrame:
+    """The clean sales lines, of some months or all: the latest version of each line, where it is valid."""
+    return _current(spark, out_dir, months).where("reject_reason is null").select(*SALES_SCHEMA.fieldNames())
 
 
 def read_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
-    _, quarantine_path = sales_paths(out_dir)
-    return read_keyed(spark, quarantine_path, LINE_STATE_SCHEMA)
+    """Lines whose latest version is invalid, with the reason."""
+    return _current(spark, out_dir).where(F.col("reject_reason") != MOVED).select(*LINE_STATE_SCHEMA.fieldNames())
 
 
 def ingest_bill_lines(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
@@ -82,21 +109,25 @@ SELECT * REPLACE (
 FROM cur WHERE quantity > 0 AND discount_pct BETWEEN 0 AND 100 AND final_price = mrp - discount_amount"""
 
 
-def ingest_count_batch(spark: SparkSession, raw: DataFrame, path: str) -> None:
-    """Merge stock counts: per (store, SKU, count date) the latest ``counted_at`` (then ``count_id``) holds."""
-    merge_keyed(spark, raw, {"stock": (path, F.lit(True))}, ["store_id", "item_id", "count_date"],
-                F.struct("counted_at", "count_id"), STOCK_SCHEMA, "count_date")
+def ingest_count_batch(raw: DataFrame, path: str, batch_id: int = 0) -> None:
+    """Add a batch of stock counts to the stock table."""
+    write_batch(raw.select(*STOCK_SCHEMA.fieldNames()), path, batch_id, "count_date")
 
 
 STOCK_COLUMNS = ["store_id", "item_id", "count_date", "count_id", "counted_at", "current_stock_pcs",
                  "total_stock_weight", "current_rate", "last_purchase_date"]
 
 
+def read_stock(spark: SparkSession, path: str) -> DataFrame:
+    """Current stock: per (store, SKU, count date) the latest ``counted_at`` (then ``count_id``) holds."""
+    return ingest.current_stock_counts(read_batches(spark, path, STOCK_SCHEMA)).select(*STOCK_COLUMNS)
+
+
 def ingest_stock_counts(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """The current stock table: one valid count per store, SKU and count date."""
     path = f"{out_dir or work_dir(spark, 'stock')}/stock"
-    ingest_count_batch(spark, read_table(spark, root, "stock_counts"), path)
-    return read_keyed(spark, path, STOCK_SCHEMA).select(*STOCK_COLUMNS)
+    ingest_count_batch(read_table(spark, root, "stock_counts"), path)
+    return read_stock(spark, path)
 
 
 INGEST_STOCK_COUNTS_SQL = """SELECT store_id, item_id, count_date, count_id, counted_at, current_stock_pcs,
@@ -105,18 +136,16 @@ FROM stock_counts
 QUALIFY row_number() OVER (PARTITION BY store_id, item_id, count_date ORDER BY counted_at DESC, count_id DESC) = 1"""
 
 
-def ingest_rate_batch(spark: SparkSession, raw: DataFrame, path: str) -> None:
-    """Merge board rates: per (day, metal, purity) the last non-NULL publication holds."""
-    published = raw.filter(F.col("rate_per_gram").isNotNull())
-    merge_keyed(spark, published, {"rates": (path, F.lit(True))}, ["rate_date", "metal", "purity"],
-                F.col("published_at"), RATES_SCHEMA, None)
+def ingest_rate_batch(raw: DataFrame, path: str, batch_id: int = 0) -> None:
+    """Add a batch of board rates to the rate table."""
+    write_batch(raw.where("rate_per_gram is not null").select(*RATES_SCHEMA.fieldNames()), path, batch_id)
 
 
 def ingest_metal_rates(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """The daily rate table: the last publication per day and rate series; gaps stay gaps."""
     path = f"{out_dir or work_dir(spark, 'rates')}/rates"
-    ingest_rate_batch(spark, read_table(spark, root, "metal_rates"), path)
-    return read_keyed(spark, path, RATES_SCHEMA)
+    ingest_rate_batch(read_table(spark, root, "metal_rates"), path)
+    return ingest.current_metal_rates(read_batches(spark, path, RATES_SCHEMA)).select(*RATES_SCHEMA.fieldNames())
 
 
 INGEST_METAL_RATES_SQL = """SELECT rate_date, metal, purity, rate_per_gram, published_at FROM metal_rates

@@ -14,7 +14,7 @@ from hallmark.plans import common
 from hallmark.plans.common import CLEAN_LINES_SQL, CURRENT_LINES_SQL, POSITION_SQL
 from hallmark.session import checkpoint_root
 from hallmark.sources import read_table
-from hallmark.sources.keyed import path_exists
+from hallmark.sources.batches import path_exists
 from hallmark.sources.tables import files_state
 
 

@@ -1,39 +1,35 @@
 """Continuous ingest of till lines and stock counts, and the tables derived from them.
 
-Every job reads a folder of arriving Parquet files with Structured Streaming
-and handles each micro-batch in ``foreachBatch``:
-
-1. the batch's line versions are merged into the keyed sales and quarantine
-   tables (latest ``recorded_at`` per ``line_id`` wins, see
-   :mod:`hallmark.sources.keyed`);
-2. a derived job then recomputes only what the batch touched -- the days,
-   lines or store-months of the new versions *and* of the versions they
-   replace -- from the merged sales table, and merges those rows into its
-   own keyed table, dropping rows that no longer have any sales.
-
-No watermark is set, so a line recorded months after its sale, or a
-correction of it, is applied like any other. Progress lives in the query's
-checkpoint folder. What a batch touches is saved under its id before the
-first table changes, so a batch replayed after a stop restates the same days,
-lines and months although the versions it replaced are gone.
+Every job reads a folder of arriving Parquet files with Structured Streaming and handles
+each micro-batch in ``foreachBatch``:
+
+1. the batch's new line versions are added to the sales table as a partition of their own;
+2. a derived job restates only what the batch touched -- the days, lines or store-months of the
+   new versions *and* of those they replace -- and adds these rows to its own table, where
+   the latest batch holds.
+
+What a batch writes depends only on its rows and on earlier batches, so repeating it after a stop
+gives the same tables (see :mod:`hallmark.sources.batches`). No watermark is set: a
+line recorded months after its sale, or a correction of it, is applied like any other. Progress lives
+in the query's checkpoint folder; a new progress folder needs new output tables.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from hallmark.operators import pricing as pr
 from hallmark.operators.customers import new_repeat_customers
-from hallmark.plans.ingest import (LINE_STATE_SCHEMA, STOCK_COLUMNS, STOCK_SCHEMA, ingest_count_batch,
-                                   ingest_line_batch, read_sales, sales_paths)
+from hallmark.operators.ingest import latest_by
+from hallmark.plans.ingest import ingest_count_batch, ingest_line_batch, line_changes, read_sales, write_changes
 from hallmark.plans.sales import line_totals, summarize_months, with_customer_counts
 from hallmark.schemas import BILL_LINES, STOCK_COUNTS
 from hallmark.session import checkpoint_root
-from hallmark.sources.keyed import finish_merges, merge_keyed, partitions_of, path_exists, read_keyed
+from hallmark.sources.batches import read_batches, write_batch
 
 Handler = Callable[[DataFrame, int], None]
 
@@ -76,256 +72,139 @@ def run_stream(stream: DataFrame, handler: Handler, checkpoint_dir: str,
     query.awaitTermination()
 
 
-def _batched(spark: SparkSession, body: Callable[[DataFrame, int], None], *tables: str) -> Handler:
-    """Keep the micro-batch cached while ``body`` reads it several times; finish stopped merges into ``tables`` first."""
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        checkpoint_root(spark)
-        finish_merges(spark, *tables)
-        batch.persist()
-        try:
-            body(batch, batch_id)
-        finally:
-            batch.unpersist()
-    return handle
-
-
-def _saved(spark: SparkSession, out_dir: str, name: str, batch_id: int, rows: Callable[[], DataFrame]) -> DataFrame:
-    """What was saved under this batch's id, or ``rows()``, saved now.
-
-    Batch ids start anew with a new progress folder, so the stream's own id is part of the name.
-    """
-    stream = spark.sparkContext.getLocalProperty("sql.streaming.queryId") or "direct"
-    path = f"{out_dir}/batches/{name}/{stream}/{batch_id}"
-    if not path_exists(spark, f"{path}/_SUCCESS"):
-        rows().write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(path)
-    return spark.read.parquet(path)
-
-
-# --------------------------------------------------------------- raw tables
+# ---------------------------------------------------------------- raw tables
 
 def sales_handler(spark: SparkSession, out_dir: str) -> Handler:
-    """Merge each batch of line versions into the sales and quarantine tables."""
-    return _batched(spark, lambda batch, _: ingest_line_batch(spark, batch, out_dir))
+    """Add each batch of line versions to the sales table."""
+    return lambda batch, batch_id: ingest_line_batch(spark, batch, out_dir, batch_id)
 
 
-def stock_handler(spark: SparkSession, stock_path: str) -> Handler:
-    """Merge each batch of stock counts into the current stock table."""
-    return _batched(spark, lambda batch, _: ingest_count_batch(spark, batch, stock_path))
+def stock_handler(stock_path: str) -> Handler:
+    """Add each batch of stock counts to the stock table."""
+    return lambda batch, batch_id: ingest_count_batch(batch, stock_path, batch_id)
 
 
-def read_stock(spark: SparkSession, stock_path: str) -> DataFrame:
-    return read_keyed(spark, stock_path, STOCK_SCHEMA).select(*STOCK_COLUMNS)
+def _applied(spark: SparkSession, batch: DataFrame, out_dir: str, batch_id: int) -> DataFrame:
+    """Add a batch to the sales table and return the lines it changed, kept for the derived tables."""
+    checkpoint_root(spark)
+    changes = line_changes(spark, batch, out_dir, batch_id).checkpoint()
+    write_changes(changes, out_dir, batch_id)
+    return changes
 
 
-def _touched_versions(spark: SparkSession, batch: DataFrame, batch_id: int, out_dir: str, name: str,
-                      cols: list[str]) -> DataFrame:
-    """``cols`` of the batch's lines: the arriving versions and the stored versions they may replace.
-
-    Stored versions are read from the months that hold the batch's lines only. The rows are saved
-    before the merge rewrites the tables they came from.
-    """
-    def rows() -> DataFrame:
-        finish_merges(spark, *sales_paths(out_dir))
-        keys = batch.select("line_id").distinct()
-        months = partitions_of(spark, sales_paths(out_dir), keys, ["line_id"], LINE_STATE_SCHEMA, "sale_month")
-        out = batch.select(*cols)
-        for path in sales_paths(out_dir):
-            if path_exists(spark, path):
-                stored = read_keyed(spark, path, LINE_STATE_SCHEMA).filter(F.col("sale_month").isin(months))
-                out = out.unionByName(stored.join(keys, "line_id", "left_semi").select(*cols))
-        return out.distinct()
-    return _saved(spark, out_dir, name, batch_id, rows)
+def _touched(changes: DataFrame, *columns: str) -> DataFrame:
+    """Different values of ``columns`` in the changed lines, before and after."""
+    old = changes.where("old is not null").select(*(F.col(f"old.{c}").alias(c) for c in columns))
+    return changes.select(*columns).union(old).distinct()
 
 
-def _months_of(df: DataFrame, date_col: str) -> list:
-    """Distinct months of ``date_col``: bounded by the calendar, used to prune partitions."""
-    return [r[0] for r in df.select(F.trunc(date_col, "month")).distinct().collect() if r[0] is not None]
+def _sales_of(spark: SparkSession, out_dir: str, touched: DataFrame) -> DataFrame:
+    """Clean lines of the months in ``touched``: the calendar bounds their number."""
+    return read_sales(spark, out_dir, [r[0] for r in touched.select("sale_month").distinct().collect()])
 
 
-def _merge_view(spark: SparkSession, rows: DataFrame, path: str, key: list[str], keep: Column,
-                partition_col: str) -> None:
-    cols = [c for c in rows.columns if c != partition_col] + [partition_col]
-    schema = T.StructType([rows.schema[c] for c in cols])
-    merge_keyed(spark, rows.select(*cols), {"view": (path, keep)}, key, None, schema,
-                partition_col)
+def _latest(spark: SparkSession, path: str, schema: str, key: list[str], before: int | None = None) -> DataFrame:
+    """A derived table as of its last batch, or as it stood before a given one."""
+    layout = T.StructType.fromDDL(schema)
+    rows = read_batches(spark, path, layout, before)
+    return latest_by(rows, key, "batch_id", [c for c in layout.fieldNames() if c not in key]).select(*layout.fieldNames())
 
 
 # ---------------------------------------------------------- daily revenue
 
-DAILY_COLUMNS = ["store_id", "sale_date", "revenue", "lines", "bills"]
+DAILY_SCHEMA = "store_id long, sale_date date, revenue decimal(28,2), lines long, bills long"
 
 
 def daily_revenue_handler(spark: SparkSession, out_dir: str) -> Handler:
     """Keep daily revenue, lines and bills per store current, restating every touched day."""
-    daily_path = f"{out_dir}/daily_store_revenue"
-
-    def body(batch: DataFrame, batch_id: int) -> None:
-        touched = _touched_versions(spark, batch, batch_id, out_dir, "days", ["store_id", "sale_date"])
-        ingest_line_batch(spark, batch, out_dir)
-        months = _months_of(touched, "sale_date")
-        lines = read_sales(spark, out_dir).filter(F.col("sale_month").isin(months)) \
-            .join(touched, ["store_id", "sale_date"], "left_semi")
-        days = lines.groupBy("store_id", "sale_date").agg(
-            F.sum("final_price").cast("decimal(28,2)").alias("revenue"), F.count(F.lit(1)).alias("lines"),
-            F.count_distinct("transaction_id").alias("bills"))
-        rows = touched.join(days, ["store_id", "sale_date"], "left").select(
-            "store_id", "sale_date", "revenue", F.coalesce("lines", F.lit(0)).alias("lines"),
-            F.coalesce("bills", F.lit(0)).alias("bills"), F.lit(batch_id).cast("long").alias("batch_id"),
-            F.trunc("sale_date", "month").alias("sale_month"))
-        _merge_view(spark, rows, daily_path, ["store_id", "sale_date"], F.col("lines") > 0, "sale_month")
-
-    return _batched(spark, body, daily_path)
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        days = _touched(_applied(spark, batch, out_dir, batch_id), "store_id", "sale_date", "sale_month")
+        keys = ["store_id", "sale_date"]
+        sums = _sales_of(spark, out_dir, days).join(days, keys, "left_semi").groupBy(*keys).agg(
+            F.sum("final_price").cast("decimal(28,2)").alias("revenue"), F.count("*").alias("lines"), F.count_distinct("transaction_id").alias("bills"))
+        write_batch(days.select(*keys).join(sums, keys, "left"), f"{out_dir}/daily_store_revenue", batch_id)
+    return handle
 
 
 def read_daily_revenue(spark: SparkSession, out_dir: str) -> DataFrame:
-    path = f"{out_dir}/daily_store_revenue"
-    schema = T.StructType([T.StructField("store_id", T.LongType()), T.StructField("sale_date", T.DateType()),
-                           T.StructField("revenue", T.DecimalType(28, 2)), T.StructField("lines", T.LongType()),
-                           T.StructField("bills", T.LongType()), T.StructField("batch_id", T.LongType()),
-                           T.StructField("sale_month", T.DateType())])
-    return read_keyed(spark, path, schema).select(*DAILY_COLUMNS)
+    """Days with sales; one that lost its last line drops out."""
+    return _latest(spark, f"{out_dir}/daily_store_revenue", DAILY_SCHEMA, ["store_id", "sale_date"]).where("lines > 0")
 
 
 # ---------------------------------------------------------- leakage alerts
 
-ALERT_COLUMNS = ["line_id", "store_id", "sale_date", "customer_type", "discount_pct", "cap_pct", "leakage"]
+ALERT_SCHEMA = ("line_id string, store_id long, sale_date date, customer_type string, discount_pct decimal(5,2), cap_pct decimal(5,2), "
+                "leakage double, over_cap boolean")
 
 
 def leakage_alert_handler(spark: SparkSession, out_dir: str) -> Handler:
     """Raise an alert per line over its type's cap; withdraw it when a newer version is not.
 
-    Besides the current alert table, each batch appends its raised and
-    withdrawn alerts to ``alert_events`` (one partition per batch id,
-    rewritten whole on a replay) for whoever must be notified.
+    Besides the current alerts, each batch adds those it raised and withdrew to ``alert_events``, for whoever must be notified.
     """
-    alerts_path, events_path = f"{out_dir}/leakage_alerts", f"{out_dir}/alert_events"
     caps = pr.caps_table(spark)
 
-    def body(batch: DataFrame, batch_id: int) -> None:
-        touched = _touched_versions(spark, batch, batch_id, out_dir, "lines", ["line_id", "sale_date"])
-        keys = touched.select("line_id").distinct()
-        # A replay must withdraw what stood before the batch, not what its first run left.
-        before = _saved(spark, out_dir, "alerts", batch_id, lambda: read_alerts(spark, out_dir).join(
-            keys, "line_id", "left_semi").select("line_id") if path_exists(spark, alerts_path) else keys.limit(0))
-        ingest_line_batch(spark, batch, out_dir)
-        months = _months_of(touched, "sale_date")
-        lines = read_sales(spark, out_dir).filter(F.col("sale_month").isin(months)) \
-            .join(keys, "line_id", "left_semi") \
-            .select("line_id", "store_id", "sale_date", "customer_type", "discount_pct", "mrp")
-        excess = pr.excess_discount_lines(lines, caps)
-        rows = keys.join(excess, "line_id", "left").select(
-            *ALERT_COLUMNS, F.coalesce("over_cap", F.lit(False)).alias("over_cap"),
-            F.lit(batch_id).cast("long").alias("batch_id"), F.trunc("sale_date", "month").alias("sale_month"))
-        rows = rows.checkpoint(eager=True)
-        was = before.withColumn("_was", F.lit(True))
-        events = rows.join(was, "line_id", "left").select(
-            "line_id", "store_id", "sale_date", "customer_type", "discount_pct", "cap_pct", "leakage",
-            F.when(F.col("over_cap"), F.lit("raise")).when(F.col("_was"), F.lit("withdraw")).alias("action"),
-            F.lit(batch_id).cast("long").alias("batch_id"))
-        (events.filter(F.col("action").isNotNull()).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(events_path))
-        _merge_view(spark, rows, alerts_path, ["line_id"], F.col("over_cap"), "sale_month")
-
-    return _batched(spark, body, alerts_path)
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        changes = _applied(spark, batch, out_dir, batch_id)
+        excess = pr.excess_discount_lines(changes, caps).select("line_id", "cap_pct", "leakage", "over_cap")
+        over = F.col("over_cap") & F.col("reject_reason").isNull()
+        rows = changes.join(excess, "line_id").withColumn("over_cap", over).select(*T.StructType.fromDDL(ALERT_SCHEMA).fieldNames())
+        raised = _latest(spark, f"{out_dir}/leakage_alerts", ALERT_SCHEMA, ["line_id"], batch_id).where("over_cap").select("line_id", F.lit(True).alias("was"))
+        action = F.when(F.col("over_cap"), "raise").when(F.col("was"), "withdraw")
+        events = rows.join(raised, "line_id", "left").withColumn("action", action).where("action is not null").drop("was", "over_cap")
+        write_batch(events, f"{out_dir}/alert_events", batch_id)
+        write_batch(rows, f"{out_dir}/leakage_alerts", batch_id)
+    return handle
 
 
 def read_alerts(spark: SparkSession, out_dir: str) -> DataFrame:
-    schema = T.StructType([BILL_LINES["line_id"], BILL_LINES["store_id"], BILL_LINES["sale_date"],
-                           BILL_LINES["customer_type"], BILL_LINES["discount_pct"],
-                           T.StructField("cap_pct", T.DecimalType(5, 2)), T.StructField("leakage", T.DoubleType()),
-                           T.StructField("over_cap", T.BooleanType()), T.StructField("batch_id", T.LongType()),
-                           T.StructField("sale_month", T.DateType())])
-    return read_keyed(spark, f"{out_dir}/leakage_alerts", schema).select(*ALERT_COLUMNS)
+    return _latest(spark, f"{out_dir}/leakage_alerts", ALERT_SCHEMA, ["line_id"]).where("over_cap").drop("over_cap")
 
 
 # ---------------------------------------------------------- monthly summary
 
-SUMMARY_LINE_COLUMNS = ["store_id", "sale_date", "sale_month", "transaction_id", "customer_id", "metal",
-                        "quantity", "weight_grams", "final_price", "mrp", "discount_amount",
-                        "making_charges_amt", "gst_amount"]
+PRESENCE_SCHEMA = "customer_id long, store_id long, sale_month date, lines long"
 
 
 def monthly_summary_handler(spark: SparkSession, out_dir: str) -> Handler:
     """Keep the per-store monthly summary current, restating every month a batch can change.
 
-    A month changes when one of its lines changes, and also when a customer
-    who bought in it gains (or loses) an earlier first purchase anywhere in
-    the chain, turning new into repeat. Two keyed tables carry this:
+    A month changes when one of its lines changes, and also when a customer who bought in it gains (or loses) an
+    earlier first purchase anywhere in the chain, turning new into repeat. Three tables carry this:
 
-    * ``customer_months`` - one row per (customer, store, month) with the
-      number of current valid lines, merged from the batch's touched
-      versions (a month-pruned read of the sales table);
-    * ``monthly_summary`` - restated for the months of touched lines (line
-      totals from their own lines) and for every store-month where a
-      touched customer bought (customer counts from ``customer_months``;
-      their line totals are kept as stored).
+    * ``month_totals`` - line totals, restated for the months of changed lines;
+    * ``customer_months`` - the lines each customer has in a store and month, restated for the customers of changed lines;
+    * ``month_buyers`` - new and repeat customers, restated for all months in which one of these customers bought.
 
-    So a batch reads in full only the sales lines of the months it touches. To find
-    them it looks through the line ids of the whole history.
+    So only the sales lines of touched months are read; customers' histories come from the second, much smaller table.
     """
-    summary_path, presence_path = f"{out_dir}/monthly_summary", f"{out_dir}/customer_months"
-    keys = ["store_id", "sale_month"]
-
-    def body(batch: DataFrame, batch_id: int) -> None:
-        touched = _touched_versions(spark, batch, batch_id, out_dir, "customers", ["store_id", "sale_date", "customer_id"]) \
-            .withColumn("sale_month", F.trunc("sale_date", "month"))
-        ingest_line_batch(spark, batch, out_dir)
-        months = _months_of(touched, "sale_date")
-        sales = read_sales(spark, out_dir).filter(F.col("sale_month").isin(months)).select(*SUMMARY_LINE_COLUMNS)
-        batch_col = F.lit(batch_id).cast("long").alias("batch_id")
-
-        triples = touched.where(F.col("customer_id").isNotNull()) \
-            .select("customer_id", "store_id", "sale_month").distinct()
-        counted = sales.join(triples, ["customer_id", "store_id", "sale_month"], "left_semi") \
-            .groupBy("customer_id", "store_id", "sale_month").agg(F.count(F.lit(1)).alias("lines"))
-        presence_rows = triples.join(counted, ["customer_id", "store_id", "sale_month"], "left") \
-            .select("customer_id", "store_id", F.coalesce("lines", F.lit(0)).alias("lines"), batch_col,
-                    "sale_month")
-        _merge_view(spark, presence_rows, presence_path, ["customer_id", "store_id", "sale_month"],
-                    F.col("lines") > 0, "sale_month")
-        presence = read_keyed(spark, presence_path, PRESENCE_SCHEMA).select("customer_id", *keys)
-
-        line_cells = touched.select(*keys).distinct()
-        customers = triples.select("customer_id").distinct()
-        cells = line_cells.unionByName(presence.join(customers, "customer_id", "left_semi").select(*keys)) \
-            .distinct().checkpoint(eager=True)
-        in_cells = presence.join(cells, keys, "left_semi")
-        histories = presence.join(in_cells.select("customer_id").distinct(), "customer_id", "left_semi")
-        buyers = new_repeat_customers(histories, by=("store_id",)).join(cells, keys, "left_semi")
-
-        fresh = line_cells.join(line_totals(sales.join(line_cells, keys, "left_semi")), keys, "left")
-        line_cols = fresh.columns
-        kept = cells.join(line_cells, keys, "left_anti")
-        if path_exists(spark, summary_path):
-            stored = read_monthly_summary(spark, out_dir, summary_schema(spark)).select(*line_cols)
-            kept = kept.join(stored, keys, "left")
-        else:
-            kept = kept.select(*keys, *[F.lit(None).cast(fresh.schema[c].dataType).alias(c)
-                                        for c in line_cols if c not in keys])
-        rows = with_customer_counts(fresh.unionByName(kept.select(*line_cols)), buyers) \
-            .withColumn("batch_id", F.lit(batch_id).cast("long"))
-        _merge_view(spark, rows, summary_path, keys,
-                    F.coalesce(F.col("total_transactions") > 0, F.lit(False)), "sale_month")
-
-    return _batched(spark, body, summary_path, presence_path)
-
-
-PRESENCE_SCHEMA = T.StructType([T.StructField("customer_id", T.LongType()), T.StructField("store_id", T.LongType()),
-                                T.StructField("lines", T.LongType()), T.StructField("batch_id", T.LongType()),
-                                T.StructField("sale_month", T.DateType())])
-
-
-def read_monthly_summary(spark: SparkSession, out_dir: str, schema: T.StructType) -> DataFrame:
-    """The summary table; ``schema`` is the summary's row layout (see :func:`summary_schema`)."""
-    return read_keyed(spark, f"{out_dir}/monthly_summary", schema).drop("batch_id")
-
-
-def summary_schema(spark: SparkSession) -> T.StructType:
-    """Stored layout of the summary table: summary columns, batch id, then the month partition."""
-    empty = spark.createDataFrame([], T.StructType([BILL_LINES[c] if c in BILL_LINES.fieldNames()
-                                                    else T.StructField(c, T.DateType())
-                                                    for c in SUMMARY_LINE_COLUMNS]))
-    cols = summarize_months(empty).schema
-    fields = [f for f in cols.fields if f.name != "sale_month"]
-    return T.StructType(fields + [T.StructField("batch_id", T.LongType()),
-                                  T.StructField("sale_month", T.DateType())])
+    cell, triple = ["store_id", "sale_month"], ["customer_id", "store_id", "sale_month"]
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        touched = _touched(_applied(spark, batch, out_dir, batch_id), *triple)
+        cells = touched.select(*cell).distinct()
+        sales = _sales_of(spark, out_dir, cells).join(cells, cell, "left_semi")
+        write_batch(cells.join(line_totals(sales), cell, "left"), f"{out_dir}/month_totals", batch_id)
+
+        known = touched.where("customer_id is not null")
+        counts = sales.groupBy(*triple).agg(F.count("*").alias("lines"))
+        write_batch(known.join(counts, triple, "left").fillna(0, ["lines"]), f"{out_dir}/customer_months", batch_id)
+        bought = _latest(spark, f"{out_dir}/customer_months", PRESENCE_SCHEMA, triple).where("lines > 0").select(*triple)
+        theirs = bought.join(known.select("customer_id").distinct(), "customer_id", "left_semi").select(*cell)
+        changed = cells.union(theirs).distinct().checkpoint()
+        buyers = bought.join(changed, cell, "left_semi").select("customer_id").distinct()
+        counted = new_repeat_customers(bought.join(buyers, "customer_id", "left_semi"), by=("store_id",))
+        write_batch(changed.join(counted, cell, "left"), f"{out_dir}/month_buyers", batch_id)
+    return handle
+
+
+def read_monthly_summary(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The summary of every store and month with sales, as :func:`hallmark.plans.sales.monthly_sales_summary` gives it."""
+    columns = ("store_id", "sale_date", "transaction_id", "customer_id", "metal", "quantity", "weight_grams", "final_price", "mrp",
+               "discount_amount", "making_charges_amt", "gst_amount")
+    lines = spark.createDataFrame([], T.StructType([*(BILL_LINES[c] for c in columns), T.StructField("sale_month", T.DateType())]))
+    cell, held = ["store_id", "sale_month"], []
+    for name, like in (("month_totals", line_totals(lines)), ("month_buyers", new_repeat_customers(lines, by=("store_id",)))):
+        rows = read_batches(spark, f"{out_dir}/{name}", like.schema)
+        held.append(latest_by(rows, cell, "batch_id", [c for c in like.columns if c not in cell]))
+    return with_customer_counts(held[0].where("total_transactions > 0"), held[1]).select(*summarize_months(lines).columns)
