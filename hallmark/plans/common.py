@@ -6,10 +6,14 @@ import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from hallmark.operators import ingest, inventory
+from hallmark.schemas import BILL_LINES
 from hallmark.session import work_dir
 from hallmark.sources import read_table
+from hallmark.sources.batches import path_exists
+from hallmark.sources.tables import files_state
 
 # Sales history span and year-end count date of the chain's data.
 HISTORY_MONTHS = 36
@@ -17,10 +21,36 @@ YEAR_END = dt.date(2024, 12, 31)
 
 
 def sales(spark: SparkSession, root: str, columns: Sequence[str] | None = None) -> DataFrame:
-    """Clean sales lines (latest valid version per line) with the ``columns`` a job needs."""
+    """Clean sales lines (latest valid version per line) with the ``columns`` a job needs.
+
+    They come from the table of :func:`publish_sales` if it was made from the present bill lines, so that
+    no job has to shuffle the history by line again. Otherwise the raw lines are cleaned here.
+    """
+    if path_exists(spark, f"{root}/clean_sales") and path_exists(spark, f"{_clean_path(spark, root)}/_SUCCESS"):
+        rows = spark.read.schema(T.StructType([*BILL_LINES.fields, T.StructField("sale_month", T.DateType())])).parquet(_clean_path(spark, root))
+        wanted = list(columns or ingest.LINE_COLUMNS)
+        return rows.select("line_id", *(c for c in wanted if c != "line_id"), *(["sale_month"] if "sale_date" in wanted else []))
     return ingest.clean_lines(read_table(spark, root, "bill_lines"), columns)
 
 
+def _clean_path(spark: SparkSession, root: str) -> str:
+    return f"{root}/clean_sales/{files_state(spark, root, ['bill_lines'])}"
+
+
+def publish_sales(spark: SparkSession, root: str) -> str:
+    """Clean the bill lines once for all jobs, into a table by month below ``root``; returns its folder.
+
+    The folder is named after the state of the bill-line files. Once these change, jobs clean the raw
+    lines again until the table is published anew.
+    """
+    path = _clean_path(spark, root)
+    rows = ingest.clean_lines(read_table(spark, root, "bill_lines"))
+    # Only a write of the whole folder leaves the mark of a complete table.
+    (rows.hint("rebalance", "sale_month").write.mode("overwrite").option("partitionOverwriteMode", "static")
+     .partitionBy("sale_month").parquet(path))
+    return path
+
+
 def catalogue(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "catalogue")
 
