@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hallmark.llm.common import bit_table, maybe_in, mixed, read_table, stored
+from hallmark.llm.common import bit_table, maybe_in, mixed, read_table, stored, with_keys
 
 #: Most bytes in the short runs that name a window.
 SHORT = 32
@@ -122,9 +122,12 @@ def repeated_passages(docs: DataFrame, least: int = 120) -> DataFrame:
 def without_repeats(docs: DataFrame, least: int = 120) -> DataFrame:
     """``docs`` with the repeated passages cut out of ``text``; other columns stay as they are.
 
-    A character of which a passage holds only some bytes stays.
+    A character of which a passage holds only some bytes stays. Rows that share a doc_id keep their texts, since
+    their passages cannot be told apart.
     """
-    spans = repeated_passages(docs, least).groupBy("doc_id").agg(F.collect_list(F.struct("start", "n_bytes")).alias("_spans"))
+    shared = docs.groupBy("doc_id").agg(F.count("*").alias("n")).where("n > 1").select("doc_id")
+    spans = repeated_passages(docs, least).join(shared, "doc_id", "left_anti").groupBy("doc_id").agg(
+        F.collect_list(F.struct("start", "n_bytes")).alias("spans"))
 
     @F.pandas_udf("string")
     def kept(text: pd.Series, spans: pd.Series) -> pd.Series:
@@ -142,7 +145,8 @@ def without_repeats(docs: DataFrame, least: int = 120) -> DataFrame:
             return data.decode("utf-8", "ignore")
         return pd.Series([one(*x) for x in zip(text, spans, strict=True)], dtype=object)
 
-    return docs.join(spans, "doc_id", "left").withColumn("text", kept("text", "_spans")).select(docs.columns)
+    rows = with_keys(docs, doc_id=F.col("doc_id"), text=F.col("text")).join(spans, "doc_id", "left").withColumn("text", kept("text", "spans"))
+    return rows.select(*((F.col("text") if c == "text" else F.col(f"row.`{c}`")).alias(c) for c in docs.columns))
 
 
 def document_passages(spark: SparkSession, root: str) -> DataFrame:

@@ -7,7 +7,7 @@ from collections.abc import Callable
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hallmark.session import checkpoint_root, work_dir
@@ -38,6 +38,11 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root}/{name}.parquet")
 
 
+def with_keys(docs: DataFrame, **keys: Column) -> DataFrame:
+    """The rows of ``docs`` as one column ``row`` beside keys of our own, so that no names can clash; ``row.*`` gives them back."""
+    return docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"), *(c.alias(name) for name, c in keys.items()))
+
+
 def word_hashes(text: str | None) -> np.ndarray:
     """A 64-bit hash of every word: lower-case A-Z, split on ASCII white space."""
     words = (text or "").encode("utf-8", "surrogatepass").lower().split()

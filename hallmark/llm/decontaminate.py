@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hallmark.llm.common import bit_table, maybe_in, mixed, read_table, stored, word_hashes
+from hallmark.llm.common import bit_table, maybe_in, mixed, read_table, stored, with_keys, word_hashes
 
 #: Positions that count (1) and that are ignored (0).
 MASKS = ("11111111", "1101100101011", "1110010110111", "101110100111001")
@@ -97,7 +97,7 @@ def without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``docs`` without the rows whose text holds a passage of ``benchmark``, whatever their doc_id."""
     key = F.xxhash64("text")
     found = leaks(docs.select(key.alias("doc_id"), "text"), benchmark).select(F.col("doc_id").alias("_key")).distinct()
-    return docs.withColumn("_key", key).join(found, "_key", "left_anti").select(docs.columns)
+    return with_keys(docs, _key=key).join(found, "_key", "left_anti").select("row.*")
 
 
 def document_leaks(spark: SparkSession, root: str) -> DataFrame:

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hallmark.llm.common import cut, read_table, stored
+from hallmark.llm.common import cut, read_table, stored, with_keys
 
 #: Documents that one step of the reduction rounds together, on average.
 BLOCK = 128
@@ -108,16 +108,15 @@ def copies(docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), total: float
 def mix(docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), total: float = 1.5, most: float = 2, seed: int = 7) -> DataFrame:
     """The mixed corpus: rows of ``docs`` as often as ``copies`` takes them, with the columns of ``docs``."""
     size = F.coalesce(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
-    keys = {"_id": F.col("doc_id").cast("long"), "_of": F.col("source"), "_size": size}
+    keys = ["id", "of", "size"]
+    rows = with_keys(docs, id=F.col("doc_id").cast("long"), of=F.col("source"), size=size, text=F.xxhash64("text"))
     # Rows that agree in id, source and size are numbered, so that each gets its own count.
-    number = F.row_number().over(Window.partitionBy(*keys).orderBy(F.xxhash64("text")))
+    rows = rows.withColumn("no", F.row_number().over(Window.partitionBy(*keys).orderBy("text"))).alias("d")
     taken = copies(docs, weights, total, most, seed).select(
-        F.col("doc_id").alias("_id"), F.col("source").alias("_of"), F.col("size").alias("_size"), "copies")
-    taken = taken.withColumn("_no", F.row_number().over(Window.partitionBy(*keys).orderBy("copies"))).where("copies > 0")
-    rows, taken = docs.withColumns(keys).withColumn("_no", number).alias("d"), taken.alias("t")
-    same = [F.col(f"d.{k}").eqNullSafe(F.col(f"t.{k}")) for k in (*keys, "_no")]
-    return rows.join(taken, same).select(*(F.col(f"d.`{c}`") for c in docs.columns), F.explode(
-        F.sequence(F.lit(1), "t.copies")).alias("_copy")).drop("_copy")
+        F.col("doc_id").alias("id"), F.col("source").alias("of"), "size", "copies")
+    taken = taken.withColumn("no", F.row_number().over(Window.partitionBy(*keys).orderBy("copies"))).where("copies > 0").alias("t")
+    same = [F.col(f"d.{k}").eqNullSafe(F.col(f"t.{k}")) for k in (*keys, "no")]
+    return rows.join(taken, same).select("d.row", F.explode(F.sequence(F.lit(1), "t.copies")).alias("copy")).select("row.*")
 
 
 def document_mix(spark: SparkSession, root: str) -> DataFrame:

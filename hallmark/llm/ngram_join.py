@@ -16,8 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hallmark.llm.common import (bit_table, linked_groups, maybe_in, read_table, shingle_hashes, stored,
-                                 word_hashes)
+from hallmark.llm.common import bit_table, linked_groups, maybe_in, read_table, shingle_hashes, stored, with_keys, word_hashes
 
 #: An n-gram is put late in the order if so many documents read together hold it, and last at the second number.
 OFTEN = (2, 8)
@@ -120,10 +119,18 @@ def _same_document(rows: DataFrame) -> DataFrame:
 def one_per_group(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """``docs`` with one document, the one of smallest doc_id, of each group that ``ngram_groups`` finds.
 
-    Rows without doc_id stay. Of rows that repeat the smallest doc_id all stay.
+    Texts are told apart by themselves, so different texts under one doc_id are different documents. A row
+    without doc_id stays only where its group has no other. Of a repeated row all copies stay, as do texts without words.
     """
-    gone = ngram_groups(docs, size, percent).where("component_id <> doc_id").select("doc_id").distinct()
-    return docs.join(gone, "doc_id", "left_anti")
+    text = F.xxhash64("text")
+    groups = ngram_groups(docs.select(text.alias("doc_id"), "text"), size, percent).where("n_shingles > 0").select(
+        F.col("doc_id").alias("text_id"), "component_id").distinct()
+    # Rows without an id come after all others.
+    place = docs.select(F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", text.alias("text_id")).alias("place"))
+    kept = place.join(groups, F.col("place.text_id") == F.col("text_id")).groupBy("component_id").agg(F.min("place").alias("place"))
+    gone = groups.select("text_id", "component_id").join(kept, "component_id").select("text_id", F.col("place").alias("first"))
+    rows = with_keys(docs, text_id=text, id=F.col("doc_id")).join(gone, "text_id", "left")
+    return rows.where("first is null or first.text_id = text_id and first.doc_id <=> id").select("row.*")
 
 
 def document_groups(spark: SparkSession, root: str) -> DataFrame:

@@ -201,3 +201,37 @@ def test_empty_tables(spark):
     assert not decontaminate.leaks(none, none.select(F.col("doc_id").alias("item_id"), "text")).collect()
     assert not toxicity.toxicity(none, none, none.select("doc_id", F.lit(1).alias("toxic"))).collect()
     assert not vector_search.top_k(none.select(F.col("doc_id").alias("vec_id"), F.array("n").alias("v")), F.lit(True), 5).collect()
+
+
+def test_quote_marks_count_only_where_a_value_starts():
+    for tag in ("<p title=it's>", '<p><img alt="5" tall">', "<p a='x>y' b=\"u>'v\">", '<p data-x="1"" \' c>'):
+        assert [t for t, _, _ in html_extract.blocks(f"{tag}Don't lose this.</p><p>Nor 'this'.</p>")] == ["Don't lose this.", "Nor 'this'."]
+    assert len(html_extract.blocks("<p " + 'a="' * 30000)) == 1  # an unfinished tag is read as text
+
+
+CLASHING = "doc_id long, text string, source string, _id long, _of string, _key string, row string, gone string, id string, spans string"
+
+
+def clashing(spark, rows: list):
+    """Documents whose further columns have the names that an operator might give its own."""
+    return spark.createDataFrame([(i, t, "s", 1, "a", "b", "c", "d", "e", "f") for i, t in rows], CLASHING)
+
+
+def test_different_texts_under_one_id_are_all_kept(spark):
+    rng = random.Random(11)
+    a, b, c = (prose(rng, 90) for _ in range(3))
+    docs = clashing(spark, [(1, a), (1, b), (2, a), (3, a + " more"), (4, c), (None, c), (None, b), (None, None), (5, ""), (6, "")])
+    kept = ngram_join.one_per_group(docs)
+    assert kept.columns == docs.columns
+    assert sorted(map(repr, (tuple(r)[:2] for r in kept.collect()))) == sorted(map(repr, [(1, a), (1, b), (4, c), (None, None), (5, ""), (6, "")]))
+    cut = {(r.doc_id, r.text) for r in chunk_dedup.without_repeats(docs).collect()}
+    assert {(1, a), (1, b), (4, c)} <= cut and (2, a) not in cut
+
+
+def test_columns_of_any_name_come_back_unchanged(spark):
+    rng = random.Random(12)
+    docs = clashing(spark, [(i, prose(rng, 60) + "\n" + "A line that stands in every one of these texts.") for i in range(12)])
+    bench = spark.createDataFrame([(1, docs.first().text)], "item_id long, text string")
+    for found in (mixing.mix(docs), decontaminate.without_leaks(docs, bench), line_dedup.without_repeated_lines(docs), chunk_dedup.without_repeats(docs)):
+        assert found.columns == docs.columns
+        assert {tuple(r)[3:] for r in found.collect()} == {(1, "a", "b", "c", "d", "e", "f")}
