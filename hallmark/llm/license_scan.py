@@ -39,6 +39,21 @@ def _runs(of: Column, size: int) -> Column:
                        lambda x: F.concat_ws(" ", *(x[f"w{k}"] for k in range(size))))
 
 
+def paragraphs_of(text: Column) -> Column:
+    """The paragraphs of a text: its lines, but lines of 45 to 100 characters are joined with a next one of up to 100, as wrapped text."""
+    return F.split(F.regexp_replace(text, r"(?m)^([^\r\n]{45,100})\r?\n(?=[^\r\n]{0,99}\S[ \t]*(?:\r?\n|\z))", "$1 "), "\n")
+
+
+def _shares(statements: Column) -> Column:
+    """For each statement, given by its word pairs, the share of them that the column ``pairs`` holds."""
+    return F.transform(statements, lambda s: F.size(F.array_intersect(s, "pairs")) / F.size(F.array_distinct(s)))
+
+
+def _pairs_of(family: str) -> Column:
+    """The word pairs of each known statement of a family."""
+    return F.array(*(F.array(*(F.lit(" ".join(p)) for p in zip(s.split(), s.split()[1:]))) for s in STATEMENTS[family]))
+
+
 def fit(paragraphs: DataFrame) -> tuple[PipelineModel, float]:
     """The fitted model, and the probability that 95 percent of held-out statements reach for their family."""
     spark = paragraphs.sparkSession
@@ -50,8 +65,11 @@ def fit(paragraphs: DataFrame) -> tuple[PipelineModel, float]:
     plain = paragraphs.where(~F.col("text").rlike(legal))
     share = min(1.0, ORDINARY / max(plain.count(), 1))
     plain = plain.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < share * (1 << 20)).select(
-        F.lit(NONE).alias("family"), "text", F.lit(0).alias("variant"), F.slice(words(F.col("text")), 1, 400).alias("words"))
-    rows = stored(rows.union(plain).withColumn("pairs", _runs(F.col("words"), 2)), "licence-training")
+        F.lit(NONE).alias("family"), "text", F.lit(0).alias("variant"), words(F.col("text")).alias("words"))
+    rows = rows.union(plain).withColumn("pairs", _runs(F.col("words"), 2))
+    # Licence texts without any of the words above are no ordinary text either.
+    licence = F.greatest(*(F.array_max(_shares(_pairs_of(family))) for family in STATEMENTS)) >= 0.6
+    rows = stored(rows.where((F.col("variant") > 0) | ~licence), "licence-training")
     held = (F.col("variant") % 4 == 2)
     terms = rows.where(F.col("family") != NONE)
     one = CountVectorizer(inputCol="words", outputCol="a", binary=True, vocabSize=2000).fit(terms)
@@ -68,21 +86,19 @@ def fit(paragraphs: DataFrame) -> tuple[PipelineModel, float]:
 def licences(docs: DataFrame, alike: float = 0.6) -> DataFrame:
     """Licence paragraphs: (doc_id, paragraph, family, probability, similarity), paragraphs counted from 0.
 
-    A paragraph is a line. ``similarity`` is the largest share of a known statement's
+    A paragraph is a line, or several that ``paragraphs_of`` joins. ``similarity`` is the largest share of a known statement's
     word pairs that it holds; below ``alike``, or where the model is less sure than
     it is of known statements, the family is ``unknown``. NULL and empty texts have
     no paragraphs; repeated rows each give their rows.
     """
-    lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("paragraph", "text")).where("text rlike '[A-Za-z]'")
+    lines = docs.select("doc_id", F.posexplode(paragraphs_of(F.col("text"))).alias("paragraph", "text")).where("text rlike '[A-Za-z]'")
     model, sure = fit(lines.select("text"))
     labels = model.stages[-1].getLabels()
     found = lines.withColumn("words", words(F.col("text"))).drop("text").withColumn("pairs", _runs(F.col("words"), 2))
     found = model.transform(found).where(F.col("family") != NONE).select(
         "doc_id", "paragraph", "family", "pairs", F.array_max(vector_to_array("probability")).alias("probability"))
-    known = F.create_map(*(x for family in labels if family != NONE for x in (F.lit(family), F.array(*(
-        F.array(*(F.lit(" ".join(p)) for p in zip(s.split(), s.split()[1:]))) for s in STATEMENTS[family])))))
-    shares = F.transform(known[F.col("family")], lambda s: F.size(F.array_intersect(s, "pairs")) / F.size(F.array_distinct(s)))
-    found = found.withColumn("similarity", F.array_max(shares))
+    known = F.create_map(*(x for family in labels if family != NONE for x in (F.lit(family), _pairs_of(family))))
+    found = found.withColumn("similarity", F.array_max(_shares(known[F.col("family")])))
     return found.select("doc_id", "paragraph", F.when((F.col("similarity") >= alike) & (F.col("probability") >= sure), F.col("family"))
                         .otherwise(UNKNOWN).alias("family"), "probability", "similarity")
 

@@ -28,6 +28,10 @@ STATEMENTS = {
         "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met",
         "use of this source code is governed by a bsd style license",
     ),
+    "isc": (
+        "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted",
+        "licensed under the isc license",
+    ),
     "mpl": (
         "this source code form is subject to the terms of the mozilla public license v 2 0",
         "licensed under the mozilla public license version 2 0",
