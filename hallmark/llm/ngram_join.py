@@ -20,15 +20,23 @@ from hallmark.llm.common import bit_table, linked_groups, maybe_in, read_table,
 
 #: An n-gram is put late in the order if so many documents read together hold it, and last at the second number.
 OFTEN = (2, 8)
-#: Fragments in which overlaps are counted, and finer ones of which only the sizes are compared.
-FRAGMENTS, BINS = 8, 128
+#: Fragments in which overlaps are counted.
+FRAGMENTS = 8
+#: 64-bit words of a set's marks: one bit for each bin of n-grams, set where the bin holds an odd number.
+MARKS = 8
+
+
+def odd_bins(grams: np.ndarray) -> np.ndarray:
+    """The marks of a set of n-gram hashes."""
+    counts = np.bincount((grams >> np.uint64(8)).astype(np.int64) % (64 * MARKS), minlength=64 * MARKS)
+    return np.packbits((counts & 1).astype(np.uint8)).view(np.int64)
 
 
 def _sets(docs: DataFrame, size: int) -> DataFrame:
-    """(doc_id, n, digest, sizes, frequent0, frequent1) of every document.
+    """(doc_id, n, digest, marks, frequent0, frequent1) of every document.
 
-    Equal sets have equal digests; without words the digest is NULL. ``sizes``
-    counts the n-grams in each bin. One row of each batch names, in ``frequent0`` and ``frequent1``, the n-grams that several documents of the batch hold.
+    Equal sets have equal digests; without words the digest is NULL. Where the ``marks``
+    of two sets differ, one of them has an n-gram that the other lacks. One row of each batch names, in ``frequent0`` and ``frequent1``, the n-grams that several documents of the batch hold.
     """
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -37,9 +45,9 @@ def _sets(docs: DataFrame, size: int) -> DataFrame:
             yield pd.DataFrame({
                 "doc_id": batch["doc_id"], "n": [len(s) for s in sets],
                 "digest": [hashlib.blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None for s in sets],
-                "sizes": [np.bincount((s >> np.uint64(57)).astype(int), minlength=BINS) for s in sets],
+                "marks": [odd_bins(s) for s in sets],
                 **{f"frequent{k}": ([held[n >= least].view(np.int64)] + [None] * len(sets))[:len(sets)] for k, least in enumerate(OFTEN)}})
-    return docs.mapInPandas(read, "doc_id long, n long, digest binary, sizes array<int>, frequent0 array<long>, frequent1 array<long>")
+    return docs.mapInPandas(read, "doc_id long, n long, digest binary, marks array<long>, frequent0 array<long>, frequent1 array<long>")
 
 
 def ngram_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
@@ -56,7 +64,7 @@ def ngram_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame
     docs, spark = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"), docs.sparkSession
     sets = stored(_sets(docs, size), "ngram-sets")
     heads = sets.where("doc_id is not null and digest is not null").groupBy("digest").agg(F.min("doc_id").alias("doc_id"))
-    nodes = stored(sets.select("doc_id", "digest", "n", "sizes").join(heads, ["doc_id", "digest"], "left_semi")
+    nodes = stored(sets.select("doc_id", "digest", "n", "marks").join(heads, ["doc_id", "digest"], "left_semi")
                    .withColumnRenamed("doc_id", "node").dropDuplicates(["node", "digest"]), "ngram-nodes")
     # A wrong entry of these tables changes only which pairs are looked at: any order finds all links.
     frequent = [spark.sparkContext.broadcast(bit_table(sets.select(F.explode(c)))) for c in ("frequent0", "frequent1")]
@@ -93,12 +101,12 @@ def ngram_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame
                     .join(nodes.select("node"), "node", "left_semi").distinct(), "ngram-shared")
 
     def verify(pairs: DataFrame) -> DataFrame:
-        """Pairs that reach the threshold: first by the sizes of their bins, then by the summed overlaps of their fragments."""
+        """Pairs that reach the threshold: first by their marks, then by the summed overlaps of their fragments."""
         least = F.ceil(percent * (F.col("na") + F.col("nb")) / (100 + percent))
-        most = F.aggregate(F.zip_with("sa", "sb", lambda x, y: F.least(x, y)), F.lit(0), lambda s, x: s + x)
-        own = nodes.select("node", "n", "sizes")
-        near = stored(pairs.join(own.toDF("a", "na", "sa"), "a").join(own.toDF("b", "nb", "sb"), "b")
-                      .where((F.least("na", "nb") >= least) & (most >= least)).select("a", "b", "na", "nb"), "ngram-pairs")
+        differ = sum(F.bit_count(F.col("ma")[k].bitwiseXOR(F.col("mb")[k])) for k in range(MARKS))
+        own = nodes.select("node", "n", "marks")
+        near = stored(pairs.join(own.toDF("a", "na", "ma"), "a").join(own.toDF("b", "nb", "mb"), "b")
+                      .where((F.least("na", "nb") >= least) & (F.col("na") + F.col("nb") - differ >= 2 * least)).select("a", "b", "na", "nb"), "ngram-pairs")
         parts = stored(texts_of(near.select("a").union(near.select("b")).distinct(), segments,
                                 "node long, fragment int, grams array<long>"), "ngram-segments")
         both = (near.join(parts.toDF("a", "fragment", "ga"), "a").join(parts.toDF("b", "fragment", "gb"), ["b", "fragment"]))
