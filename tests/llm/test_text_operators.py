@@ -4,10 +4,14 @@ from __future__ import annotations
 
 import hashlib
 import random
+import re
+import textwrap
 from collections import Counter
 from itertools import combinations
 
+import duckdb
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -106,6 +110,26 @@ def test_one_of_each_group_of_lines_stays(spark):
     assert kept[4] is None and kept[6] == "--\n--"
 
 
+def test_nearly_equal_lines_are_found(spark, root):
+    """Recall on the lines of real documents against the edit distance of all pairs, and on copies with one changed letter."""
+    lines = duckdb.sql(f"""with l as (select distinct unnest(string_split(text, chr(10))) as line from '{root}/documents.parquet')
+        select line from l where length(line) between 60 and 250 order by line""").fetchall()
+    rng, texts = random.Random(12), [line for line, in lines]
+    real = len(texts)
+    for text in texts[:300]:
+        words = text.split(" ")
+        k = rng.choice([k for k, w in enumerate(words) if len(w) > 4] or [0])
+        texts.append(" ".join([*words[:k], words[k][:2] + "x" + words[k][3:], *words[k + 1:]]))
+    gone = {r.doc_id for r in line_dedup.removed_lines(table(spark, texts)).collect()}
+    assert sum(k in gone for k in range(real, real + 300)) >= 285
+    con = duckdb.connect()
+    plain = pd.DataFrame({"id": range(real), "t": [re.sub(r"[\W_]+", " ", t.lower()).strip() for t in texts[:real]]})
+    con.register("plain", plain)
+    near = con.execute("""select a.id, b.id from plain a join plain b on a.id < b.id and least(length(a.t), length(b.t)) >= 0.8 * greatest(length(a.t), length(b.t))
+        where levenshtein(a.t, b.t) <= floor(0.2 * greatest(length(a.t), length(b.t)) + 1e-9)""").fetchall()
+    assert len(near) > 10 and sum(a in gone or b in gone for a, b in near) >= 0.9 * len(near)
+
+
 def test_benchmark_passages_are_found_with_replaced_words(spark):
     rng = random.Random(6)
     items = [prose(rng, 40) for _ in range(5)]
@@ -185,6 +209,20 @@ def test_a_head_ends_without_its_end_tag():
     assert [text for text, _, _ in html_extract.blocks(f"{title}\nBare words.<p>More words.")] == ["Bare words.", "More words."]
 
 
+def test_wrapped_licence_texts_are_found(spark):
+    """Texts wrapped at 80 columns, in a corpus that holds little else."""
+    known = {"mit": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation "
+                    "files (the \"Software\"), to deal in the Software without restriction.",
+             "bsd": "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following "
+                    "conditions are met:",
+             "isc": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, "
+                    "provided that the above copyright notice appears in all copies."}
+    rng, names = random.Random(8), [*known] * 10
+    texts = [f"{prose(rng, 40)}\n\n{textwrap.fill(known[name], 80)}\n\n{prose(rng, 30)}" for name in names]
+    found = license_scan.licences(table(spark, [*texts, *(textwrap.fill(prose(rng, 60), 80) for _ in range(15))])).collect()
+    assert sorted((r.doc_id, r.family) for r in found) == list(enumerate(names))
+
+
 def test_licence_families(spark):
     rng = random.Random(9)
     docs = table(spark, [f"{prose(rng, 30)}\nReleased under the MIT License.", f"All rights reserved.\n{prose(rng, 20)}",
