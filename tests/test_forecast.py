@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import time
 
 import numpy as np
 import pytest
@@ -62,6 +63,20 @@ def test_unfittable_series_report_why():
     assert fc.fit_seasonal_arima(np.full(36, 5.0))["status"] == "constant"
 
 
+def test_many_series_are_fitted_side_by_side():
+    rng = np.random.default_rng(11)
+    season = 1 + 0.3 * np.sin(np.arange(36) * np.pi / 6)
+    series = [1e5 * season[:n] + rng.normal(0, 2e4, n) for n in (24, 36) * 200] + [np.arange(10.0)]
+    start = time.process_time()
+    found = fc.fit_seasonal_arimas(series)
+    assert time.process_time() - start < 60
+    assert found[-1]["status"] == "too short" and len(found) == len(series)
+    for i in (0, 1, 398, 399):
+        alone = fc.fit_seasonal_arima(series[i])
+        assert found[i]["loglik"] == pytest.approx(alone["loglik"], abs=1e-4)
+        assert len(found[i]["forecast"]) == 12 and len(found[i]["residuals"]) == len(series[i])
+
+
 def test_adf_statistic_is_the_lagged_level_t_ratio():
     x = np.cumsum(np.random.default_rng(11).normal(size=80))
     res = fc.adf_values(x, max_lag=0)
