@@ -53,9 +53,11 @@ def write_changes(changes: DataFrame, out_dir: str, batch_id: int) -> None:
     A month's partition tells by itself which lines stand in it: where a correction changes a line's month, a row
     in the month before takes it out there.
     """
-    columns = LINE_STATE_SCHEMA.fieldNames()
-    left = changes.where("old.sale_month <> sale_month").withColumns({"sale_month": F.col("old.sale_month"), "reject_reason": F.lit(MOVED)})
-    write_batch(changes.select(*columns).unionByName(left.select(*columns)), f"{out_dir}/sales", batch_id, "sale_month")
+    # Both rows of such a line come from one pass, so that the changes are not worked out twice.
+    here, before = F.struct("sale_month", "reject_reason"), F.struct(F.col("old.sale_month").alias("sale_month"), F.lit(MOVED).alias("reject_reason"))
+    places = F.when(F.col("old.sale_month") != F.col("sale_month"), F.array(here, before)).otherwise(F.array(here))
+    rows = changes.withColumn("place", F.explode(places)).withColumns({c: F.col(f"place.{c}") for c in ("sale_month", "reject_reason")})
+    write_batch(rows.select(*LINE_STATE_SCHEMA.fieldNames()), f"{out_dir}/sales", batch_id, "sale_month")
 
 
 def ingest_line_batch(spark: SparkSession, raw: DataFrame, out_dir: str, batch_id: int = 0) -> None:
@@ -67,16 +69,24 @@ def ingest_line_batch(spark: SparkSession, raw: DataFrame, out_dir: str, batch_i
     write_changes(line_changes(spark, raw, out_dir, batch_id), out_dir, batch_id)
 
 
-def _current(spark: SparkSession, out_dir: str, months: Sequence | None = None) -> DataFrame:
+def _current(spark: SparkSession, out_dir: str, months: Sequence | None = None, columns: Sequence[str] | None = None) -> DataFrame:
+    key, wanted = ["line_id", "sale_month"], list(columns or SALES_SCHEMA.fieldNames())
+    carried = [c for c in LINE_STATE_SCHEMA.fieldNames() if c not in key and (c in wanted or c == "reject_reason")]
     rows = read_batches(spark, f"{out_dir}/sales", LINE_STATE_SCHEMA)
     if months is not None:
         rows = rows.where(F.col("sale_month").isin(list(months)))
-    return ingest.latest_by(rows, ["line_id", "sale_month"], "recorded_at", [c for c in LINE_STATE_SCHEMA.fieldNames() if c not in ("line_id", "sale_month")])
+    # A batch has a line once in each month, so only several batches can hold versions to choose from.
+    if len(rows.select("batch_id").distinct().take(2)) < 2:
+        return rows.select(*key, *carried)
+    return ingest.latest_by(rows, key, "recorded_at", carried)
 
 
-def read_sales(spark: SparkSession, out_dir: str, months: Sequence | None = None) -> DataFrame:
-    """The clean sales lines, of some months or all: the latest version of each line, where it is valid."""
-    return _current(spark, out_dir, months).where("reject_reason is null").select(*SALES_SCHEMA.fieldNames())
+def read_sales(spark: SparkSession, out_dir: str, months: Sequence | None = None, columns: Sequence[str] | None = None) -> DataFrame:
+    """The clean sales lines, of some months or all: the latest version of each line, where it is valid.
+
+    ``columns`` limits what is read and carried to these columns.
+    """
+    return _current(spark, out_dir, months, columns).where("reject_reason is null").select(*(columns or SALES_SCHEMA.fieldNames()))
 
 
 def read_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
