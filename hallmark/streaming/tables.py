@@ -16,7 +16,7 @@ in the query's checkpoint folder; a new progress folder needs new output tables.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -98,9 +98,9 @@ def _touched(changes: DataFrame, *columns: str) -> DataFrame:
     return changes.select(*columns).union(old).distinct()
 
 
-def _sales_of(spark: SparkSession, out_dir: str, touched: DataFrame) -> DataFrame:
-    """Clean lines of the months in ``touched``: the calendar bounds their number."""
-    return read_sales(spark, out_dir, [r[0] for r in touched.select("sale_month").distinct().collect()])
+def _sales_of(spark: SparkSession, out_dir: str, touched: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Some columns of the clean lines of the months in ``touched``: the calendar bounds their number."""
+    return read_sales(spark, out_dir, [r[0] for r in touched.select("sale_month").distinct().collect()], columns)
 
 
 def _latest(spark: SparkSession, path: str, schema: str, key: list[str], before: int | None = None) -> DataFrame:
@@ -120,7 +120,7 @@ def daily_revenue_handler(spark: SparkSession, out_dir: str) -> Handler:
     def handle(batch: DataFrame, batch_id: int) -> None:
         days = _touched(_applied(spark, batch, out_dir, batch_id), "store_id", "sale_date", "sale_month")
         keys = ["store_id", "sale_date"]
-        sums = _sales_of(spark, out_dir, days).join(days, keys, "left_semi").groupBy(*keys).agg(
+        sums = _sales_of(spark, out_dir, days, [*keys, "transaction_id", "final_price"]).join(days, keys, "left_semi").groupBy(*keys).agg(
             F.sum("final_price").cast("decimal(28,2)").alias("revenue"), F.count("*").alias("lines"), F.count_distinct("transaction_id").alias("bills"))
         write_batch(days.select(*keys).join(sums, keys, "left"), f"{out_dir}/daily_store_revenue", batch_id)
     return handle
@@ -163,6 +163,9 @@ def read_alerts(spark: SparkSession, out_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------- monthly summary
 
+#: Columns of the bill lines that the monthly summary is made from.
+SUMMARY_COLUMNS = ("store_id", "sale_date", "transaction_id", "customer_id", "metal", "quantity", "weight_grams", "final_price", "mrp",
+                   "discount_amount", "making_charges_amt", "gst_amount")
 PRESENCE_SCHEMA = "customer_id long, store_id long, sale_month date, lines long"
 
 
@@ -183,7 +186,7 @@ def monthly_summary_handler(spark: SparkSession, out_dir: str) -> Handler:
     def handle(batch: DataFrame, batch_id: int) -> None:
         touched = _touched(_applied(spark, batch, out_dir, batch_id), *triple)
         cells = touched.select(*cell).distinct()
-        sales = _sales_of(spark, out_dir, cells).join(cells, cell, "left_semi")
+        sales = _sales_of(spark, out_dir, cells, [*SUMMARY_COLUMNS, "sale_month"]).join(cells, cell, "left_semi")
         write_batch(cells.join(line_totals(sales), cell, "left"), f"{out_dir}/month_totals", batch_id)
 
         known = touched.where("customer_id is not null")
@@ -200,9 +203,7 @@ def monthly_summary_handler(spark: SparkSession, out_dir: str) -> Handler:
 
 def read_monthly_summary(spark: SparkSession, out_dir: str) -> DataFrame:
     """The summary of every store and month with sales, as :func:`hallmark.plans.sales.monthly_sales_summary` gives it."""
-    columns = ("store_id", "sale_date", "transaction_id", "customer_id", "metal", "quantity", "weight_grams", "final_price", "mrp",
-               "discount_amount", "making_charges_amt", "gst_amount")
-    lines = spark.createDataFrame([], T.StructType([*(BILL_LINES[c] for c in columns), T.StructField("sale_month", T.DateType())]))
+    lines = spark.createDataFrame([], T.StructType([*(BILL_LINES[c] for c in SUMMARY_COLUMNS), T.StructField("sale_month", T.DateType())]))
     cell, held = ["store_id", "sale_month"], []
     for name, like in (("month_totals", line_totals(lines)), ("month_buyers", new_repeat_customers(lines, by=("store_id",)))):
         rows = read_batches(spark, f"{out_dir}/{name}", like.schema)

@@ -40,6 +40,17 @@ def test_latest_versions_hold_in_any_order(spark):
         assert {(r.line_id, r.reject_reason) for r in ingest.read_quarantine(spark, out).collect()} == {("2-1", "quantity_not_positive")}
 
 
+def test_reading_carries_only_what_is_needed(spark):
+    out = work_dir(spark, "reading-test")
+    ingest.ingest_line_batch(spark, lines(spark, ("1-1", JAN, 1, 100), ("2-1", JAN, 1, 50)), out)
+    once = ingest.read_sales(spark, out)
+    assert "Exchange" not in once._jdf.queryExecution().executedPlan().toString() and once.count() == 2
+    ingest.ingest_line_batch(spark, lines(spark, ("1-1", FEB, 2, 80)), out, 1)
+    some = ingest.read_sales(spark, out, columns=["sale_month", "final_price"])
+    assert "item_name" not in some._jdf.queryExecution().executedPlan().toString()
+    assert sorted((r.sale_month.month, int(r.final_price)) for r in some.collect()) == [(1, 50), (2, 80)]
+
+
 @pytest.mark.parametrize("stop_after", [0, 1, 2])
 def test_batch_repeated_after_a_stop(spark, monkeypatch, stop_after):
     """A correction moves a line to another month and takes back an alert; the job stops between two writes and repeats the batch."""
