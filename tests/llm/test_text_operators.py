@@ -170,6 +170,20 @@ def test_repeated_passages_equal_brute_force(spark):
     assert left[44] == "è" and left[43] == texts[43]
 
 
+def test_windows_are_compared_in_runs(spark, monkeypatch):
+    """A long repeat inside differing chunks is one row, not one for each byte, and large groups of chunks give the same passages."""
+    pieces = spark.createDataFrame([(i, i, 0, 1, bytearray(f"{i}{'ab' * 400}{i}", "ascii")) for i in range(3)],
+                                   "doc_id long, source long, start int, name long, data binary")
+    runs = chunk_dedup._repeated_windows(pieces, 120, 2406).collect()
+    assert sorted(tuple(r) for r in runs) == [(0, 121, 801, 0), (1, 1, 801, 0), (2, 1, 801, 0)]
+    rng = random.Random(5)
+    shared = prose(rng, 40)
+    docs = table(spark, [f"{prose(rng, 9)} {shared[k:]} {prose(rng, 9)}" for k in range(12)] + ["ab" * 400, f"c{'ab' * 300}"])
+    found = chunk_dedup.repeated_passages(docs).collect()
+    monkeypatch.setattr(chunk_dedup, "GROUP_BYTES", 300)
+    assert len(found) == 13 and sorted(found) == sorted(chunk_dedup.repeated_passages(docs).collect())
+
+
 def test_toxicity_learns_terms_and_misspellings(spark):
     rng = random.Random(8)  # invented insults
     texts = [prose(rng, 60) + (f" you {rng.choice(['zornkopf', 'quatschmaul'])} {prose(rng, 9)}" if i % 3 == 0 else "") for i in range(240)]
