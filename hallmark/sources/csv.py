@@ -18,6 +18,8 @@ from hallmark.schemas import TABLES
 from hallmark.sources.tables import table_path
 
 _EMPTY_MARK = "\u0000"
+#: Texts may hold line breaks, so one task has to read a whole file; a file therefore takes at most so many rows.
+ROWS_PER_FILE = 200_000
 
 CSV_OPTIONS = {
     "header": "true",
@@ -34,7 +36,7 @@ CSV_OPTIONS = {
 
 def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Write ``df`` as a headered CSV folder; ``mode='overwrite'`` replaces it."""
-    df.write.mode(mode).options(**CSV_OPTIONS).option("quoteAll", "false").csv(path)
+    df.write.mode(mode).options(**CSV_OPTIONS).option("quoteAll", "false").option("maxRecordsPerFile", ROWS_PER_FILE).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import types as T
 
 from hallmark.plans.exports import export_csv
 from hallmark.session import work_dir
+from hallmark.sources import csv
 from hallmark.sources.csv import control_totals, load_tables
 
 
@@ -40,3 +41,11 @@ def test_rows_that_do_not_fit_are_set_aside(spark, tmp_path):
     totals = {r.column_name: (r.row_count, r.null_count, int(r.control_total)) for r in control_totals(
         spark, str(tmp_path / "out"), {"t": schema}).collect()}
     assert totals == {"n": (3, 0, 8), "name": (3, 1, len(found[0][1]))}
+
+
+def test_large_tables_are_written_in_files_of_bounded_size(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv, "ROWS_PER_FILE", 10)
+    rows = spark.range(35).selectExpr("id", "concat('line\n', id) as name").coalesce(1)
+    csv.write_csv(rows, str(tmp_path / "t"))
+    assert len(list((tmp_path / "t").glob("*.csv"))) == 4
+    assert sorted(csv.read_csv(spark, str(tmp_path / "t"), rows.schema).collect()) == sorted(rows.collect())
