@@ -6,6 +6,7 @@ import hashlib
 import random
 import re
 import textwrap
+import time
 from collections import Counter
 from itertools import combinations
 
@@ -130,6 +131,23 @@ def test_nearly_equal_lines_are_found(spark, root):
     assert len(near) > 10 and sum(a in gone or b in gone for a, b in near) >= 0.9 * len(near)
 
 
+def test_long_near_copies_are_told_apart_as_by_their_edit_distance(spark):
+    """Words dropped, added and replaced at random, against the plain distance; very long near copies are settled without it."""
+    rng, rows = random.Random(21), []
+    for _ in range(300):
+        words = [rng.choice(["ab", "abc", "b", "cab", "éa", "bca"]) for _ in range(rng.randint(1, 25))]
+        other = [w for w in words if rng.random() > 0.1 for w in ([w, "ba"] if rng.random() < 0.1 else [w])] or ["b"]
+        rows.append((" ".join(words), " ".join(other), rng.randint(0, 12)))
+    pairs = spark.createDataFrame(rows, "pa string, pb string, most int")
+    found = pairs.selectExpr(f"{line_dedup.ALIKE} as alike", "levenshtein(pa, pb) <= most as near").collect()
+    assert all(r.alike == r.near for r in found) and 30 < sum(r.near for r in found) < 270
+    words = prose(rng, 30000).split()
+    copy = [w for k, w in enumerate(words) if k % 900 > 3]
+    began = time.monotonic()
+    assert spark.createDataFrame([(" ".join(words), " ".join(copy), 30000)], pairs.schema).selectExpr(line_dedup.ALIKE).first()[0]
+    assert time.monotonic() - began < 20
+
+
 def test_benchmark_passages_are_found_with_replaced_words(spark):
     rng = random.Random(6)
     items = [prose(rng, 40) for _ in range(5)]
