@@ -104,6 +104,18 @@ def test_shapiro_wilk_separates_normal_from_skewed():
     assert w_exp < w_norm and p_exp < 0.01
 
 
+def test_more_series_take_no_more_passes(monkeypatch):
+    """Search, residuals and forecasts run for all series side by side."""
+    calls, known = [], fc._autocovariances
+    monkeypatch.setattr(fc, "_autocovariances", lambda *args: calls.append(1) or known(*args))
+    x, passes = 100 + np.random.default_rng(4).normal(size=36).cumsum(), []
+    for count in (2, 40):
+        calls.clear()
+        fc.fit_seasonal_arimas([x] * count)
+        passes.append(len(calls))
+    assert passes[0] == passes[1]
+
+
 def _series_df(spark, values_by_key):
     rows = []
     for key, values in values_by_key.items():
