@@ -31,6 +31,10 @@ def _write(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+#: Columns of the bill lines that the demand study reads.
+DEMAND_LINES = ("store_id", "sale_date", "final_price")
+
+
 # ---------------------------------------------------------------- inventory
 
 INVENTORY_ANALYSIS_COLUMNS = ["store_id", "item_id", "revenue", "cumulative_pct", "abc_category", "stock_status",
@@ -92,6 +96,7 @@ PRICING_ANALYSIS_SQL = f"""SELECT * EXCLUDE (line_count) FROM ({DISCOUNT_BY_CUST
 
 # ------------------------------------------------------------------- demand
 
+@common.shared_sales(DEMAND_LINES)
 def demand_forecasting(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Per store: stationarity, model fit and forecast growth; writes every demand table.
 
