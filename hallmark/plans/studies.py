@@ -31,8 +31,10 @@ def _write(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-#: Columns of the bill lines that the demand study reads.
+#: Columns of the bill lines that the demand study reads, and those that all studies of the suite read between them.
 DEMAND_LINES = ("store_id", "sale_date", "final_price")
+SUITE_LINES = (*DEMAND_LINES, "transaction_id", "customer_type", "metal", "item_id", "item_category", "quantity", "base_metal_value",
+               "making_charges_pct", "making_charges_amt", "mrp", "discount_pct", "discount_amount")
 
 
 # ---------------------------------------------------------------- inventory
@@ -194,6 +196,7 @@ SUITE = [("inventory_analysis", inventory_analysis), ("demand_forecasting", dema
          ("pricing_analysis", pricing_analysis)]
 
 
+@common.shared_sales(SUITE_LINES)
 def run_suite(spark: SparkSession, root: str, out_dir: str | None = None) -> tuple[list[tuple], bool]:
     """Run the inventory, demand and pricing studies in order; a failure does not stop the next.
 

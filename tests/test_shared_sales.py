@@ -55,3 +55,11 @@ def test_demand_study_cleans_the_lines_once(spark, shop, cleanings, tmp_path):
     assert len(cleanings) == 1
     total = 500 + sum(100 + 7 * (m * m % 11) for m in range(1, 36))
     assert row["historical_annual"] == pytest.approx(total / 3)
+
+
+def test_suite_cleans_the_lines_once_for_all_studies(spark, shop, cleanings, tmp_path):
+    outcomes, ok = studies.run_suite(spark, shop, f"{tmp_path}/suite")
+    assert ok and len(outcomes) == 3
+    assert len(cleanings) == 1
+    common.sales(spark, shop, ["mrp"])
+    assert len(cleanings) == 2
